@@ -104,7 +104,12 @@ SELECT round_even(1 - sum((target - p) ^ 2) / sum((target - (SELECT avg(target)
 FROM t
 """
 
-TIERS_CTE = PROXY_LABELS_CTE + """,
+TIERS_TAIL = """
+proxy AS (
+  SELECT customer_id,
+         coalesce(sum(revenue * (1 - coalesce(discount_rate, 0.0))), 0.0)::DOUBLE AS forward_revenue_12m
+  FROM lines GROUP BY customer_id
+),
 vals AS (SELECT customer_id, greatest(forward_revenue_12m, 0.0) AS predicted_ltv_12m FROM proxy),
 cuts AS (SELECT quantile_cont(predicted_ltv_12m, [0.4, 0.7, 0.9]) AS q FROM vals),
 tiers AS (
@@ -114,6 +119,7 @@ tiers AS (
   FROM vals, cuts
 )
 """
+TIERS_CTE = LINES_CTE + "," + TIERS_TAIL
 
 LTV_TIERS_STANDIN_SQL = "WITH" + TIERS_CTE + "SELECT * FROM tiers"
 
