@@ -17,9 +17,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,28 +89,51 @@ def category_names(lines: DataFrame) -> list[str]:
     return sorted(r["category"] for r in rows)
 
 
-def feature_table(scores: DataFrame, behaviour: DataFrame, shares: DataFrame,
-                  categories: Sequence[str]) -> DataFrame:
-    """The wide feature table: RFM columns, behaviour columns, then one
-    ``cat_share_<category>`` column per category in ``categories`` order.
-    Every missing value is 0."""
-    wide = (shares.groupBy("customer_id").pivot("category", list(categories)).agg(F.first("share"))
-            if categories else None)
-    base = scores.select("customer_id", *RFM_FEATURES).join(behaviour, "customer_id", "left")
-    if wide is not None:
-        renamed = wide.select("customer_id", *[F.col(f"`{c}`").alias(CATEGORY_PREFIX + c) for c in categories])
-        base = base.join(renamed, "customer_id", "left")
+SHARES_COLUMN = "cat_shares"
+
+
+def feature_table(scores: DataFrame, behaviour: DataFrame, shares: DataFrame) -> DataFrame:
+    """Compact feature table: RFM and behaviour columns (missing values 0) and
+    ``cat_shares``, a map from exact category text to revenue share.
+
+    Category texts may differ only by case ('tops', 'TOPS'), which Spark
+    column names cannot tell apart, so the shares stay in one map column until
+    they are laid out by position (:func:`assemble`) or expanded for output
+    (:func:`wide_features`)."""
+    per_customer = shares.groupBy("customer_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("category", "share"))).alias(SHARES_COLUMN))
+    base = (scores.select("customer_id", *RFM_FEATURES).join(behaviour, "customer_id", "left")
+            .join(per_customer, "customer_id", "left"))
+    types = dict(base.dtypes)
     cols = [F.col("customer_id")]
-    for name in RFM_FEATURES + BEHAVIOUR_FEATURES + [CATEGORY_PREFIX + c for c in categories]:
-        c = F.col(f"`{name}`")
-        dtype = dict(base.dtypes)[name]
-        zero = F.lit(0).cast(dtype)
-        cols.append(F.coalesce(c, zero).alias(name))
+    for name in RFM_FEATURES + BEHAVIOUR_FEATURES:
+        cols.append(F.coalesce(F.col(name), F.lit(0).cast(types[name])).alias(name))
+    empty = F.create_map().cast("map<string,double>")
+    cols.append(F.coalesce(F.col(SHARES_COLUMN), empty).alias(SHARES_COLUMN))
     return base.select(*cols)
 
 
-def feature_columns(features: DataFrame) -> list[str]:
-    return [c for c in features.columns if c != "customer_id"]
+def feature_names(categories: Sequence[str]) -> list[str]:
+    """Model feature order: RFM, behaviour, then one share per category."""
+    return RFM_FEATURES + BEHAVIOUR_FEATURES + [CATEGORY_PREFIX + c for c in categories]
+
+
+def _share(c: str):
+    return F.coalesce(F.try_element_at(F.col(SHARES_COLUMN), F.lit(c)), F.lit(0.0))
+
+
+def wide_features(compact: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """The wide table with one ``cat_share_<category>`` column per category,
+    in ``categories`` order."""
+    return compact.select("customer_id", *RFM_FEATURES, *BEHAVIOUR_FEATURES,
+                          *[_share(c).alias(CATEGORY_PREFIX + c) for c in categories])
+
+
+def assemble(compact: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """customer_id and a ``features`` vector in :func:`feature_names` order."""
+    from pyspark.ml.functions import array_to_vector
+    values = [F.col(c).cast("double") for c in RFM_FEATURES + BEHAVIOUR_FEATURES] + [_share(c) for c in categories]
+    return compact.select("customer_id", array_to_vector(F.array(*values)).alias("features"))
 
 
 # --- labels -------------------------------------------------------------------------
@@ -152,38 +173,37 @@ def training_set(features: DataFrame, labels: DataFrame | None) -> DataFrame:
 
 # --- model ------------------------------------------------------------------------------
 
-def gbt_pipeline(feature_cols: Sequence[str], params: Mapping | None = None) -> Pipeline:
-    """Assembler + squared-error boosted trees.  Trees are limited by depth:
-    depth 4 keeps every tree within 16 leaves (the leaf bound is 31)."""
+def gbt_regressor(params: Mapping | None = None) -> GBTRegressor:
+    """Squared-error boosted trees.  Trees are limited by depth: depth 4 keeps
+    every tree within 16 leaves (the leaf bound is 31)."""
     p = {**P.GBT_PARAMS, **(params or {})}
-    assembler = VectorAssembler(inputCols=list(feature_cols), outputCol="features", handleInvalid="keep")
-    gbt = GBTRegressor(
+    return GBTRegressor(
         featuresCol="features", labelCol="target", predictionCol="prediction_log",
         lossType="squared", maxIter=int(p["n_trees"]), stepSize=float(p["learning_rate"]),
         maxDepth=int(p["max_depth"]), minInstancesPerNode=int(p["min_rows_per_leaf"]),
         subsamplingRate=float(p["row_sample"]), featureSubsetStrategy=str(p["feature_sample"]),
         seed=int(p["seed"]), maxBins=64,
     )
-    return Pipeline(stages=[assembler, gbt])
 
 
-def model_frame(features: DataFrame, train: DataFrame) -> DataFrame:
-    """Features joined to the training target, sized to the data."""
-    return features.join(train.select("customer_id", "target"), "customer_id")
+def model_frame(assembled: DataFrame, train: DataFrame) -> DataFrame:
+    """Assembled features joined to the training target."""
+    return assembled.join(train.select("customer_id", "target"), "customer_id")
 
 
-def fit_model(data: DataFrame, feature_cols: Sequence[str], params: Mapping | None = None) -> PipelineModel:
+def fit_model(data: DataFrame, params: Mapping | None = None) -> GBTRegressionModel:
+    """Fit on ``data`` (features, target), with partitions sized to the rows."""
     rows = data.count()
     parts = max(1, min(int(data.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // 100_000 + 1))
     frame = data.repartition(parts).cache()
     try:
-        return gbt_pipeline(feature_cols, params).fit(frame)
+        return gbt_regressor(params).fit(frame)
     finally:
         frame.unpersist()
 
 
-def predict_log(model: PipelineModel, features: DataFrame) -> DataFrame:
-    return model.transform(features).select("customer_id", F.col("prediction_log").cast("double"))
+def predict_log(model: GBTRegressionModel, assembled: DataFrame) -> DataFrame:
+    return model.transform(assembled).select("customer_id", F.col("prediction_log").cast("double"))
 
 
 def fold_column(train: DataFrame, folds: int = P.CV_FOLDS) -> DataFrame:
@@ -194,7 +214,7 @@ def fold_column(train: DataFrame, folds: int = P.CV_FOLDS) -> DataFrame:
     return ranked.withColumn("fold", F.pmod(F.col("_fr") - 1, F.lit(folds)).cast("int")).drop("_h", "_fr")
 
 
-def cross_validate(data: DataFrame, feature_cols: Sequence[str], params: Mapping | None = None,
+def cross_validate(data: DataFrame, params: Mapping | None = None,
                    folds: int = P.CV_FOLDS, parallelism: int = P.CV_FOLDS) -> dict:
     """Mean held-out MAE in log space over ``folds`` folds, and the same error
     of predicting the training folds' mean target.  Folds train concurrently."""
@@ -204,7 +224,7 @@ def cross_validate(data: DataFrame, feature_cols: Sequence[str], params: Mapping
     def one(k: int) -> tuple[float, float]:
         train = with_folds.where(F.col("fold") != k)
         test = with_folds.where(F.col("fold") == k)
-        model = fit_model(train, feature_cols, params)
+        model = fit_model(train, params)
         mean_target = train.agg(F.avg("target")).collect()[0][0]
         scored = model.transform(test)
         row = scored.agg(F.avg(F.abs(F.col("target") - F.col("prediction_log"))).alias("mae"),
@@ -236,11 +256,10 @@ def fit_metrics(target_pred: DataFrame, target: str = "target", pred: str = "pre
     return out
 
 
-def feature_importance(model: PipelineModel, feature_cols: Sequence[str]) -> list[tuple[str, float]]:
+def feature_importance(model: GBTRegressionModel, feature_cols: Sequence[str]) -> list[tuple[str, float]]:
     """(feature, importance) pairs, largest first, ties by name; all zero when
     the model reports none."""
-    tree = model.stages[-1]
-    raw = tree.featureImportances.toArray() if hasattr(tree, "featureImportances") else []
+    raw = model.featureImportances.toArray() if hasattr(model, "featureImportances") else []
     values = [float(raw[i]) if i < len(raw) else 0.0 for i in range(len(feature_cols))]
     pairs = list(zip(feature_cols, values))
     return sorted(pairs, key=lambda kv: (-kv[1], kv[0]))

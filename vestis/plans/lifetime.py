@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,11 +138,10 @@ GROUP BY s.segment ORDER BY avg_ltv DESC, s.segment
 # --- building blocks ------------------------------------------------------------
 
 def build_features(lines: DataFrame, snapshot: dt.datetime, scores: DataFrame | None = None) -> DataFrame:
-    """The wide feature table for ``lines`` at ``snapshot``."""
+    """The compact feature table (category shares in a map) for ``lines`` at ``snapshot``."""
     if scores is None:
         scores = rfm.rfm_scores(lines, snapshot=snapshot)
-    return ltv.feature_table(scores, ltv.behaviour_features(lines, snapshot), ltv.category_shares(lines),
-                             ltv.category_names(lines))
+    return ltv.feature_table(scores, ltv.behaviour_features(lines, snapshot), ltv.category_shares(lines))
 
 
 def label_source(labels: DataFrame | None) -> str:
@@ -177,6 +176,19 @@ class LtvRun:
     def features(self) -> DataFrame:
         return self.store.table("ltv_features", lambda: build_features(self.lines, self.snapshot, self.scores()))
 
+    def categories(self) -> list[str]:
+        """The category list the model's feature vector is laid out by, kept
+        in the store with the model."""
+        saved = self.store.table("ltv_categories", lambda: self.spark.createDataFrame(
+            [(i, c) for i, c in enumerate(ltv.category_names(self.lines))], "position int, category string"))
+        return [r["category"] for r in saved.orderBy("position").collect()]
+
+    def feature_names(self) -> list[str]:
+        return ltv.feature_names(self.categories())
+
+    def assembled(self) -> DataFrame:
+        return ltv.assemble(self.features(), self.categories())
+
     def labels(self) -> DataFrame | None:
         labels = self.tables.labels if self.use_labels else None
         if label_source(labels) == "proxy":
@@ -189,20 +201,17 @@ class LtvRun:
     def _tag(self) -> str:
         return "gbt-" + "-".join(f"{k}{v}" for k, v in sorted(self.params.items()))
 
-    def model(self) -> PipelineModel:
-        features = self.features()
-        data = ltv.model_frame(features, self.training())
-        return self.store.model(self._tag(), lambda: ltv.fit_model(data, ltv.feature_columns(features),
-                                                                  self.params), PipelineModel)
+    def model(self) -> GBTRegressionModel:
+        data = ltv.model_frame(self.assembled(), self.training())
+        return self.store.model(self._tag(), lambda: ltv.fit_model(data, self.params), GBTRegressionModel)
 
     def predictions_log(self) -> DataFrame:
-        return ltv.predict_log(self.model(), self.features())
+        return ltv.predict_log(self.model(), self.assembled())
 
     def cross_validation(self) -> DataFrame:
         def build():
-            features = self.features()
-            data = ltv.model_frame(features, self.training())
-            res = ltv.cross_validate(data, ltv.feature_columns(features), self.params)
+            data = ltv.model_frame(self.assembled(), self.training())
+            res = ltv.cross_validate(data, self.params)
             return self.spark.createDataFrame([(res["cv_mae_log"], res["cv_baseline_mae_log"])],
                                               "cv_mae_log double, cv_baseline_mae_log double")
         return self.store.table(f"cv-{self._tag()}", build)
@@ -219,7 +228,7 @@ class LtvRun:
         return self.cross_validation().select("cv_mae_log").crossJoin(train)
 
     def importance(self) -> DataFrame:
-        pairs = ltv.feature_importance(self.model(), ltv.feature_columns(self.features()))
+        pairs = ltv.feature_importance(self.model(), self.feature_names())
         return self.spark.createDataFrame(pairs, "feature string, importance double")
 
 
@@ -239,7 +248,8 @@ def category_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
 def ltv_features(spark: SparkSession, folder: str) -> DataFrame:
     """The wide lifetime-value feature table."""
     lines = Tables(spark, folder).lines
-    return build_features(lines, rfm.snapshot_value(lines))
+    compact = build_features(lines, rfm.snapshot_value(lines))
+    return ltv.wide_features(compact, ltv.category_names(lines))
 
 
 def proxy_ltv_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,9 +328,10 @@ def ltv_backtest(spark: SparkSession, folder: str, cutoff: dt.datetime = BACKTES
     t = Tables(spark, folder)
     history = t.lines.where(F.col("order_date") < F.lit(cutoff))
     features = build_features(history, cutoff)
+    assembled = ltv.assemble(features, ltv.category_names(history))
     labels = ltv.forward_labels(t.lines, cutoff, horizon_end)
-    data = ltv.model_frame(features, ltv.training_set(features, labels)).cache()
-    res = ltv.cross_validate(data, ltv.feature_columns(features))
+    data = ltv.model_frame(assembled, ltv.training_set(features, labels)).cache()
+    res = ltv.cross_validate(data)
     stats = data.agg(F.count(F.lit(1)).alias("customers"), F.avg("target").alias("m")).collect()[0]
     base = data.agg(F.avg(F.abs(F.col("target") - F.lit(stats["m"])))).collect()[0][0]
     data.unpersist()
