@@ -23,6 +23,18 @@ _PART_SHIFT = 33
 _ROW_MASK = (1 << _PART_SHIFT) - 1
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` treating null as a value (a null group is still a group)."""
+    if not keys:
+        return left.crossJoin(right) if how == "inner" else left.join(right, how=how)
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
@@ -63,7 +75,7 @@ def exact_rank(df: DataFrame, order_by: Sequence[Column], rank_col: str = "rank"
     )
     if group_by:
         starts = ranked.groupBy(*group_by).agg(F.min(rank_col).alias("_vestis_start"))
-        ranked = (ranked.join(starts, list(group_by), "left")
+        ranked = (_join_null_safe(ranked, starts, list(group_by), "left")
                   .withColumn(rank_col, F.col(rank_col) - F.col("_vestis_start") + 1)
                   .drop("_vestis_start"))
     return ranked.drop("_vestis_pos")
@@ -91,7 +103,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     lo = ranked.select(*keys, F.col("_r").alias("_lo"), F.col("_v").alias("_vlo"))
     hi = ranked.select(*keys, F.col("_r").alias("_hi"), F.col("_v").alias("_vhi"))
     out = (
-        wanted.join(lo, keys + ["_lo"], "left").join(hi, keys + ["_hi"], "left")
+        _join_null_safe(_join_null_safe(wanted, lo, keys + ["_lo"], "left"), hi, keys + ["_hi"], "left")
         .select(*keys, "prob",
                 (F.col("_vlo") + (F.col("_pos") - (F.col("_lo") - 1)) * (F.col("_vhi") - F.col("_vlo")))
                 .alias("quantile"))

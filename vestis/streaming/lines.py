@@ -1,14 +1,16 @@
 """Structured Streaming over the purchase-line feed.
 
-The feed arrives in ``ingested_at`` order and re-sends some lines (same
-``line_id``, every column equal).  Every job here:
+The feed re-sends some lines (same ``line_id``, every column equal) and may
+deliver lines out of ``ingested_at`` order.  Every job here:
 
 * reads the feed as a file stream with the declared schema (NaN -> null);
-* drops re-sent lines with ``dropDuplicatesWithinWatermark`` on ``line_id``,
-  the watermark running on arrival time (``ingested_at``).  A copy that
-  arrives while its original is still in state is skipped; a copy arriving
-  after the watermark passed its arrival time is late and also skipped, so each
-  line is counted once while the deduplication state stays bounded;
+* drops re-sent lines with a streaming ``dropDuplicates`` on ``line_id``.  By
+  default the deduplication state keeps every line id seen, so no line is ever
+  lost however it is ordered.  When the feed is known to arrive in
+  ``ingested_at`` order, ``delay`` bounds that state instead: the
+  watermark runs on arrival time and ``dropDuplicatesWithinWatermark`` forgets
+  a line id once the watermark has passed it (a copy arriving later is then
+  late and skipped too);
 * never filters on ``order_date``: lines for old purchase days are applied
   whenever they arrive;
 * keeps its progress in a checkpoint folder, so a stopped job restarts where
@@ -16,7 +18,9 @@ The feed arrives in ``ingested_at`` order and re-sends some lines (same
 
 Sinks are exactly-once: the clean line table is a file sink; aggregates are
 written per micro-batch into a ``batch_id=<n>`` folder that a replayed batch
-overwrites, and readers combine those folders.
+overwrites, and readers combine those folders.  For large feeds use the
+RocksDB state store provider, since the deduplication state grows with the
+number of distinct lines unless it is bounded.
 """
 
 from __future__ import annotations
@@ -32,7 +36,7 @@ from vestis.sources.schemas import PURCHASE_LINES
 
 ARRIVAL = "_arrival"
 LINE_COLUMNS = PURCHASE_LINES.names
-DEFAULT_DEDUP_DELAY = "1 day"
+DEFAULT_DEDUP_DELAY: str | None = None
 
 
 def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,12 +51,15 @@ def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return conform(reader.parquet(source), "purchase_lines")
 
 
-def unique_lines(stream: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+def unique_lines(stream: DataFrame, delay: str | None = DEFAULT_DEDUP_DELAY) -> DataFrame:
     """Lines with a customer, each ``line_id`` once (see the module notes)."""
-    return (stream.where(F.col("customer_id").isNotNull())
-            .withColumn(ARRIVAL, F.col("ingested_at").cast("timestamp"))
+    known = stream.where(F.col("customer_id").isNotNull())
+    if delay is None:
+        return known.dropDuplicates(["line_id"])
+    return (known.withColumn(ARRIVAL, F.col("ingested_at").cast("timestamp"))
             .withWatermark(ARRIVAL, delay)
-            .dropDuplicatesWithinWatermark(["line_id"]))
+            .dropDuplicatesWithinWatermark(["line_id"])
+            .drop(ARRIVAL))
 
 
 def quarantined_lines(stream: DataFrame) -> DataFrame:
@@ -67,7 +74,7 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 def start_line_ingest(spark: SparkSession, source: str, out_dir: str, available_now: bool = True,
                       interval: str | None = None, max_files_per_trigger: int | None = None,
-                      delay: str = DEFAULT_DEDUP_DELAY) -> list[StreamingQuery]:
+                      delay: str | None = DEFAULT_DEDUP_DELAY) -> list[StreamingQuery]:
     """Start the clean-line and quarantine streams into ``out_dir/lines`` and
     ``out_dir/quarantine`` (checkpoints under ``out_dir/_checkpoints``)."""
     stream = line_stream(spark, source, max_files_per_trigger)
@@ -94,7 +101,7 @@ def _net():
 
 def start_customer_totals(spark: SparkSession, source: str, out_dir: str, available_now: bool = True,
                           interval: str | None = None, max_files_per_trigger: int | None = None,
-                          delay: str = DEFAULT_DEDUP_DELAY) -> StreamingQuery:
+                          delay: str | None = DEFAULT_DEDUP_DELAY) -> StreamingQuery:
     """Running per-customer totals as a stateful streaming aggregation.  Each
     micro-batch writes the customers whose totals changed to
     ``out_dir/customer_totals/batch_id=<n>``; :func:`read_customer_totals`
@@ -128,7 +135,7 @@ def read_customer_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_daily_revenue(spark: SparkSession, source: str, out_dir: str, available_now: bool = True,
                         interval: str | None = None, max_files_per_trigger: int | None = None,
-                        delay: str = DEFAULT_DEDUP_DELAY) -> StreamingQuery:
+                        delay: str | None = DEFAULT_DEDUP_DELAY) -> StreamingQuery:
     """Daily revenue by channel.  Each micro-batch writes its own partial
     aggregate per (order day, channel, customer) to
     ``out_dir/daily_deltas/batch_id=<n>``; no aggregate state is kept, so a
