@@ -21,6 +21,8 @@ CASES = {
     "rfm_scores_lapsed_worst": (segmentation.rfm_scores_lapsed_worst, segmentation.RFM_SCORES_LAPSED_WORST_SQL),
     "rfm_segment_summary": (segmentation.rfm_segment_summary, segmentation.RFM_SEGMENT_SUMMARY_SQL),
     "rfm_job": (segmentation.rfm_job, segmentation.RFM_SCORES_SQL),
+    "cohort_retention": (segmentation.cohort_retention, segmentation.COHORT_RETENTION_SQL),
+    "segment_migration": (segmentation.segment_migration, segmentation.SEGMENT_MIGRATION_SQL),
     "fulfilment_cost": (costing.fulfilment_cost, costing.FULFILMENT_COST_SQL),
     "return_cost_logged": (costing.return_cost_logged, costing.RETURN_COST_LOGGED_SQL),
     "return_cost_estimated": (costing.return_cost_estimated, costing.RETURN_COST_ESTIMATED_SQL),

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vestis.operators import rfm
+from vestis.operators import cohorts, rfm
 from vestis.session import new_run_dir
 from vestis.sources import Tables, read_back, write_table
 
@@ -72,8 +72,16 @@ RFM_MEASURES_SQL = ("WITH" + RFM_MEASURES_CTE +
                     "outlet_ratio FROM measures")
 
 
-def _rfm_scores_sql(recency_order: str) -> str:
-    return "WITH" + RFM_MEASURES_CTE + f""",
+def _rfm_scores_sql(recency_order: str, before: str | None = None) -> str:
+    """RFM scores SQL; with ``before`` (a timestamp literal) only lines before it
+    count and it is the snapshot."""
+    cte = RFM_MEASURES_CTE
+    if before is not None:
+        cte = cte.replace("FROM purchase_lines WHERE customer_id IS NOT NULL",
+                          f"FROM purchase_lines WHERE customer_id IS NOT NULL AND order_date < {before}")
+        cte = cte.replace("snap AS (SELECT max(order_date) + INTERVAL 1 DAY AS s FROM lines)",
+                          f"snap AS (SELECT {before} AS s)")
+    return "WITH" + cte + f""",
 ranked AS (
   SELECT *, count(*) OVER () AS n,
          row_number() OVER (ORDER BY {recency_order}) AS rr,
@@ -116,6 +124,29 @@ FROM scores GROUP BY segment ORDER BY avg_rfm_score DESC, segment
 """
 
 
+SEGMENT_MIGRATION_SQL = f"""
+WITH before AS ({_rfm_scores_sql("recency_days, g, customer_id", "TIMESTAMP '2025-06-10 00:00:00'")}),
+after AS ({RFM_SCORES_SQL})
+SELECT coalesce(b.segment, 'new') AS segment_before, a.segment AS segment_after, count(*)::BIGINT AS customers
+FROM after a LEFT JOIN before b ON b.customer_id = a.customer_id
+GROUP BY 1, 2
+"""
+
+COHORT_RETENTION_SQL = "WITH" + LINES_CTE + """,
+active AS (SELECT DISTINCT customer_id, year(order_date) * 12 + month(order_date) - 1 AS m FROM lines),
+firsts AS (SELECT customer_id, min(m) AS m0 FROM active GROUP BY customer_id),
+sizes AS (SELECT m0, count(*) AS cohort_size FROM firsts GROUP BY m0),
+steps AS (
+  SELECT f.m0, a.m - f.m0 AS k, count(*) AS customers
+  FROM active a JOIN firsts f USING (customer_id) WHERE a.m - f.m0 BETWEEN 0 AND 12 GROUP BY 1, 2
+)
+SELECT make_date((s.m0 // 12)::INTEGER, (s.m0 % 12 + 1)::INTEGER, 1) AS cohort_month,
+       s.k::INTEGER AS months_since_first, s.customers::BIGINT AS customers, z.cohort_size::BIGINT AS cohort_size,
+       s.customers / z.cohort_size AS retention
+FROM steps s JOIN sizes z USING (m0) ORDER BY cohort_month, months_since_first
+"""
+
+
 # --- queries --------------------------------------------------------------------
 
 def snapshot_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,6 +193,11 @@ def segment_migration(spark: SparkSession, folder: str,
     return rfm.segment_migration(before, after)
 
 
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each first-purchase month's customers buying 0..12 months later."""
+    return cohorts.cohort_retention(Tables(spark, folder).lines)
+
+
 def run_rfm_job(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
     """The segmentation job: read lines, score customers, write the score table
     (``rfm_scores``) and the segment summary (``rfm_segment_summary``) under
