@@ -29,8 +29,18 @@ def test_costs_are_one_aggregate_without_python(spark, sf001):
     assert "Python" not in plan
 
 
-def test_no_single_partition_window_in_scores(spark, sf001):
+def test_no_single_partition_window_over_customers(spark, sf001):
+    """The only windows are the running offsets over one row per range
+    partition; customer rows never meet a global window."""
     scores = rfm.rfm_scores(Tables(spark, sf001).lines)
     plan = _plan(scores)
-    assert "SinglePartition" not in plan
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and all("_vestis_part" in line for line in windows)
     assert os.path.isdir(spark.sparkContext.getCheckpointDir().replace("file:", ""))
+
+
+def test_brief_limit_is_applied_before_the_shuffle(spark, sf001):
+    from vestis.operators import targeting
+    from vestis.plans.profitmap import StandinRun
+    plan = _plan(targeting.campaign_briefs(StandinRun(spark, sf001).master()))
+    assert "WindowGroupLimit" in plan

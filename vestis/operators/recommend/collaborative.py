@@ -61,9 +61,12 @@ def als_inputs(weights: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 def fit_als(ratings: DataFrame, params: Mapping | None = None) -> ALSModel:
     """Implicit-feedback ALS (confidence 1 + alpha x weight)."""
     p = {**P.ALS_PARAMS, **(params or {})}
+    # One factor block per core, within MLlib's usual range.
+    blocks = int(p.get("blocks") or max(2, min(200, ratings.sparkSession.sparkContext.defaultParallelism)))
     als = ALS(rank=int(p["rank"]), maxIter=int(p["max_iter"]), regParam=float(p["reg_param"]),
               alpha=float(p["alpha"]), implicitPrefs=True, seed=int(p["seed"]), userCol="user",
-              itemCol="item", ratingCol="weight", coldStartStrategy="drop", checkpointInterval=10)
+              itemCol="item", ratingCol="weight", coldStartStrategy="drop", checkpointInterval=10,
+              numUserBlocks=blocks, numItemBlocks=blocks)
     return als.fit(ratings)
 
 
