@@ -157,3 +157,15 @@ def test_price_tier_boundaries(spark):
                                 "product_id string, price double")
     got = [r["price_tier"] for r in content.price_tiers(cat).orderBy("product_id").collect()]
     assert got == ["nan", "nan", "budget", "budget", "mid", "premium", "luxury"]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
+    from vestis.plans import costing, segmentation
+    before_scores = sorted(segmentation.rfm_scores(spark, sf001).collect())
+    before_costs = sorted(costing.acquisition_cost(spark, sf001).collect())
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        assert sorted(segmentation.rfm_scores(spark, sf001).collect()) == before_scores
+        assert sorted(costing.acquisition_cost(spark, sf001).collect()) == before_costs
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

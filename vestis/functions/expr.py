@@ -7,6 +7,7 @@ exact money sums.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +34,16 @@ def whole_days(start: str | Column, end: str | Column) -> Column:
     return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("long")
 
 
+def ts_lit(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal for a naive datetime.
+
+    ``F.lit(datetime)`` builds a time-zone-aware timestamp from the Python
+    process's local zone, which shifts when compared with naive columns under
+    a different session zone; going through the text keeps the wall-clock
+    value exactly."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def round_half_even(x: str | Column, digits: int) -> Column:
     """Round a double to ``digits`` decimals, ties to even, on its binary value."""
     scale = float(10 ** digits)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vestis.functions import params as P
-from vestis.functions.expr import flag, lookup, money_sum, round_half_even, whole_days
+from vestis.functions.expr import flag, lookup, money_sum, round_half_even, ts_lit, whole_days
 from vestis.operators.rfm import is_outlet
 
 COMPONENTS = ["cost_fulfilment", "cost_returns", "cost_service", "cost_acquisition", "cost_discounts"]
@@ -105,7 +105,7 @@ def unamortised(cac: Column, first_order: Column, snapshot: dt.datetime,
                 months: int = P.CAC_AMORTISATION_MONTHS, days_per_month: float = P.DAYS_PER_MONTH) -> Column:
     """The part of ``cac`` not yet amortised: cac x clip((months - m) / months, 0, 1)
     with m = max(0, whole days since the first order / days_per_month)."""
-    m = F.greatest(F.lit(0.0), whole_days(first_order, F.lit(snapshot)) / F.lit(days_per_month))
+    m = F.greatest(F.lit(0.0), whole_days(first_order, ts_lit(snapshot)) / F.lit(days_per_month))
     share = F.least(F.lit(1.0), F.greatest(F.lit(0.0), (F.lit(float(months)) - m) / F.lit(float(months))))
     return (cac * share).cast("double")
 

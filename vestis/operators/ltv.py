@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vestis.functions import params as P
-from vestis.functions.expr import flag, money_sum, round_half_even, safe_ratio, whole_days
+from vestis.functions.expr import flag, money_sum, round_half_even, safe_ratio, ts_lit, whole_days
 from vestis.functions.ranking import approx_quantile_values, exact_quantiles, exact_rank, quantile_values
 from vestis.operators.rfm import is_outlet
 
@@ -58,7 +58,7 @@ def behaviour_features(lines: DataFrame, snapshot: dt.datetime,
     joined = totals.join(gaps, "customer_id")
     return joined.select(
         "customer_id",
-        whole_days("first_order", F.lit(snapshot)).alias("tenure_days"),
+        whole_days("first_order", ts_lit(snapshot)).alias("tenure_days"),
         F.month("first_order").between(lo, hi).cast("int").alias("first_season"),
         safe_ratio("outlet_rev", "total").alias("outlet_revenue_share"),
         safe_ratio("drop_rev", "total").alias("drop_revenue_share"),
@@ -152,9 +152,9 @@ def proxy_labels(lines: DataFrame) -> DataFrame:
 def forward_labels(lines: DataFrame, cutoff: dt.datetime, horizon_end: dt.datetime) -> DataFrame:
     """Net revenue in [cutoff, horizon_end) for every customer with a line before the cutoff."""
     net = _net_zero_discount() if "discount_rate" in lines.columns else F.col("revenue")
-    in_window = (F.col("order_date") >= F.lit(cutoff)) & (F.col("order_date") < F.lit(horizon_end))
+    in_window = (F.col("order_date") >= ts_lit(cutoff)) & (F.col("order_date") < ts_lit(horizon_end))
     agg = lines.groupBy("customer_id").agg(
-        F.count_if(F.col("order_date") < F.lit(cutoff)).alias("_before"),
+        F.count_if(F.col("order_date") < ts_lit(cutoff)).alias("_before"),
         F.coalesce(money_sum(F.when(in_window, net)), F.lit(0.0)).alias("forward_revenue_12m"))
     return agg.where(F.col("_before") > 0).select("customer_id", "forward_revenue_12m")
 

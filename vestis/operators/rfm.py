@@ -20,7 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vestis.functions import params as P
-from vestis.functions.expr import flag, money_sum, round_half_even, safe_ratio, score_bucket, season_of, whole_days
+from vestis.functions.expr import (
+    flag, money_sum, round_half_even, safe_ratio, score_bucket, season_of, ts_lit, whole_days,
+)
 from vestis.functions.ranking import exact_rank
 
 SCORE_COLUMNS = [
@@ -92,7 +94,7 @@ def rfm_measures(lines: DataFrame, snapshot: dt.datetime,
     outlet = is_outlet(outlet_threshold) if discount_present else F.lit(False)
     core = ~outlet
     net = net_revenue() if discount_present else F.col("revenue")
-    window_start = F.lit(snapshot - dt.timedelta(days=window_days))
+    window_start = ts_lit(snapshot - dt.timedelta(days=window_days))
     recent_core = core & (F.col("order_date") >= window_start)
     agg = lines.groupBy("customer_id").agg(
         F.max(F.when(recent_core, F.col("order_date"))).alias("_last_recent"),
@@ -103,7 +105,7 @@ def rfm_measures(lines: DataFrame, snapshot: dt.datetime,
     )
     out = agg.select(
         "customer_id",
-        F.coalesce(whole_days("_last_recent", F.lit(snapshot)), F.lit(0)).cast("long").alias("recency_days"),
+        F.coalesce(whole_days("_last_recent", ts_lit(snapshot)), F.lit(0)).cast("long").alias("recency_days"),
         F.col("frequency").cast("long").alias("frequency"),
         F.col("monetary").cast("double").alias("monetary"),
         F.col("total_orders").cast("long").alias("total_orders"),

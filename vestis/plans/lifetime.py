@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vestis.functions import params as P
+from vestis.functions.expr import ts_lit
 from vestis.operators import ltv, rfm
 from vestis.plans.segmentation import LINES_CTE, RFM_SCORES_SQL
 from vestis.plans.store import StageStore
@@ -326,7 +327,7 @@ def ltv_backtest(spark: SparkSession, folder: str, cutoff: dt.datetime = BACKTES
     """Train on history before ``cutoff`` against the following twelve months'
     net revenue; report cross-validated and baseline errors."""
     t = Tables(spark, folder)
-    history = t.lines.where(F.col("order_date") < F.lit(cutoff))
+    history = t.lines.where(F.col("order_date") < ts_lit(cutoff))
     features = build_features(history, cutoff)
     assembled = ltv.assemble(features, ltv.category_names(history))
     labels = ltv.forward_labels(t.lines, cutoff, horizon_end)

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vestis.functions.expr import ts_lit
 from vestis.operators import cohorts, rfm
 from vestis.session import new_run_dir
 from vestis.sources import Tables, read_back, write_table
@@ -188,7 +189,7 @@ def segment_migration(spark: SparkSession, folder: str,
     """How customers moved between segments from ``cutoff`` to now: the earlier
     scoring uses only lines before the cutoff, with the cutoff as snapshot."""
     lines = Tables(spark, folder).lines
-    before = rfm.rfm_scores(lines.where(F.col("order_date") < F.lit(cutoff)), snapshot=cutoff)
+    before = rfm.rfm_scores(lines.where(F.col("order_date") < ts_lit(cutoff)), snapshot=cutoff)
     after = rfm.rfm_scores(lines)
     return rfm.segment_migration(before, after)
 
