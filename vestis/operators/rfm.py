@@ -149,14 +149,7 @@ def score_measures(measures: DataFrame, n_buckets: int = P.N_BUCKETS,
     """
     if lapsed_recency not in ("best", "worst"):
         raise ValueError("lapsed_recency must be 'best' or 'worst'")
-    g, cid = F.col("recency_group"), F.col("customer_id")
-    if lapsed_recency == "best":
-        r_order = [F.col("recency_days").asc(), g.asc(), cid.asc()]
-    else:
-        r_order = [(g != 1).asc(), F.when(g == 1, F.col("recency_days")).asc_nulls_last(), g.asc(), cid.asc()]
-    ranked = exact_rank(measures, r_order, "_rank_r")
-    ranked = exact_rank(ranked, [F.col("frequency").asc(), g.asc(), cid.asc()], "_rank_f")
-    ranked = exact_rank(ranked, [F.col("monetary").asc(), g.asc(), cid.asc()], "_rank_m")
+    ranked = _measure_ranks(measures, lapsed_recency)
     total = ranked.select(F.count(F.lit(1)).alias("n"))
     scored = ranked.crossJoin(F.broadcast(total)).select(
         *MEASURE_COLUMNS,
@@ -173,6 +166,42 @@ def score_measures(measures: DataFrame, n_buckets: int = P.N_BUCKETS,
     return scored.withColumn("segment", segment_expr(rules, n_buckets, outlet_only_ratio)).select(*SCORE_COLUMNS)
 
 
+def _measure_ranks(measures: DataFrame, lapsed_recency: str) -> DataFrame:
+    """The measure columns plus ``_rank_r``, ``_rank_f`` and ``_rank_m``.
+
+    The three rankings share one range-partitioned pass: every customer is
+    stacked as three rows (one per measure) keyed by (measure, sort key), and
+    ranked within each measure.  Only the recency row carries the measure
+    values, so the shuffle moves little more than the keys.
+    """
+    g = F.col("recency_group")
+    m = F.col("_m")
+    stacked = measures.select("customer_id", *MEASURE_COLUMNS[1:], "recency_group",
+                              F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))).alias("_m"))
+    if lapsed_recency == "best":
+        r0, r1 = F.lit(0), F.col("recency_days").cast("double")
+    else:
+        r0, r1 = (g != 1).cast("int"), F.when(g == 1, F.col("recency_days")).cast("double")
+    payload = F.struct(*[F.col(c) for c in MEASURE_COLUMNS[1:]])
+    keyed = stacked.select(
+        "customer_id", "_m", g.alias("_k2"),
+        F.when(m == 0, r0).otherwise(F.lit(0)).alias("_k0"),
+        F.when(m == 0, r1).when(m == 1, F.col("frequency").cast("double"))
+        .otherwise(F.col("monetary").cast("double")).alias("_k1"),
+        F.when(m == 0, payload).alias("_payload"),
+    )
+    ranked = exact_rank(keyed, [F.col("_k0").asc(), F.col("_k1").asc_nulls_last(), F.col("_k2").asc(),
+                                F.col("customer_id").asc()], "_r", group_by=["_m"])
+    wide = ranked.groupBy("customer_id").agg(
+        F.max(F.when(m == 0, F.col("_r"))).alias("_rank_r"),
+        F.max(F.when(m == 1, F.col("_r"))).alias("_rank_f"),
+        F.max(F.when(m == 2, F.col("_r"))).alias("_rank_m"),
+        F.max("_payload").alias("_payload"),
+    )
+    return wide.select("customer_id", *[F.col(f"_payload.{c}").alias(c) for c in MEASURE_COLUMNS[1:]],
+                       "_rank_r", "_rank_f", "_rank_m")
+
+
 def rfm_scores(lines: DataFrame, snapshot: dt.datetime | None = None,
                window_days: int = P.RECENCY_WINDOW_DAYS,
                outlet_threshold: float = P.OUTLET_DISCOUNT_THRESHOLD,
