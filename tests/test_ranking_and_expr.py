@@ -68,3 +68,13 @@ def test_exact_quantiles_match_numpy(spark, n):
     pdf = pd.DataFrame({"v": vals, "g": ["x" if i % 3 else "y" for i in range(n)]})
     for _, row in grouped.iterrows():
         assert row["quantile"] == pytest.approx(np.quantile(pdf[pdf.g == row["g"]].v, row["prob"]))
+
+
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_quantile_values_agree_on_both_paths(spark, limit):
+    from vestis.functions.ranking import quantile_values
+    rng = np.random.default_rng(4)
+    vals = rng.normal(size=257).round(2)
+    df = spark.createDataFrame([(float(v),) for v in vals] + [(None,)], "v double")
+    got = quantile_values(df, "v", [0.3, 0.4, 0.7, 0.9], single_task_limit=limit)
+    assert got == pytest.approx([np.quantile(vals, q) for q in (0.3, 0.4, 0.7, 0.9)])

@@ -111,8 +111,25 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     return out
 
 
-def quantile_values(df: DataFrame, value: str, probs: Sequence[float]) -> list[float | None]:
-    """Exact ungrouped quantiles as Python floats, in the order of ``probs``."""
+# Up to this many values an exact quantile is computed by ``percentile`` in
+# one task (a few tens of megabytes); beyond it by ranks across the cluster.
+SINGLE_TASK_QUANTILE_LIMIT = 2_000_000
+
+
+def quantile_values(df: DataFrame, value: str, probs: Sequence[float],
+                    single_task_limit: int = SINGLE_TASK_QUANTILE_LIMIT) -> list[float | None]:
+    """Exact ungrouped quantiles as Python floats, in the order of ``probs``.
+
+    The non-null values are counted first; a count within ``single_task_limit``
+    uses Spark's exact ``percentile`` (linear interpolation), a larger one the
+    distributed :func:`exact_quantiles`."""
+    x = F.col(value).cast("double")
+    stats = df.agg(F.count(x).alias("n")).collect()[0]
+    if stats["n"] == 0:
+        return [None] * len(probs)
+    if stats["n"] <= single_task_limit:
+        row = df.agg(F.percentile(x, [float(p) for p in probs]).alias("q")).collect()[0]
+        return [float(v) for v in row["q"]]
     rows = exact_quantiles(df, value, probs).collect()
     by_prob = {round(r["prob"], 12): r["quantile"] for r in rows}
     return [by_prob.get(round(float(p), 12)) for p in probs]

@@ -15,10 +15,7 @@ the smaller product id.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -171,6 +168,3 @@ def with_exclusions(queries: DataFrame, lines: DataFrame) -> DataFrame:
     return (queries.join(lists, "customer_id", "left")
             .withColumn("exclude", F.coalesce("exclude", F.array().cast("array<string>"))))
 
-
-def columns(names: Sequence[str]) -> list:
-    return [F.col(n) for n in names]
