@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -206,6 +207,16 @@ class LtvRun:
         data = ltv.model_frame(self.assembled(), self.training())
         return self.store.model(self._tag(), lambda: ltv.fit_model(data, self.params), GBTRegressionModel)
 
+    def fit_and_validate(self) -> None:
+        """Fit the final model and run the cross-validation concurrently (both
+        are kept in the store); they share only the cached feature table."""
+        self.features()
+        self.categories()
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            jobs = [pool.submit(self.model), pool.submit(self.cross_validation)]
+            for job in jobs:
+                job.result()
+
     def predictions_log(self) -> DataFrame:
         return ltv.predict_log(self.model(), self.assembled())
 
@@ -345,6 +356,7 @@ def ltv_job(spark: SparkSession, folder: str) -> DataFrame:
     Writes ``ltv_predictions``, ``ltv_metrics`` and ``ltv_feature_importance``
     to the stage store (replacing earlier output) and keeps the fitted model."""
     run = LtvRun(spark, folder)
+    run.fit_and_validate()
     preds = run.store.write("ltv_predictions", run.predictions())
     run.store.write("ltv_metrics", run.metrics())
     run.store.write("ltv_feature_importance", run.importance())
