@@ -169,3 +169,9 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
         assert sorted(costing.acquisition_cost(spark, sf001).collect()) == before_costs
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_costs_are_stable_under_repartitioning(five):
+    a = sorted(costs.line_costs(five, SNAP).collect())
+    b = sorted(costs.line_costs(five.repartition(4).orderBy(F.rand(3)), SNAP).collect())
+    assert a == b

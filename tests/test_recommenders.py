@@ -119,3 +119,23 @@ def test_customers_without_history_get_no_candidates(spark):
     audience = spark.createDataFrame([("nobody",)], "customer_id string")
     assert collaborative.popularity_candidates(audience, lines, weights, 5).count() == 0
     assert weights.where(F.col("weight").isNull()).count() == 0
+
+
+def test_hybrid_lists_hold_their_properties(spark, sf001):
+    from vestis.plans import recommending
+    from vestis.sources import Tables
+    recs = recommending.hybrid_recommendations_standin(spark, sf001).toPandas()
+    t = Tables(spark, sf001)
+    bought = {(r.customer_id, r.product_id) for r in t.lines.select("customer_id", "product_id").collect()}
+    assert len(recs) > 0
+    assert not any((r.customer_id, r.product_id) in bought for r in recs.itertuples())
+    for _, rows in recs.groupby("customer_id"):
+        assert len(rows) <= 10
+        ordered = rows.sort_values("rank")
+        assert list(ordered["rank"]) == list(range(1, len(rows) + 1))
+        scores = list(ordered.reranked_score.round(9))
+        assert scores == sorted(scores, reverse=True)
+    cat = t.catalog.toPandas().set_index("product_id")
+    invest_content = recs[(recs.quadrant == "INVEST") & (recs.source == "content_based")]
+    assert all((cat.loc[p, "discount_rate"] if cat.loc[p, "discount_rate"] == cat.loc[p, "discount_rate"] else 0.0) < 0.15
+               for p in invest_content.product_id)
