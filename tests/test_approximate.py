@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pandas as pd
+
 from conftest import duck
 from vestis.plans import ingestion, lifetime, profitmap
 
@@ -20,6 +22,8 @@ def test_active_customers_within_five_percent(spark, sf01):
     exact = duck(sf01).execute(
         "SELECT date_trunc('month', order_date)::DATE AS month, count(DISTINCT customer_id) AS n "
         "FROM purchase_lines WHERE customer_id IS NOT NULL GROUP BY 1").df()
+    got["month"] = pd.to_datetime(got["month"])
+    exact["month"] = pd.to_datetime(exact["month"])
     merged = got.merge(exact, on="month")
     assert len(merged) == len(exact) == len(got)
     assert ((merged.active_customers - merged.n).abs() <= 0.05 * merged.n).all()
