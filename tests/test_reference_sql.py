@@ -35,6 +35,7 @@ CASES = {
     "segment_pnl": (costing.segment_pnl, costing.SEGMENT_PNL_SQL),
     "acquisition_channel_summary": (costing.acquisition_channel_summary, costing.ACQUISITION_CHANNEL_SUMMARY_SQL),
     "cost_to_serve_job": (costing.cost_to_serve_job, costing.CUSTOMER_PNL_SQL),
+    "campaign_pnl": (costing.campaign_pnl, costing.CAMPAIGN_PNL_SQL),
     "customer_behaviour_features": (lifetime.customer_behaviour_features, lifetime.CUSTOMER_BEHAVIOUR_FEATURES_SQL),
     "category_revenue_share": (lifetime.category_revenue_share, lifetime.CATEGORY_REVENUE_SHARE_SQL),
     "proxy_ltv_labels": (lifetime.proxy_ltv_labels, lifetime.PROXY_LTV_LABELS_SQL),

@@ -230,3 +230,24 @@ def channel_summary(costs: DataFrame, pnl: DataFrame) -> DataFrame:
         money_sum("gross_margin").alias("gross_margin"),
         F.avg("cts_pct_revenue").alias("avg_cts_pct"),
     )
+
+
+def campaign_pnl(audience: DataFrame, pnl: DataFrame) -> DataFrame:
+    """Per campaign list: distinct listed customers, how many have purchase
+    history, and their summed revenue, cost to serve and margin with the
+    margin share of revenue (1 decimal, null at zero revenue)."""
+    pairs = (audience.where(F.col("customer_id").isNotNull())
+             .select("campaign_id", "customer_id").distinct())
+    joined = pairs.join(pnl.select("customer_id", "gross_revenue", "total_cost_to_serve", "gross_margin"),
+                        "customer_id", "left")
+    agg = joined.groupBy("campaign_id").agg(
+        F.count(F.lit(1)).cast("long").alias("customers"),
+        F.count("gross_revenue").cast("long").alias("customers_with_history"),
+        F.coalesce(money_sum("gross_revenue"), F.lit(0.0)).alias("gross_revenue"),
+        F.coalesce(money_sum("total_cost_to_serve"), F.lit(0.0)).alias("total_cost_to_serve"),
+        F.coalesce(money_sum("gross_margin"), F.lit(0.0)).alias("gross_margin"),
+    )
+    return agg.withColumn(
+        "margin_pct",
+        F.when(F.col("gross_revenue") != 0,
+               round_half_even(F.col("gross_margin") / F.col("gross_revenue") * F.lit(100.0), 1)))

@@ -143,6 +143,19 @@ FROM acq a LEFT JOIN pnl p ON p.customer_id = a.customer_id
 GROUP BY a.channel
 """
 
+CAMPAIGN_PNL_SQL = "WITH" + PNL_CTE + """,
+pairs AS (SELECT DISTINCT campaign_id, customer_id FROM campaign_audience WHERE customer_id IS NOT NULL),
+agg AS (
+  SELECT pr.campaign_id, count(*)::BIGINT AS customers, count(p.gross_revenue)::BIGINT AS customers_with_history,
+         coalesce(sum(p.gross_revenue), 0.0) AS gross_revenue,
+         coalesce(sum(p.total_cost_to_serve), 0.0) AS total_cost_to_serve,
+         coalesce(sum(p.gross_margin), 0.0) AS gross_margin
+  FROM pairs pr LEFT JOIN pnl p ON p.customer_id = pr.customer_id GROUP BY pr.campaign_id
+)
+SELECT *, CASE WHEN gross_revenue <> 0 THEN round_even(gross_margin / gross_revenue * 100, 1) END AS margin_pct
+FROM agg
+"""
+
 
 # --- queries --------------------------------------------------------------------
 
@@ -219,6 +232,13 @@ def acquisition_channel_summary(spark: SparkSession, folder: str) -> DataFrame:
     return costs.channel_summary(line_costs, pnl)
 
 
+def campaign_pnl(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost-to-serve P&L of each campaign list's customers, to price a campaign
+    before sending it."""
+    t = Tables(spark, folder)
+    return costs.campaign_pnl(t.audience, pnl_frames(t)[1])
+
+
 def run_cost_to_serve_job(spark: SparkSession, lines_path: str, contacts_path: str | None,
                           out_dir: str, scores: DataFrame | None = None) -> DataFrame:
     """The cost-to-serve job: cost every customer of the lines (and of the
