@@ -35,6 +35,14 @@ def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a reliable checkpoint in the shared folder and read
+    it back: later passes (counts, cuts, statistics, output) scan the
+    customer-level result instead of recomputing it from the lines."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 

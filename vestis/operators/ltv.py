@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from vestis.functions import params as P
 from vestis.functions.expr import flag, money_sum, round_half_even, safe_ratio, ts_lit, whole_days
 from vestis.functions.ranking import (
-    SINGLE_TASK_QUANTILE_LIMIT, approx_quantile_values, exact_quantiles, exact_rank, quantile_values,
+    SINGLE_TASK_QUANTILE_LIMIT, approx_quantile_values, exact_quantiles, exact_rank, materialise,
+    quantile_values,
 )
 from vestis.operators.rfm import is_outlet
 
@@ -289,6 +290,7 @@ def assign_tiers(values: DataFrame, value: str = "predicted_ltv_12m", approximat
     """Tier every customer by percentile cuts of ``value`` over all customers
     (exact linear interpolation, or approximate with rank error <= n/accuracy)."""
     probs = [q for _, q in tiers]
+    values = materialise(values)
     cuts = (approx_quantile_values(values, value, probs, accuracy) if approximate
             else quantile_values(values, value, probs))
     return values.withColumn("ltv_tier", tier_expr(value, cuts, tiers))

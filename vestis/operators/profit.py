@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vestis.functions import params as P
 from vestis.functions.expr import min_max, money_sum, round_half_even
-from vestis.functions.ranking import approx_quantile_values, quantile_values
+from vestis.functions.ranking import approx_quantile_values, materialise, quantile_values
 
 MASTER_COLUMNS = [
     "customer_id", "rfm_score", "segment", "R", "F", "M", "predicted_ltv_12m", "ltv_tier",
@@ -105,6 +105,7 @@ def profit_score(base: DataFrame, weights: Mapping[str, float] = P.PROFIT_SCORE_
 def profit_map(base: DataFrame, approximate_bands: bool = False) -> DataFrame:
     """The customer master: base columns, band, quadrant, action and profit
     score, by profit score descending then customer id."""
+    base = materialise(base)
     mapped = profit_score(add_quadrants(profitability_band(base, approximate=approximate_bands)))
     return mapped.select(*MASTER_COLUMNS).orderBy(F.col("profit_score").desc(), F.col("customer_id").asc())
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vestis.functions import params as P
+from vestis.functions.ranking import materialise
 from vestis.operators import costs, ltv, profit, rfm, targeting
 from vestis.plans import lifetime
 from vestis.plans.costing import PNL_CTE
@@ -171,9 +172,12 @@ class StandinRun:
         self.line_costs = costs.line_costs(lines, self.snapshot)
         self.pnl = costs.customer_pnl(self.line_costs, self.scores, self.tables.contacts)
         self.values = ltv.assign_tiers(lifetime.standin_values(lines))
+        self._base: DataFrame | None = None
 
     def base(self) -> DataFrame:
-        return profit.profit_base(self.scores, self.values, self.pnl)
+        if self._base is None:
+            self._base = materialise(profit.profit_base(self.scores, self.values, self.pnl))
+        return self._base
 
     def master(self, approximate_bands: bool = False) -> DataFrame:
         return profit.profit_map(self.base(), approximate_bands=approximate_bands)
