@@ -78,3 +78,16 @@ def test_quantile_values_agree_on_both_paths(spark, limit):
     df = spark.createDataFrame([(float(v),) for v in vals] + [(None,)], "v double")
     got = quantile_values(df, "v", [0.3, 0.4, 0.7, 0.9], single_task_limit=limit)
     assert got == pytest.approx([np.quantile(vals, q) for q in (0.3, 0.4, 0.7, 0.9)])
+
+
+def test_exact_rounding_of_sums_and_means(spark):
+    from vestis.functions.expr import rounded_avg, rounded_sum
+    # True ties (37.425, 0.125, -0.135) go to the even neighbour whatever the binary noise.
+    df = spark.createDataFrame([("a", 37.4), ("a", 37.45), ("b", 0.125), ("b", 0.125), ("c", -0.135),
+                                ("d", None)], "g string, x double")
+    got = {r["g"]: (r["m"], r["s"]) for r in df.groupBy("g").agg(
+        rounded_avg("x", 2).alias("m"), rounded_sum("x", 2).alias("s")).collect()}
+    assert got["a"] == (37.42, 74.85)
+    assert got["b"] == (0.12, 0.25)
+    assert got["c"] == (-0.14, -0.14)
+    assert got["d"] == (None, None)

@@ -76,6 +76,37 @@ def money_sum(x: str | Column) -> Column:
     return (F.sum(scaled) / F.lit(float(MONEY_SCALE))).cast("double")
 
 
+def fixed_point(x: str | Column) -> Column:
+    """A value in integer millionths (its decimal value to 6 places)."""
+    return F.round(col(x) * F.lit(float(MONEY_SCALE))).cast("long")
+
+
+def half_even_div(q: Column, d: Column) -> Column:
+    """Integer ``q / d`` for a positive integer ``d``, rounded half to even,
+    computed exactly with integers."""
+    r = F.pmod(q, d)
+    base = ((q - r).cast("decimal(38,0)") / d.cast("decimal(38,0)")).cast("long")
+    up = (F.when(r * 2 > d, F.lit(1))
+          .when((r * 2 == d) & (F.pmod(base, F.lit(2)) == 1), F.lit(1))
+          .otherwise(F.lit(0)))
+    return base + up
+
+
+def rounded_sum(x: str | Column, digits: int) -> Column:
+    """Aggregate: the sum of ``x`` (to 6 decimals) rounded half to even to
+    ``digits`` decimals, exactly; a true tie such as 0.125 goes to 0.12."""
+    q = F.sum(fixed_point(x))
+    return (half_even_div(q, F.lit(10 ** (6 - digits))) / F.lit(float(10 ** digits))).cast("double")
+
+
+def rounded_avg(x: str | Column, digits: int) -> Column:
+    """Aggregate: the mean of the non-null ``x`` (to 6 decimals) rounded half
+    to even to ``digits`` decimals, exactly; null when there are none."""
+    q, n = F.sum(fixed_point(x)), F.count(col(x))
+    mean = half_even_div(q, n * F.lit(10 ** (6 - digits))) / F.lit(float(10 ** digits))
+    return F.when(n > 0, mean).cast("double")
+
+
 def safe_ratio(num: str | Column, den: str | Column, when_zero: Column | float | None = 0.0) -> Column:
     """``num / den``, or ``when_zero`` when the denominator is 0 or null."""
     zero = when_zero if isinstance(when_zero, Column) else F.lit(when_zero).cast("double")

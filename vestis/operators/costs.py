@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vestis.functions import params as P
-from vestis.functions.expr import flag, lookup, money_sum, round_half_even, ts_lit, whole_days
+from vestis.functions.expr import (
+    flag, lookup, money_sum, round_half_even, rounded_avg, rounded_sum, ts_lit, whole_days,
+)
 from vestis.operators.rfm import is_outlet
 
 COMPONENTS = ["cost_fulfilment", "cost_returns", "cost_service", "cost_acquisition", "cost_discounts"]
@@ -194,22 +196,18 @@ def customer_pnl(costs: DataFrame, scores: DataFrame | None, contacts: DataFrame
 
 def segment_pnl(pnl: DataFrame) -> DataFrame:
     """Cost-to-serve P&L per RFM segment, by total margin descending."""
-    agg = pnl.where(F.col("segment").isNotNull()).groupBy("segment").agg(
-        F.count(F.lit(1)).alias("customers"),
-        money_sum("gross_revenue").alias("total_revenue"),
-        money_sum("total_cost_to_serve").alias("total_cts"),
-        money_sum("gross_margin").alias("total_margin"),
-        F.avg("total_cost_to_serve").alias("avg_cts_per_customer"),
-        F.avg("cts_pct_revenue").alias("avg_cts_pct"),
-        F.avg("cost_fulfilment").alias("avg_cost_fulfilment"),
-        F.avg("cost_returns").alias("avg_cost_returns"),
-        F.avg("cost_service").alias("avg_cost_service"),
-        F.avg("cost_discounts").alias("avg_cost_discounts"),
+    out = pnl.where(F.col("segment").isNotNull()).groupBy("segment").agg(
+        F.count(F.lit(1)).cast("long").alias("customers"),
+        rounded_sum("gross_revenue", 2).alias("total_revenue"),
+        rounded_sum("total_cost_to_serve", 2).alias("total_cts"),
+        rounded_sum("gross_margin", 2).alias("total_margin"),
+        rounded_avg("total_cost_to_serve", 2).alias("avg_cts_per_customer"),
+        rounded_avg("cts_pct_revenue", 2).alias("avg_cts_pct"),
+        rounded_avg("cost_fulfilment", 2).alias("avg_cost_fulfilment"),
+        rounded_avg("cost_returns", 2).alias("avg_cost_returns"),
+        rounded_avg("cost_service", 2).alias("avg_cost_service"),
+        rounded_avg("cost_discounts", 2).alias("avg_cost_discounts"),
     )
-    rounded = ["total_revenue", "total_cts", "total_margin", "avg_cts_per_customer", "avg_cts_pct",
-               "avg_cost_fulfilment", "avg_cost_returns", "avg_cost_service", "avg_cost_discounts"]
-    out = agg.select("segment", F.col("customers").cast("long").alias("customers"),
-                     *[round_half_even(c, 2).alias(c) for c in rounded])
     out = out.withColumn(
         "margin_pct",
         F.when(F.col("total_revenue") != 0,

@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vestis.functions import params as P
-from vestis.functions.expr import flag, money_sum, round_half_even, safe_ratio, ts_lit, whole_days
+from vestis.functions.expr import (
+    flag, money_sum, round_half_even, rounded_avg, rounded_sum, safe_ratio, ts_lit, whole_days,
+)
 from vestis.functions.ranking import (
     SINGLE_TASK_QUANTILE_LIMIT, approx_quantile_values, exact_quantiles, exact_rank, materialise,
     quantile_values,
@@ -300,8 +302,8 @@ def segment_value(values: DataFrame, scores: DataFrame) -> DataFrame:
     """Per RFM segment: count, mean, median, total and p90 of value, 2 decimals."""
     joined = values.join(scores.select("customer_id", "segment"), "customer_id", "left")
     base = joined.groupBy("segment").agg(
-        F.count(F.lit(1)).alias("customers"), F.avg("predicted_ltv_12m").alias("avg_ltv"),
-        money_sum("predicted_ltv_12m").alias("total_ltv"))
+        F.count(F.lit(1)).alias("customers"), rounded_avg("predicted_ltv_12m", 2).alias("avg_ltv"),
+        rounded_sum("predicted_ltv_12m", 2).alias("total_ltv"))
     n = joined.agg(F.count("predicted_ltv_12m")).collect()[0][0]
     if n <= SINGLE_TASK_QUANTILE_LIMIT:
         # Few enough values for an exact percentile per segment in one task each.
@@ -315,6 +317,6 @@ def segment_value(values: DataFrame, scores: DataFrame) -> DataFrame:
             F.first(F.when(F.col("prob") == 0.9, F.col("quantile")), ignorenulls=True).alias("p90_ltv"))
     out = base.join(wide, base["segment"].eqNullSafe(wide["segment"]), "left").select(
         base["segment"], F.col("customers").cast("long").alias("customers"),
-        round_half_even("avg_ltv", 2).alias("avg_ltv"), round_half_even("median_ltv", 2).alias("median_ltv"),
-        round_half_even("total_ltv", 2).alias("total_ltv"), round_half_even("p90_ltv", 2).alias("p90_ltv"))
+        "avg_ltv", round_half_even("median_ltv", 2).alias("median_ltv"),
+        "total_ltv", round_half_even("p90_ltv", 2).alias("p90_ltv"))
     return out.orderBy(F.col("avg_ltv").desc(), F.col("segment").asc())

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vestis.functions import params as P
-from vestis.functions.expr import min_max, money_sum, round_half_even
+from vestis.functions.expr import min_max, round_half_even, rounded_avg, rounded_sum
 from vestis.functions.ranking import approx_quantile_values, materialise, quantile_values
 
 MASTER_COLUMNS = [
@@ -114,11 +114,11 @@ def quadrant_summary(master: DataFrame) -> DataFrame:
     """Per quadrant: customers, share of base, means, total margin and action."""
     agg = master.groupBy("quadrant").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.avg("predicted_ltv_12m").alias("avg_predicted_ltv"),
-        F.avg("gross_margin").alias("avg_gross_margin"),
-        money_sum("gross_margin").alias("total_gross_margin"),
-        F.avg("profit_score").alias("avg_profit_score"),
-        F.avg("total_cost_to_serve").alias("avg_cts"),
+        rounded_avg("predicted_ltv_12m", 2).alias("avg_predicted_ltv"),
+        rounded_avg("gross_margin", 2).alias("avg_gross_margin"),
+        rounded_sum("gross_margin", 2).alias("total_gross_margin"),
+        rounded_avg("profit_score", 2).alias("avg_profit_score"),
+        rounded_avg("total_cost_to_serve", 2).alias("avg_cts"),
         F.first("quadrant_action").alias("action"),
     )
     # At most four rows: the share of base needs their total.
@@ -126,8 +126,7 @@ def quadrant_summary(master: DataFrame) -> DataFrame:
     out = agg.select(
         "quadrant", F.col("customers").cast("long").alias("customers"),
         round_half_even(F.col("customers") / everyone * F.lit(100.0), 1).alias("pct_of_base"),
-        *[round_half_even(c, 2).alias(c) for c in
-          ("avg_predicted_ltv", "avg_gross_margin", "total_gross_margin", "avg_profit_score", "avg_cts")],
+        "avg_predicted_ltv", "avg_gross_margin", "total_gross_margin", "avg_profit_score", "avg_cts",
         "action",
     )
     return out.orderBy(F.col("avg_predicted_ltv").desc(), F.col("quadrant").asc())
@@ -136,8 +135,8 @@ def quadrant_summary(master: DataFrame) -> DataFrame:
 def segment_quadrant_crosstab(master: DataFrame) -> DataFrame:
     return master.groupBy("segment", "quadrant").agg(
         F.count(F.lit(1)).cast("long").alias("customers"),
-        round_half_even(F.avg("profit_score"), 2).alias("avg_profit_score"),
-        round_half_even(money_sum("gross_margin"), 2).alias("total_margin"),
+        rounded_avg("profit_score", 2).alias("avg_profit_score"),
+        rounded_sum("gross_margin", 2).alias("total_margin"),
     )
 
 

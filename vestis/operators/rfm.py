@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from vestis.functions import params as P
 from vestis.functions.expr import (
-    flag, money_sum, round_half_even, safe_ratio, score_bucket, season_of, ts_lit, whole_days,
+    flag, money_sum, round_half_even, rounded_avg, rounded_sum, safe_ratio, score_bucket, season_of, ts_lit,
+    whole_days,
 )
 from vestis.functions.ranking import exact_rank
 
@@ -219,18 +220,13 @@ def rfm_scores(lines: DataFrame, snapshot: dt.datetime | None = None,
 def segment_summary(scores: DataFrame) -> DataFrame:
     """Per segment: count, mean score/recency/frequency/spend and total spend,
     2 decimals half to even, by mean score descending then segment."""
-    agg = scores.groupBy("segment").agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.avg("rfm_score").alias("avg_rfm_score"),
-        F.avg("recency_days").alias("avg_recency_days"),
-        F.avg("frequency").alias("avg_frequency"),
-        F.avg("monetary").alias("avg_monetary"),
-        money_sum("monetary").alias("total_revenue"),
-    )
-    out = agg.select(
-        "segment", F.col("customers").cast("long").alias("customers"),
-        *[round_half_even(c, 2).alias(c) for c in
-          ("avg_rfm_score", "avg_recency_days", "avg_frequency", "avg_monetary", "total_revenue")],
+    out = scores.groupBy("segment").agg(
+        F.count(F.lit(1)).cast("long").alias("customers"),
+        rounded_avg("rfm_score", 2).alias("avg_rfm_score"),
+        rounded_avg("recency_days", 2).alias("avg_recency_days"),
+        rounded_avg("frequency", 2).alias("avg_frequency"),
+        rounded_avg("monetary", 2).alias("avg_monetary"),
+        rounded_sum("monetary", 2).alias("total_revenue"),
     )
     return out.orderBy(F.col("avg_rfm_score").desc(), F.col("segment").asc())
 

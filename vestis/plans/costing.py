@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vestis.operators import costs, rfm
-from vestis.plans.segmentation import LINES_CTE, RFM_SCORES_SQL
+from vestis.plans.segmentation import LINES_CTE, RFM_SCORES_SQL, sql_rounded_avg, sql_rounded_sum
 from vestis.session import new_run_dir
 from vestis.sources import Tables, customer_lines, read_back, read_contacts, read_purchase_lines, write_table
 
@@ -116,18 +116,18 @@ pnl AS (
 
 CUSTOMER_PNL_SQL = "WITH" + PNL_CTE + "SELECT * FROM pnl"
 
-SEGMENT_PNL_SQL = "WITH" + PNL_CTE + """,
+SEGMENT_PNL_SQL = "WITH" + PNL_CTE + f""",
 seg AS (
   SELECT segment, count(*)::BIGINT AS customers,
-         round_even(sum(gross_revenue), 2) AS total_revenue,
-         round_even(sum(total_cost_to_serve), 2) AS total_cts,
-         round_even(sum(gross_margin), 2) AS total_margin,
-         round_even(avg(total_cost_to_serve), 2) AS avg_cts_per_customer,
-         round_even(avg(cts_pct_revenue), 2) AS avg_cts_pct,
-         round_even(avg(cost_fulfilment), 2) AS avg_cost_fulfilment,
-         round_even(avg(cost_returns), 2) AS avg_cost_returns,
-         round_even(avg(cost_service), 2) AS avg_cost_service,
-         round_even(avg(cost_discounts), 2) AS avg_cost_discounts
+         {sql_rounded_sum("gross_revenue", 2)} AS total_revenue,
+         {sql_rounded_sum("total_cost_to_serve", 2)} AS total_cts,
+         {sql_rounded_sum("gross_margin", 2)} AS total_margin,
+         {sql_rounded_avg("total_cost_to_serve", 2)} AS avg_cts_per_customer,
+         {sql_rounded_avg("cts_pct_revenue", 2)} AS avg_cts_pct,
+         {sql_rounded_avg("cost_fulfilment", 2)} AS avg_cost_fulfilment,
+         {sql_rounded_avg("cost_returns", 2)} AS avg_cost_returns,
+         {sql_rounded_avg("cost_service", 2)} AS avg_cost_service,
+         {sql_rounded_avg("cost_discounts", 2)} AS avg_cost_discounts
   FROM pnl WHERE segment IS NOT NULL GROUP BY segment
 )
 SELECT *, CASE WHEN total_revenue <> 0 THEN round_even(total_margin / total_revenue * 100, 1) END AS margin_pct

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vestis.functions import params as P
 from vestis.functions.expr import ts_lit
 from vestis.operators import ltv, rfm
-from vestis.plans.segmentation import LINES_CTE, RFM_SCORES_SQL
+from vestis.plans.segmentation import LINES_CTE, RFM_SCORES_SQL, sql_rounded_avg, sql_rounded_sum
 from vestis.plans.store import StageStore
 from vestis.sources import Tables
 
@@ -128,9 +128,9 @@ LTV_TIERS_STANDIN_SQL = "WITH" + TIERS_CTE + "SELECT * FROM tiers"
 SEGMENT_LTV_STANDIN_SQL = "WITH" + TIERS_CTE + f""",
 scores AS ({RFM_SCORES_SQL})
 SELECT s.segment, count(*)::BIGINT AS customers,
-       round_even(avg(predicted_ltv_12m), 2) AS avg_ltv,
+       {sql_rounded_avg("predicted_ltv_12m", 2)} AS avg_ltv,
        round_even(quantile_cont(predicted_ltv_12m, 0.5), 2) AS median_ltv,
-       round_even(sum(predicted_ltv_12m), 2) AS total_ltv,
+       {sql_rounded_sum("predicted_ltv_12m", 2)} AS total_ltv,
        round_even(quantile_cont(predicted_ltv_12m, 0.9), 2) AS p90_ltv
 FROM tiers t LEFT JOIN scores s ON s.customer_id = t.customer_id
 GROUP BY s.segment ORDER BY avg_ltv DESC, s.segment

@@ -16,6 +16,7 @@ from vestis.operators import costs, ltv, profit, rfm, targeting
 from vestis.plans import lifetime
 from vestis.plans.costing import PNL_CTE
 from vestis.plans.lifetime import LTV_METRICS_STANDIN_SQL, TIERS_TAIL, LtvRun
+from vestis.plans.segmentation import sql_rounded_avg, sql_rounded_sum
 from vestis.plans.store import StageStore
 from vestis.sources import Tables
 
@@ -81,21 +82,21 @@ PROFIT_SCORE_STANDIN_SQL = "WITH" + STANDIN_MASTER_CTE + "SELECT customer_id, pr
 PROFIT_MAP_STANDIN_SQL = ("WITH" + STANDIN_MASTER_CTE +
                           "SELECT * FROM master ORDER BY profit_score DESC, customer_id")
 
-QUADRANT_SUMMARY_STANDIN_SQL = "WITH" + STANDIN_MASTER_CTE + """
+QUADRANT_SUMMARY_STANDIN_SQL = "WITH" + STANDIN_MASTER_CTE + f"""
 SELECT quadrant, count(*)::BIGINT AS customers,
        round_even(count(*) / (SELECT count(*) FROM master) * 100, 1) AS pct_of_base,
-       round_even(avg(predicted_ltv_12m), 2) AS avg_predicted_ltv,
-       round_even(avg(gross_margin), 2) AS avg_gross_margin,
-       round_even(sum(gross_margin), 2) AS total_gross_margin,
-       round_even(avg(profit_score), 2) AS avg_profit_score,
-       round_even(avg(total_cost_to_serve), 2) AS avg_cts,
+       {sql_rounded_avg("predicted_ltv_12m", 2)} AS avg_predicted_ltv,
+       {sql_rounded_avg("gross_margin", 2)} AS avg_gross_margin,
+       {sql_rounded_sum("gross_margin", 2)} AS total_gross_margin,
+       {sql_rounded_avg("profit_score", 2)} AS avg_profit_score,
+       {sql_rounded_avg("total_cost_to_serve", 2)} AS avg_cts,
        any_value(quadrant_action) AS action
 FROM master GROUP BY quadrant ORDER BY avg_predicted_ltv DESC, quadrant
 """
 
-SEGMENT_QUADRANT_CROSSTAB_STANDIN_SQL = "WITH" + STANDIN_MASTER_CTE + """
-SELECT segment, quadrant, count(*)::BIGINT AS customers, round_even(avg(profit_score), 2) AS avg_profit_score,
-       round_even(sum(gross_margin), 2) AS total_margin
+SEGMENT_QUADRANT_CROSSTAB_STANDIN_SQL = "WITH" + STANDIN_MASTER_CTE + f"""
+SELECT segment, quadrant, count(*)::BIGINT AS customers, {sql_rounded_avg("profit_score", 2)} AS avg_profit_score,
+       {sql_rounded_sum("gross_margin", 2)} AS total_margin
 FROM master GROUP BY segment, quadrant
 """
 
@@ -124,14 +125,14 @@ SELECT r.customer_id, r.segment, r.quadrant, r.profit_score, r.predicted_ltv_12m
 FROM ranked r LEFT JOIN texts t ON t.quadrant = r.quadrant WHERE rn <= 500
 """
 
-SEGMENT_REPORT_STANDIN_SQL = "WITH" + STANDIN_MASTER_CTE + """,
+SEGMENT_REPORT_STANDIN_SQL = "WITH" + STANDIN_MASTER_CTE + f""",
 rep AS (
   SELECT segment, quadrant, count(*)::BIGINT AS customers,
-         round_even(avg(profit_score), 2) AS avg_profit_score,
-         round_even(avg(predicted_ltv_12m), 2) AS avg_ltv,
-         round_even(sum(gross_revenue), 2) AS total_revenue,
-         round_even(sum(gross_margin), 2) AS total_margin,
-         round_even(avg(cts_pct_revenue), 2) AS avg_cts_pct
+         {sql_rounded_avg("profit_score", 2)} AS avg_profit_score,
+         {sql_rounded_avg("predicted_ltv_12m", 2)} AS avg_ltv,
+         {sql_rounded_sum("gross_revenue", 2)} AS total_revenue,
+         {sql_rounded_sum("gross_margin", 2)} AS total_margin,
+         {sql_rounded_avg("cts_pct_revenue", 2)} AS avg_cts_pct
   FROM master GROUP BY segment, quadrant
 )
 SELECT *, CASE WHEN total_revenue <> 0 THEN round_even(total_margin / total_revenue * 100, 1) END AS margin_pct,

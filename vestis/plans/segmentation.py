@@ -30,6 +30,27 @@ lines AS (
 snap AS (SELECT max(order_date) + INTERVAL 1 DAY AS s FROM lines)
 """
 
+
+def sql_half_even_div(q: str, d: str) -> str:
+    """DuckDB text for integer q / d (d > 0) rounded half to even, exactly."""
+    r = f"((({q}) % ({d}) + ({d})) % ({d}))"
+    b = f"((({q}) - {r}) // ({d}))"
+    return f"({b} + CASE WHEN 2 * {r} > ({d}) THEN 1 WHEN 2 * {r} = ({d}) AND {b} % 2 <> 0 THEN 1 ELSE 0 END)"
+
+
+def sql_rounded_sum(x: str, digits: int) -> str:
+    """DuckDB text: sum of x to 6 decimals, rounded half to even exactly."""
+    q = f"sum(round(({x}) * 1e6)::BIGINT)"
+    return f"({sql_half_even_div(q, str(10 ** (6 - digits)))}::DOUBLE / {10 ** digits})"
+
+
+def sql_rounded_avg(x: str, digits: int) -> str:
+    """DuckDB text: mean of non-null x to 6 decimals, rounded half to even exactly."""
+    q = f"sum(round(({x}) * 1e6)::BIGINT)"
+    d = f"count({x}) * {10 ** (6 - digits)}"
+    return (f"(CASE WHEN count({x}) > 0 THEN {sql_half_even_div(q, d)}::DOUBLE / {10 ** digits} END)")
+
+
 SNAPSHOT_DATE_SQL = "WITH" + LINES_CTE + "SELECT s AS snapshot_date FROM snap"
 
 ENRICH_PURCHASE_LINES_SQL = """
@@ -116,11 +137,11 @@ RFM_SCORES_LAPSED_WORST_SQL = _rfm_scores_sql(
 RFM_SEGMENT_SUMMARY_SQL = f"""
 WITH scores AS ({RFM_SCORES_SQL})
 SELECT segment, count(*)::BIGINT AS customers,
-       round_even(avg(rfm_score), 2) AS avg_rfm_score,
-       round_even(avg(recency_days), 2) AS avg_recency_days,
-       round_even(avg(frequency), 2) AS avg_frequency,
-       round_even(avg(monetary), 2) AS avg_monetary,
-       round_even(sum(round(monetary * 1e6)::BIGINT) / 1e6, 2) AS total_revenue
+       {sql_rounded_avg("rfm_score", 2)} AS avg_rfm_score,
+       {sql_rounded_avg("recency_days", 2)} AS avg_recency_days,
+       {sql_rounded_avg("frequency", 2)} AS avg_frequency,
+       {sql_rounded_avg("monetary", 2)} AS avg_monetary,
+       {sql_rounded_sum("monetary", 2)} AS total_revenue
 FROM scores GROUP BY segment ORDER BY avg_rfm_score DESC, segment
 """
 
