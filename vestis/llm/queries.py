@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vestis.llm import nearest, packing, quality_rules, substrings, url_templates
+from vestis.llm import nearest, packing, quality, quality_rules, substrings, toxicity, url_templates
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
@@ -63,3 +63,20 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return packing.pack_documents(docs, tokenizer_file()).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's learned quality score and whether it is kept."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return (quality.score_quality(docs).withColumn("kept", F.col("quality_score") >= 0.5)
+            .select("doc_id", F.col("quality_score").alias("score"), "kept"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, learned from four fifths of the labelled documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    scored = toxicity.score_toxicity(docs, docs.where(~held_out).join(labels, "doc_id"))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
