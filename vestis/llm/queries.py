@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vestis.llm import nearest, packing, quality, quality_rules, substrings, toxicity, url_templates
+from vestis.llm import mixing, near_duplicates, nearest, packing, quality, quality_rules, substrings, toxicity, url_templates
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
@@ -80,3 +80,20 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, docs.where(~held_out).join(labels, "doc_id"))
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates and how many others are that similar to it."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicates(docs).select("doc_id", "class_id", "n_links")
+
+
+LANGUAGE_SHARES = {"en": 0.5, "de": 0.2, "fr": 0.2, "es": 0.1}
+
+
+def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document so that the languages' tokens reach their shares."""
+    docs = _table(spark, folder, "documents")
+    labelled = docs.select("text", F.col("lang").alias("domain"))
+    return (mixing.mix_documents(docs.select("doc_id", "text"), labelled, LANGUAGE_SHARES, keep_text=False)
+            .select("doc_id", "n_words", "membership", "rate"))
