@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vestis.llm import mixing, near_duplicates, nearest, packing, quality, quality_rules, substrings, toxicity, url_templates
+from vestis.llm import language_model, mixing, near_duplicates, nearest, packing, quality, quality_rules, substrings, toxicity, url_templates
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
@@ -97,3 +97,11 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     labelled = docs.select("text", F.col("lang").alias("domain"))
     return (mixing.mix_documents(docs.select("doc_id", "text"), labelled, LANGUAGE_SHARES, keep_text=False)
             .select("doc_id", "n_words", "membership", "rate"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability under models of four fifths of the documents."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return language_model.score_texts(docs, ~held_out, tokenizer_file()).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
