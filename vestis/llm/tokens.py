@@ -14,7 +14,9 @@ import pyarrow as pa
 
 from vestis.llm.text import spread
 
-MOST_WORDS = 600_000
+MOST_WORDS = 1_500_000
+RUN = 1_000
+END_OF_PIECE = "</w>"
 
 
 class WordTokenizer:
@@ -29,6 +31,9 @@ class WordTokenizer:
 
             self = super().__new__(cls)
             self.tokenizer = Tokenizer.from_file(file)
+            vocabulary = self.tokenizer.get_vocab()
+            self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.closes[[i for piece, i in vocabulary.items() if piece.endswith(END_OF_PIECE)]] = True
             self._forget()
             cls._loaded[file] = self
         return cls._loaded[file]
@@ -36,15 +41,40 @@ class WordTokenizer:
     def _forget(self) -> None:
         self.number: dict[bytes, int] = {}
         self.ids = np.zeros(1 << 20, np.uint32)
-        self.begin = np.zeros(MOST_WORDS * 2, np.int64)
-        self.count = np.zeros(MOST_WORDS * 2, np.int64)
+        self.begin = np.zeros(MOST_WORDS, np.int64)
+        self.count = np.zeros(MOST_WORDS, np.int64)
         self.used = 0
 
-    def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        ids = [x.ids for x in found]
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str], pieces: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words end to end and their number per word.
+
+        Where ids mark the end of a piece and every word has as many ``pieces``, many
+        words are encoded in one go; if the marks don't add up, each is on its own."""
+        if pieces and self.closes.any():
+            runs = [np.array(x, np.uint32) for x in self._encode([" ".join(words[i:i + RUN]) for i in range(0, len(words), RUN)])]
+            flat = np.concatenate([np.zeros(0, np.uint32), *runs])
+            ends = np.flatnonzero(self.closes[flat]) + 1
+            if len(ends) == pieces * len(words):
+                return flat, np.diff(ends[pieces - 1::pieces], prepend=0)
+        ids = self._encode(words)
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for x in ids for i in x), np.uint32, int(counts.sum()))
+        return np.fromiter((i for x in ids for i in x), np.uint32, int(counts.sum())), counts
+
+    def _learn(self, new: list[bytes]) -> None:
+        """Remember the ids of new words: letters alone, letters and one mark, and others."""
+        kinds: tuple[list[bytes], ...] = ([], [], [])
+        texts: tuple[list[str], ...] = ([], [], [])
+        for word in new:
+            text = word.decode()
+            pieces = 1 if text.isalpha() else 2 if text[:-1].isalpha() and text[-1] in ".,;:!?" else 0
+            kinds[pieces].append(word)
+            texts[pieces].append(text)
+        found = [self._encode_words(own, pieces) for pieces, own in enumerate(texts)]
+        words = [w for own in kinds for w in own]
+        flat, counts = (np.concatenate([x[i] for x in found]) for i in (0, 1))
         first, n = len(self.number), len(words)
         if first + n > len(self.begin):
             more = np.zeros(first + n, np.int64)
