@@ -20,6 +20,7 @@ _SHAPES = {"embed": (CLASSES + 1, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH
 _AWAY = np.arange(BLOCK)[:, None] + BLOCK - np.arange(2 * BLOCK)[None, :]  # how far back a token is
 _HIDDEN = np.where(_AWAY < 0, np.float32(-1e9), np.float32(0))
 _AWAY = np.maximum(_AWAY, 0)
+_ALL = np.ones(max(CLASSES, 2 * BLOCK), np.float32)  # a product with it sums faster than sum()
 
 
 def group_ids(ids: np.ndarray, n_ids: int) -> np.ndarray:
@@ -84,8 +85,8 @@ class Model:
         score = query @ keys.transpose(0, 2, 1)
         score += w["distance"][_AWAY] + _HIDDEN
         score[begins, :, :BLOCK] = -1e9
-        np.exp(score - score.max(2, keepdims=True), out=score)
-        score /= score.sum(2, keepdims=True)
+        np.exp(np.minimum(score, np.float32(60), out=score), out=score)
+        score /= (score @ _ALL[:2 * BLOCK])[..., None]
         seen = score @ values
         return x, query, keys, values, score, seen, seen.reshape(-1, WIDTH) @ w["out"] + self.after[last.ravel()]
 
@@ -93,7 +94,7 @@ class Model:
         """Natural log probability of each target class."""
         logits = self._forward(last, begins)[-1]
         own = logits[np.arange(len(logits)), target.ravel()]
-        return own - np.log(np.exp(logits).sum(1))
+        return own - np.log(np.exp(logits, out=logits) @ _ALL[:CLASSES])
 
     def slopes(self, last: np.ndarray, begins: np.ndarray, target: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean loss over ``real`` tokens."""
@@ -123,18 +124,17 @@ class Model:
         out["embed"] = np.stack([np.bincount(last.ravel(), d_x[:, i], CLASSES + 1) for i in range(WIDTH)], 1).astype(np.float32)
         return out
 
-    def train(self, classes: np.ndarray, n: np.ndarray, rate: float, rows_at_once: int = 256, passes: int = 1) -> None:
+    def train(self, classes: np.ndarray, n: np.ndarray, rate: float, rows_at_once: int = 256) -> None:
         """Adam steps over the texts' classes (end to end, ``n`` per text)."""
         last, target, begins, real = arrange(classes, n)
         first = {k: np.zeros(s, np.float32) for k, s in _SHAPES.items()}
         second, step = {k: v.copy() for k, v in first.items()}, 0
-        for _ in range(passes):
-            for at in range(0, len(last), rows_at_once):
-                part, step = slice(at, at + rows_at_once), step + 1
-                for k, slope in self.slopes(last[part], begins[part], target[part], real[part]).items():
-                    first[k] = 0.9 * first[k] + 0.1 * slope
-                    second[k] = 0.99 * second[k] + 0.01 * slope**2
-                    self.weights[k] -= rate * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
+        for at in range(0, len(last), rows_at_once):
+            part, step = slice(at, at + rows_at_once), step + 1
+            for k, slope in self.slopes(last[part], begins[part], target[part], real[part]).items():
+                first[k] = 0.9 * first[k] + 0.1 * slope
+                second[k] = 0.99 * second[k] + 0.01 * slope**2
+                self.weights[k] -= rate * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
 
 
 def last_classes(classes: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -154,7 +154,7 @@ def arrange(classes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return last.reshape(-1, BLOCK), target.reshape(-1, BLOCK), begins, real.reshape(-1, BLOCK)
 
 
-def score_texts(model: Model, classes: np.ndarray, n: np.ndarray, rows_at_once: int = 1024) -> np.ndarray:
+def score_texts(model: Model, classes: np.ndarray, n: np.ndarray, rows_at_once: int = 128) -> np.ndarray:
     """Natural log probability of each text's classes."""
     last, target, begins, real = arrange(classes, n)
     chance = np.zeros(last.size)
