@@ -258,7 +258,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .select("node", F.coalesce("root", "node").alias("class_key"),
                        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     by_text = sketches.select("text_key", "node").distinct().join(classes, "node").drop("node")
-    least = (keyed.select("id", "text_key").join(by_text, "text_key").groupBy("class_key")
+    least = (keyed.groupBy("text_key").agg(F.min("id").alias("id")).join(by_text, "text_key").groupBy("class_key")
              .agg(F.min("id").alias("class_id")))
     known = by_text.join(least, "class_key").withColumnRenamed("text_key", "_vestis_text")
     kept = docs.drop("class_key", "class_id", "n_links")
