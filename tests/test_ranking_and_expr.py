@@ -70,13 +70,12 @@ def test_exact_quantiles_match_numpy(spark, n):
         assert row["quantile"] == pytest.approx(np.quantile(pdf[pdf.g == row["g"]].v, row["prob"]))
 
 
-@pytest.mark.parametrize("limit", [0, 10_000])
-def test_quantile_values_agree_on_both_paths(spark, limit):
+def test_quantile_values_match_numpy(spark):
     from vestis.functions.ranking import quantile_values
     rng = np.random.default_rng(4)
     vals = rng.normal(size=257).round(2)
     df = spark.createDataFrame([(float(v),) for v in vals] + [(None,)], "v double")
-    got = quantile_values(df, "v", [0.3, 0.4, 0.7, 0.9], single_task_limit=limit)
+    got = quantile_values(df, "v", [0.3, 0.4, 0.7, 0.9])
     assert got == pytest.approx([np.quantile(vals, q) for q in (0.3, 0.4, 0.7, 0.9)])
 
 
@@ -91,3 +90,31 @@ def test_exact_rounding_of_sums_and_means(spark):
     assert got["b"] == (0.12, 0.25)
     assert got["c"] == (-0.14, -0.14)
     assert got["d"] == (None, None)
+
+
+def test_money_sums_past_ten_trillion(spark):
+    from vestis.functions.expr import money_sum, rounded_avg, rounded_sum
+    df = spark.range(40).select(F.lit(2.5e12).alias("x"))
+    got = df.agg(money_sum("x"), rounded_sum("x", 2), rounded_avg("x", 2)).first()
+    assert tuple(got) == (1e14, 1e14, 2.5e12)
+
+
+def test_group_starts_are_broadcast(spark):
+    df = spark.range(100).select(F.col("id").alias("v"), (F.col("id") % 3).alias("g"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1000")
+    try:
+        plan = exact_rank(df, [F.col("v").asc()], "r", ["g"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan
+
+
+def test_feature_table_is_writable_with_categories_that_differ_by_case(spark, sf001, tmp_path):
+    from vestis.plans.lifetime import ltv_features
+    ltv_features(spark, sf001).write.parquet(str(tmp_path / "features"))
+    import pyarrow.dataset as ds
+    names = ds.dataset(str(tmp_path / "features"), format="parquet").schema.names
+    texts = {r[0] for r in spark.read.parquet(f"{sf001}/purchase_lines.parquet").select("category").distinct().collect()}
+    assert {n for n in names if n.startswith("cat_share_")} == {f"cat_share_{t}" for t in texts if t is not None}
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"

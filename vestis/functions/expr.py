@@ -66,44 +66,41 @@ def clean_doubles(df: DataFrame) -> DataFrame:
     return df.select(*exprs)
 
 
+def fixed_point(x: str | Column) -> Column:
+    """A value in whole millionths, as a decimal wide enough for sums of 10^20."""
+    return F.round(col(x) * F.lit(float(MONEY_SCALE))).cast("decimal(28,0)")
+
+
 def money_sum(x: str | Column) -> Column:
     """Exact, order-independent sum of a money column, as a double.
 
-    Values are rounded to millionths and summed as longs; a group with no
+    Values are rounded to millionths and summed as decimals; a group with no
     non-null value sums to null, like ``sum``.
     """
-    scaled = F.round(col(x) * F.lit(float(MONEY_SCALE))).cast("long")
-    return (F.sum(scaled) / F.lit(float(MONEY_SCALE))).cast("double")
-
-
-def fixed_point(x: str | Column) -> Column:
-    """A value in integer millionths (its decimal value to 6 places)."""
-    return F.round(col(x) * F.lit(float(MONEY_SCALE))).cast("long")
+    return (F.sum(fixed_point(x)).cast("double") / F.lit(float(MONEY_SCALE))).cast("double")
 
 
 def half_even_div(q: Column, d: Column) -> Column:
-    """Integer ``q / d`` for a positive integer ``d``, rounded half to even,
-    computed exactly with integers."""
+    """Whole ``q / d`` for a positive whole ``d``, rounded half to even, exactly."""
+    q, d = q.cast("decimal(38,0)"), d.cast("decimal(28,0)")
     r = F.pmod(q, d)
-    base = ((q - r).cast("decimal(38,0)") / d.cast("decimal(38,0)")).cast("long")
-    up = (F.when(r * 2 > d, F.lit(1))
-          .when((r * 2 == d) & (F.pmod(base, F.lit(2)) == 1), F.lit(1))
-          .otherwise(F.lit(0)))
-    return base + up
+    base = ((q - r) / d).cast("decimal(38,0)")
+    odd = F.pmod(base, F.lit(2).cast("decimal(1,0)")) == 1
+    return base + F.when((r * 2 > d) | ((r * 2 == d) & odd), F.lit(1)).otherwise(F.lit(0)).cast("decimal(1,0)")
 
 
 def rounded_sum(x: str | Column, digits: int) -> Column:
     """Aggregate: the sum of ``x`` (to 6 decimals) rounded half to even to
     ``digits`` decimals, exactly; a true tie such as 0.125 goes to 0.12."""
     q = F.sum(fixed_point(x))
-    return (half_even_div(q, F.lit(10 ** (6 - digits))) / F.lit(float(10 ** digits))).cast("double")
+    return half_even_div(q, F.lit(10 ** (6 - digits))).cast("double") / F.lit(float(10 ** digits))
 
 
 def rounded_avg(x: str | Column, digits: int) -> Column:
     """Aggregate: the mean of the non-null ``x`` (to 6 decimals) rounded half
     to even to ``digits`` decimals, exactly; null when there are none."""
     q, n = F.sum(fixed_point(x)), F.count(col(x))
-    mean = half_even_div(q, n * F.lit(10 ** (6 - digits))) / F.lit(float(10 ** digits))
+    mean = half_even_div(q, n * F.lit(10 ** (6 - digits))).cast("double") / F.lit(float(10 ** digits))
     return F.when(n > 0, mean).cast("double")
 
 

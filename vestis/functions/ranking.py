@@ -83,7 +83,8 @@ def exact_rank(df: DataFrame, order_by: Sequence[Column], rank_col: str = "rank"
     )
     if group_by:
         starts = ranked.groupBy(*group_by).agg(F.min(rank_col).alias("_vestis_start"))
-        ranked = (_join_null_safe(ranked, starts, list(group_by), "left")
+        # Groups are few (scores, segments); joining on their key would gather each in one task.
+        ranked = (_join_null_safe(ranked, F.broadcast(starts), list(group_by), "left")
                   .withColumn(rank_col, F.col(rank_col) - F.col("_vestis_start") + 1)
                   .drop("_vestis_start"))
     return ranked.drop("_vestis_pos")
@@ -98,7 +99,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     probability: ``group_by..., prob, quantile``.
     """
     values = df.select(*group_by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranked = exact_rank(values, [F.col("_v").asc()], "_r", group_by)
+    # Equal values are split by a second key, so that a common one does not meet in one task.
+    ranked = exact_rank(values.withColumn("_tie", F.monotonically_increasing_id()),
+                        [F.col("_v").asc(), F.col("_tie").asc()], "_r", group_by)
     sizes = ranked.groupBy(*group_by).agg(F.count(F.lit(1)).alias("_n"))
     probs_df = df.sparkSession.createDataFrame([(float(p),) for p in probs], "prob double")
     wanted = (
@@ -119,27 +122,10 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     return out
 
 
-# Up to this many values an exact quantile is computed by ``percentile`` in
-# one task (a few tens of megabytes); beyond it by ranks across the cluster.
-SINGLE_TASK_QUANTILE_LIMIT = 2_000_000
-
-
-def quantile_values(df: DataFrame, value: str, probs: Sequence[float],
-                    single_task_limit: int = SINGLE_TASK_QUANTILE_LIMIT) -> list[float | None]:
-    """Exact ungrouped quantiles as Python floats, in the order of ``probs``.
-
-    The non-null values are counted first; a count within ``single_task_limit``
-    uses Spark's exact ``percentile`` (linear interpolation), a larger one the
-    distributed :func:`exact_quantiles`."""
-    x = F.col(value).cast("double")
-    stats = df.agg(F.count(x).alias("n")).collect()[0]
-    if stats["n"] == 0:
-        return [None] * len(probs)
-    if stats["n"] <= single_task_limit:
-        row = df.agg(F.percentile(x, [float(p) for p in probs]).alias("q")).collect()[0]
-        return [float(v) for v in row["q"]]
-    rows = exact_quantiles(df, value, probs).collect()
-    by_prob = {round(r["prob"], 12): r["quantile"] for r in rows}
+def quantile_values(df: DataFrame, value: str, probs: Sequence[float]) -> list[float | None]:
+    """Exact ungrouped quantiles as Python floats, in the order of ``probs``
+    (all None without a value)."""
+    by_prob = {round(r["prob"], 12): r["quantile"] for r in exact_quantiles(df, value, probs).collect()}
     return [by_prob.get(round(float(p), 12)) for p in probs]
 
 

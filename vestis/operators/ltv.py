@@ -26,7 +26,7 @@ from vestis.functions.expr import (
     flag, money_sum, round_half_even, rounded_avg, rounded_sum, safe_ratio, ts_lit, whole_days,
 )
 from vestis.functions.ranking import (
-    SINGLE_TASK_QUANTILE_LIMIT, approx_quantile_values, exact_quantiles, exact_rank, materialise,
+    approx_quantile_values, exact_quantiles, exact_rank, materialise,
     quantile_values,
 )
 from vestis.operators.rfm import is_outlet
@@ -304,17 +304,10 @@ def segment_value(values: DataFrame, scores: DataFrame) -> DataFrame:
     base = joined.groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"), rounded_avg("predicted_ltv_12m", 2).alias("avg_ltv"),
         rounded_sum("predicted_ltv_12m", 2).alias("total_ltv"))
-    n = joined.agg(F.count("predicted_ltv_12m")).collect()[0][0]
-    if n <= SINGLE_TASK_QUANTILE_LIMIT:
-        # Few enough values for an exact percentile per segment in one task each.
-        wide = joined.groupBy("segment").agg(
-            F.percentile("predicted_ltv_12m", 0.5).alias("median_ltv"),
-            F.percentile("predicted_ltv_12m", 0.9).alias("p90_ltv"))
-    else:
-        qs = exact_quantiles(joined, "predicted_ltv_12m", [0.5, 0.9], ["segment"])
-        wide = qs.groupBy("segment").agg(
-            F.first(F.when(F.col("prob") == 0.5, F.col("quantile")), ignorenulls=True).alias("median_ltv"),
-            F.first(F.when(F.col("prob") == 0.9, F.col("quantile")), ignorenulls=True).alias("p90_ltv"))
+    qs = exact_quantiles(joined, "predicted_ltv_12m", [0.5, 0.9], ["segment"])
+    wide = qs.groupBy("segment").agg(
+        F.first(F.when(F.col("prob") == 0.5, F.col("quantile")), ignorenulls=True).alias("median_ltv"),
+        F.first(F.when(F.col("prob") == 0.9, F.col("quantile")), ignorenulls=True).alias("p90_ltv"))
     out = base.join(wide, base["segment"].eqNullSafe(wide["segment"]), "left").select(
         base["segment"], F.col("customers").cast("long").alias("customers"),
         "avg_ltv", round_half_even("median_ltv", 2).alias("median_ltv"),

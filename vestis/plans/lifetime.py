@@ -14,6 +14,7 @@ from vestis.functions.expr import ts_lit
 from vestis.operators import ltv, rfm
 from vestis.plans.segmentation import LINES_CTE, RFM_SCORES_SQL, sql_rounded_avg, sql_rounded_sum
 from vestis.plans.store import StageStore
+from vestis.session import case_sensitive
 from vestis.sources import Tables
 
 BACKTEST_CUTOFF = dt.datetime(2025, 6, 10)
@@ -258,8 +259,11 @@ def category_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ltv_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The wide lifetime-value feature table."""
-    lines = Tables(spark, folder).lines
+    """The wide lifetime-value feature table.
+
+    Its share columns are named by the exact category text, which may differ in
+    case alone, so it belongs to a session that tells such names apart."""
+    lines = Tables(case_sensitive(spark), folder).lines
     compact = build_features(lines, rfm.snapshot_value(lines))
     return ltv.wide_features(compact, ltv.category_names(lines))
 

@@ -40,6 +40,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session with the same SQL settings in which column names differ by case."""
+    session = spark.newSession()
+    for row in spark.sql("SET").collect():
+        if session.conf.isModifiable(row["key"]):
+            session.conf.set(row["key"], row["value"])
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared working folder, from ``spark.checkpoint.dir``.
 
