@@ -11,7 +11,7 @@ import pytest
 
 from compare import assert_same
 from conftest import duck
-from vestis.plans import costing, ingestion, lifetime, profitmap, recommending, segmentation
+from vestis.plans import costing, ingestion, lifetime, profitmap, recommending, reports, segmentation
 
 CASES = {
     "snapshot_date": (segmentation.snapshot_date, segmentation.SNAPSHOT_DATE_SQL),
@@ -58,6 +58,9 @@ CASES = {
     "quadrant_distribution_standin": (profitmap.quadrant_distribution_standin,
                                       profitmap.QUADRANT_DISTRIBUTION_STANDIN_SQL),
     "run_metadata_standin": (profitmap.run_metadata_standin, profitmap.RUN_METADATA_STANDIN_SQL),
+    "category_affinity_lift": (reports.category_affinity_lift, reports.CATEGORY_AFFINITY_SQL),
+    "campaign_attribution": (reports.campaign_attribution, reports.CAMPAIGN_ATTRIBUTION_SQL),
+    "input_gap_report": (reports.input_gap_report, reports.INPUT_GAPS_SQL),
     "interaction_weights": (recommending.interaction_weights, recommending.INTERACTION_WEIGHTS_SQL),
     "price_tier": (recommending.price_tier, recommending.PRICE_TIER_SQL),
     "product_features": (recommending.product_features, recommending.PRODUCT_FEATURES_SQL),
@@ -93,7 +96,7 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     assert_same(actual, expected, None, rel=1e-6, abs_tol=1e-6, ordered=_ordered(sql))
 
 
-@pytest.mark.parametrize("name", ["rfm_scores", "customer_pnl", "profit_map_standin", "content_recommendations",
+@pytest.mark.parametrize("name", ["rfm_scores", "customer_pnl", "category_affinity_lift", "campaign_attribution", "profit_map_standin", "content_recommendations",
                                   "rerank_standin", "segment_report_standin"])
 def test_matches_reference_sql_at_smallest_scale(spark, sf001, name):
     query, sql = CASES[name]
