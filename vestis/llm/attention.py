@@ -1,9 +1,15 @@
 """A small causal self-attention model over classes of subword ids, in NumPy.
 
 Frequent ids are classes of their own; the others are grouped by what follows
-them.  The model predicts the next class from the last one and from attention
-over the current and the previous block of tokens, so the windows overlap and
-each token is scored once.  An id's share of its class completes its probability.
+them.  What stands before a token is told apart more finely, by contexts: more
+frequent ids of their own, and the classes of the others.  The model predicts the
+next class from the last context and from attention over the current and the
+previous block of tokens, so the windows overlap and each token is scored once.
+An id's share of its class completes its probability.
+
+In place of ``exp(z)``, attention weights and the factors by which they change a
+class's share after the last context are ``(1 + z / 4) ** 4``: near it, positive and
+found in a fraction of the time.
 """
 
 from __future__ import annotations
@@ -13,18 +19,20 @@ from dataclasses import dataclass
 import numpy as np
 
 CLASSES, SINGLE, WIDTH, BLOCK = 64, 44, 16, 16
-START = CLASSES  # stands before the first token
-_SHAPES = {"embed": (CLASSES + 1, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH),
+CONTEXTS = 256
+START = CONTEXTS  # stands before the first token
+LEAST = np.float32(1e-6)  # keeps every factor positive
+_SHAPES = {"embed": (CONTEXTS + 1, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH),
            "distance": (2 * BLOCK,), "out": (WIDTH, CLASSES)}
 
 _AWAY = np.arange(BLOCK)[:, None] + BLOCK - np.arange(2 * BLOCK)[None, :]  # how far back a token is
-_HIDDEN = np.where(_AWAY < 0, np.float32(-1e9), np.float32(0))
+_SHOWN = (_AWAY >= 0).astype(np.float32)
 _AWAY = np.maximum(_AWAY, 0)
 _ALL = np.ones(max(CLASSES, 2 * BLOCK), np.float32)  # a product with it sums faster than sum()
 
 
-def group_ids(ids: np.ndarray, n_ids: int) -> np.ndarray:
-    """The class of every id, learned from a run of ids."""
+def group_ids(ids: np.ndarray, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
+    """The class and the context of every id, learned from a run of ids."""
     count = np.bincount(ids, minlength=n_ids)
     order = np.argsort(-count, kind="stable")
     classes = np.full(n_ids, SINGLE)
@@ -39,7 +47,9 @@ def group_ids(ids: np.ndarray, n_ids: int) -> np.ndarray:
     by_kind = np.argsort((profile - middle) @ axes[0], kind="stable")
     mass = np.cumsum(count[rest][by_kind] + 1e-3)
     classes[rest[by_kind]] = SINGLE + np.minimum(mass / mass[-1] * (CLASSES - SINGLE), CLASSES - SINGLE - 1).astype(int)
-    return classes
+    contexts, own = classes.copy(), order[SINGLE:SINGLE + CONTEXTS - CLASSES]
+    contexts[own] = CLASSES + np.arange(len(own))
+    return classes, contexts
 
 
 def in_blocks(ids: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,16 +66,17 @@ def in_blocks(ids: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
 @dataclass
 class Model:
     weights: dict[str, np.ndarray]
-    after: np.ndarray  # log probability of the next class given the last one
+    after: np.ndarray  # probability of the next class given the last context
 
     @classmethod
-    def new(cls, classes: np.ndarray) -> "Model":
+    def new(cls, classes: np.ndarray, contexts: np.ndarray) -> "Model":
         rng = np.random.default_rng(5)
         weights = {k: (rng.standard_normal(s) * 0.2).astype(np.float32) for k, s in _SHAPES.items()}
         weights["out"] *= 0.05
-        pairs = np.full((CLASSES + 1, CLASSES), 0.1)
-        np.add.at(pairs, (classes[:-1], classes[1:]), 1)
-        return cls(weights, np.log(pairs / pairs.sum(1, keepdims=True)).astype(np.float32))
+        pairs = np.zeros((CONTEXTS + 1, CLASSES))
+        np.add.at(pairs, (contexts[:-1], classes[1:]), 1)
+        pairs += 5 * (pairs.sum(0) + 0.1) / (pairs.sum() + 0.1 * CLASSES)
+        return cls(weights, (pairs / pairs.sum(1, keepdims=True)).astype(np.float32))
 
     def flat(self) -> np.ndarray:
         return np.concatenate([self.weights[k].ravel() for k in _SHAPES])
@@ -75,40 +86,52 @@ class Model:
         parts = np.split(values.astype(np.float32), ends[:-1])
         return Model({k: p.reshape(s) for (k, s), p in zip(_SHAPES.items(), parts)}, self.after)
 
+    def _factor(self, root: np.ndarray) -> np.ndarray:
+        """``root ** 4``, never zero."""
+        out = root * root
+        out *= out
+        out += LEAST
+        return out
+
     def _forward(self, last: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, ...]:
-        """``last``: class before each token, in rows.  The first row has no previous one."""
+        """``last``: context before each token, in rows.  The first row has no previous one."""
         w = self.weights
-        x = w["embed"][last]
-        query, key, value = x @ (w["query"] / np.float32(WIDTH**0.5)), x @ w["key"], x @ w["value"]
+        of = lambda name, by=1.0: (w["embed"] @ w[name] * np.float32(by))[last]  # a product for each context, not each token
+        query, key, value = of("query", WIDTH**-0.5), of("key"), of("value")
         both = lambda y: np.concatenate([np.concatenate([np.zeros_like(y[:1]), y[:-1]]), y], 1)
         keys, values = both(key), both(value)
-        score = query @ keys.transpose(0, 2, 1)
-        score += w["distance"][_AWAY] + _HIDDEN
-        score[begins, :, :BLOCK] = -1e9
-        np.exp(np.minimum(score, np.float32(60), out=score), out=score)
-        score /= (score @ _ALL[:2 * BLOCK])[..., None]
+        bend = (query / np.float32(4)) @ keys.transpose(0, 2, 1)
+        bend += np.float32(1)
+        score = self._factor(bend)
+        score *= np.exp(w["distance"])[_AWAY] * _SHOWN
+        score[begins, :, :BLOCK] = 0
         seen = score @ values
-        return x, query, keys, values, score, seen, seen.reshape(-1, WIDTH) @ w["out"] + self.after[last.ravel()]
+        total = (score @ _ALL[:2 * BLOCK])[..., None]
+        seen /= total
+        return query, keys, values, bend, score, total, seen, seen.reshape(-1, WIDTH) @ (w["out"] / np.float32(4)) + np.float32(1)
 
     def log_chance(self, last: np.ndarray, begins: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Natural log probability of each target class."""
-        logits = self._forward(last, begins)[-1]
-        own = logits[np.arange(len(logits)), target.ravel()]
-        return own - np.log(np.exp(logits, out=logits) @ _ALL[:CLASSES])
+        share = self._factor(self._forward(last, begins)[-1])
+        share *= self.after[last.ravel()]
+        return np.log(share[np.arange(len(share)), target.ravel()] / (share @ _ALL[:CLASSES]))
 
     def slopes(self, last: np.ndarray, begins: np.ndarray, target: np.ndarray, real: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean loss over ``real`` tokens."""
         w = self.weights
-        x, query, keys, values, score, seen, logits = self._forward(last, begins)
-        miss = np.exp(logits - logits.max(1, keepdims=True))
+        query, keys, values, bend, score, total, seen, root = self._forward(last, begins)
+        x, score, factor = w["embed"][last], score / total, self._factor(root)
+        miss = factor * self.after[last.ravel()]
         miss /= miss.sum(1, keepdims=True)
         miss[np.arange(len(miss)), target.ravel()] -= 1
+        miss *= root * root * root / factor
         miss *= (real.ravel() / max(real.sum(), 1))[:, None].astype(np.float32)
         out = {"out": seen.reshape(-1, WIDTH).T @ miss}
         d_seen = (miss @ w["out"].T).reshape(seen.shape)
         d_score = d_seen @ values.transpose(0, 2, 1)
         d_score = score * (d_score - (d_score * score).sum(2, keepdims=True))
         out["distance"] = np.bincount(_AWAY.ravel(), d_score.sum(0).ravel(), 2 * BLOCK).astype(np.float32)
+        d_score *= bend * bend * bend / self._factor(bend)
 
         def own(y: np.ndarray) -> np.ndarray:  # what came from the previous row goes back to it
             total = y[:, BLOCK:].copy()
@@ -121,12 +144,12 @@ class Model:
         for name, d in (("query", d_query), ("key", d_key), ("value", d_value)):
             out[name] = flat(x).T @ flat(d)
         d_x = flat(d_query @ w["query"].T + d_key @ w["key"].T + d_value @ w["value"].T)
-        out["embed"] = np.stack([np.bincount(last.ravel(), d_x[:, i], CLASSES + 1) for i in range(WIDTH)], 1).astype(np.float32)
+        out["embed"] = np.stack([np.bincount(last.ravel(), d_x[:, i], CONTEXTS + 1) for i in range(WIDTH)], 1).astype(np.float32)
         return out
 
-    def train(self, classes: np.ndarray, n: np.ndarray, rate: float, rows_at_once: int = 256) -> None:
-        """Adam steps over the texts' classes (end to end, ``n`` per text)."""
-        last, target, begins, real = arrange(classes, n)
+    def train(self, classes: np.ndarray, contexts: np.ndarray, n: np.ndarray, rate: float, rows_at_once: int = 256) -> None:
+        """Adam steps over the texts' classes and contexts (end to end, ``n`` per text)."""
+        last, target, begins, real = arrange(classes, contexts, n)
         first = {k: np.zeros(s, np.float32) for k, s in _SHAPES.items()}
         second, step = {k: v.copy() for k, v in first.items()}, 0
         for at in range(0, len(last), rows_at_once):
@@ -137,26 +160,26 @@ class Model:
                 self.weights[k] -= rate * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
 
 
-def last_classes(classes: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """The class before each token; ``START`` at the start of a text."""
-    before = np.concatenate([[START], classes[:-1]])
+def last_contexts(contexts: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The context before each token; ``START`` at the start of a text."""
+    before = np.concatenate([[START], contexts[:-1]])
     before[(np.cumsum(n) - n)[n > 0]] = START
     return before
 
 
-def arrange(classes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Rows of last classes, of targets, which rows begin a text, and which places are real."""
+def arrange(classes: np.ndarray, contexts: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of last contexts, of targets, which rows begin a text, and which places are real."""
     place, _, begins = in_blocks(classes, n)
     last, target = np.full(len(begins) * BLOCK, START), np.zeros(len(begins) * BLOCK, np.int64)
-    last[place], target[place] = last_classes(classes, n), classes
+    last[place], target[place] = last_contexts(contexts, n), classes
     real = np.zeros(len(last), bool)
     real[place] = True
     return last.reshape(-1, BLOCK), target.reshape(-1, BLOCK), begins, real.reshape(-1, BLOCK)
 
 
-def score_texts(model: Model, classes: np.ndarray, n: np.ndarray, rows_at_once: int = 128) -> np.ndarray:
+def score_texts(model: Model, classes: np.ndarray, contexts: np.ndarray, n: np.ndarray, rows_at_once: int = 128) -> np.ndarray:
     """Natural log probability of each text's classes."""
-    last, target, begins, real = arrange(classes, n)
+    last, target, begins, _ = arrange(classes, contexts, n)
     chance = np.zeros(last.size)
     for at in range(0, len(last), rows_at_once):
         back = min(at, 1)  # the row before gives context and is scored already

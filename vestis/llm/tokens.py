@@ -8,6 +8,7 @@ from text to text within a Python worker.
 from __future__ import annotations
 
 import os
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,7 @@ class WordTokenizer:
         return cls._loaded[file]
 
     def _forget(self) -> None:
-        self.number: dict[bytes, int] = {}
+        self.number: dict[bytes | int, int] = {}  # an end id stands for itself
         self.ids = np.zeros(1 << 20, np.uint32)
         self.begin = np.zeros(MOST_WORDS, np.int64)
         self.count = np.zeros(MOST_WORDS, np.int64)
@@ -73,8 +74,9 @@ class WordTokenizer:
             kinds[pieces].append(word)
             texts[pieces].append(text)
         found = [self._encode_words(own, pieces) for pieces, own in enumerate(texts)]
-        words = [w for own in kinds for w in own]
-        flat, counts = (np.concatenate([x[i] for x in found]) for i in (0, 1))
+        self._remember([w for own in kinds for w in own], *(np.concatenate([x[i] for x in found]) for i in (0, 1)))
+
+    def _remember(self, words: list, flat: np.ndarray, counts: np.ndarray) -> None:
         first, n = len(self.number), len(words)
         if first + n > len(self.begin):
             more = np.zeros(first + n, np.int64)
@@ -91,18 +93,20 @@ class WordTokenizer:
         """Ids of all texts end to end, each followed by ``end_id``, and their numbers of ids."""
         if len(self.number) > MOST_WORDS:
             self._forget()
-        words, n_words = [], []
+        if end_id not in self.number:
+            self._remember([end_id], np.array([end_id], np.uint32), np.array([1]))
+        words, ends = [], [0]
         for body in texts.cast(pa.binary()).to_pylist():
-            own = body.split() if body else []
-            words += own
-            n_words.append(len(own))
-        new = set(words).difference(self.number)
-        if new:
-            self._learn(list(new))
-        number = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+            if body:
+                words += body.split()
+            words.append(end_id)
+            ends.append(len(words))
+        number = np.fromiter(map(self.number.get, words, repeat(-1)), np.int64, len(words))
+        unknown = np.flatnonzero(number < 0)
+        if len(unknown):
+            new = [words[i] for i in unknown]
+            self._learn(list(dict.fromkeys(new)))
+            number[unknown] = np.fromiter(map(self.number.__getitem__, new), np.int64, len(new))
         counts = self.count[number]
-        text_of = np.repeat(np.arange(len(n_words)), n_words)
-        n_ids = np.bincount(text_of, counts, len(n_words)).astype(np.int64) + 1
-        out = np.full(int(n_ids.sum()), end_id, np.uint32)
-        out[np.arange(int(counts.sum())) + np.repeat(text_of, counts)] = self.ids[spread(self.begin[number], counts)]
-        return out, n_ids
+        n_ids = np.diff(np.concatenate([[0], np.cumsum(counts)])[ends])
+        return self.ids[spread(self.begin[number], counts)], n_ids
