@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vestis.operators import costs, rfm
 from vestis.plans.segmentation import LINES_CTE, RFM_SCORES_SQL, sql_rounded_avg, sql_rounded_sum
-from vestis.session import new_run_dir
+from vestis.plans.store import StageStore
 from vestis.sources import Tables, customer_lines, read_back, read_contacts, read_purchase_lines, write_table
 
 OUTLET_SQL = "coalesce(discount_rate >= 0.4, false)"
@@ -257,7 +257,7 @@ def run_cost_to_serve_job(spark: SparkSession, lines_path: str, contacts_path: s
 
 
 def cost_to_serve_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the cost-to-serve job on ``folder`` into a fresh output folder."""
+    """Run the cost-to-serve job on ``folder`` into the stage store, where the profit map reads it."""
     t = Tables(spark, folder)
     return run_cost_to_serve_job(spark, t.path("purchase_lines"), t.path("contact_log"),
-                                 new_run_dir(spark, "cost_to_serve_job"))
+                                 StageStore(spark, t).root)

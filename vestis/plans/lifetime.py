@@ -202,7 +202,7 @@ class LtvRun:
         return ltv.training_set(self.features(), self.labels())
 
     def _tag(self) -> str:
-        return "gbt-" + "-".join(f"{k}{v}" for k, v in sorted(self.params.items()))
+        return f"gbt-{'given' if self.use_labels else 'proxy'}-" + "-".join(f"{k}{v}" for k, v in sorted(self.params.items()))
 
     def model(self) -> GBTRegressionModel:
         data = ltv.model_frame(self.assembled(), self.training())

@@ -18,7 +18,8 @@ from vestis.plans.costing import PNL_CTE
 from vestis.plans.lifetime import LTV_METRICS_STANDIN_SQL, TIERS_TAIL, LtvRun
 from vestis.plans.segmentation import sql_rounded_avg, sql_rounded_sum
 from vestis.plans.store import StageStore
-from vestis.sources import Tables
+from vestis.session import new_run_dir
+from vestis.sources import Tables, write_table
 
 # --- reference SQL -------------------------------------------------------------
 
@@ -230,9 +231,16 @@ def top_targets_standin(spark: SparkSession, folder: str) -> DataFrame:
     return profit.top_targets(StandinRun(spark, folder).master(), "INVEST", P.TOP_TARGETS)
 
 
+def write_briefs(master: DataFrame, out_dir: str, n_targets: int = P.BRIEF_SIZE) -> DataFrame:
+    """Write ``brief_<quadrant>`` under ``out_dir`` for all four quadrants, even when empty."""
+    briefs = materialise(targeting.campaign_briefs(master, n_targets))
+    paths = [write_table(targeting.brief_for(briefs, q), f"{out_dir}/brief_{q.lower()}") for q in P.QUADRANTS]
+    return master.sparkSession.read.schema(briefs.drop("brief_rank").schema).parquet(*paths)
+
+
 def campaign_briefs_standin(spark: SparkSession, folder: str) -> DataFrame:
-    """All four quadrant briefs in one table (500 customers per quadrant at most)."""
-    return targeting.campaign_briefs(StandinRun(spark, folder).master()).drop("brief_rank")
+    """Write one brief per quadrant (500 customers at most, none if it is empty) and return them all."""
+    return write_briefs(StandinRun(spark, folder).master(), new_run_dir(spark, "campaign_briefs"))
 
 
 def segment_report_standin(spark: SparkSession, folder: str) -> DataFrame:

@@ -244,7 +244,7 @@ class RecommendRun:
     def als_factors(self) -> DataFrame:
         def build():
             ratings, cust, prod = collaborative.als_inputs(self.weights())
-            model = self.store.model("als", lambda: collaborative.fit_als(ratings), ALSModel)
+            model = self.store.model("als-" + "-".join(f"{k}{v}" for k, v in sorted(P.ALS_PARAMS.items())), lambda: collaborative.fit_als(ratings), ALSModel)
             return collaborative.als_factor_table(model, cust, prod)
         return self.store.table("als_factors", build)
 

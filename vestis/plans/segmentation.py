@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vestis.functions.expr import ts_lit
 from vestis.operators import cohorts, rfm
-from vestis.session import new_run_dir
+from vestis.plans.store import StageStore
 from vestis.sources import Tables, read_back, write_table
 
 # Lines with a customer, NaN read as null: the common head of the SQL below.
@@ -234,6 +234,6 @@ def run_rfm_job(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame
 
 
 def rfm_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the segmentation job on ``folder`` into a fresh output folder."""
-    out = new_run_dir(spark, "rfm_job")
-    return run_rfm_job(spark, Tables(spark, folder).path("purchase_lines"), out)
+    """Run the segmentation job on ``folder`` into the stage store, where the profit map reads it."""
+    tables = Tables(spark, folder)
+    return run_rfm_job(spark, tables.path("purchase_lines"), StageStore(spark, tables).root)

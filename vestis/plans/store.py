@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vestis.session import store_dir
 from vestis.sources.readers import Tables
@@ -39,17 +40,19 @@ def _code_hash() -> str:
     return _CODE_HASH
 
 
-def _file_identity(path: str) -> str:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.exists(local):
-        st = os.stat(local)
-        return f"{os.path.abspath(local)}:{st.st_size}:{int(st.st_mtime)}"
-    return path
+def _file_identity(spark: SparkSession, path: str) -> str:
+    """The path with the names, sizes and times of its files, in any file system Spark reads."""
+    try:
+        files = spark.read.format("binaryFile").load(path)  # only what is selected is read: no contents
+    except AnalysisException:
+        return f"{path}: absent"
+    row = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{path}: {row[0]} {row[1]}"
 
 
 def input_key(tables: Tables, extra: object = None) -> str:
     names = ("purchase_lines", "product_catalog", "revenue_labels", "contact_log", "campaign_audience")
-    ident = [_file_identity(tables.path(n)) for n in names]
+    ident = [_file_identity(tables.spark, tables.path(n)) for n in names]
     blob = json.dumps({"inputs": ident, "extra": repr(extra), "code": _code_hash()}, sort_keys=True)
     return hashlib.sha1(blob.encode()).hexdigest()[:20]
 
@@ -84,11 +87,10 @@ class StageStore:
 
     def model(self, name: str, fit: Callable[[], object], loader) -> object:
         """A saved fitted model, fitting and saving it first when absent."""
-        path = self.path(f"models/{name}")
-        try:
+        path, mark = self.path(f"models/{name}"), f"models/{name}-saved"
+        if self.read(mark) is not None:  # written last, so the model is whole
             return loader.load(path)
-        except Exception:
-            pass
         model = fit()
         model.write().overwrite().save(path)
+        self.write(mark, self.spark.range(1))
         return model

@@ -82,9 +82,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 
 def store_dir(spark: SparkSession, *parts: str) -> str:
-    """A stable folder under the shared working folder (model and stage store)."""
-    path = _join(shared_dir(spark), "store", *parts)
-    return path
+    """A stable folder for the model and stage store, which later applications find too.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names, not in the one
+    that Spark makes there for each application."""
+    own = shared_dir(spark)
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    return _join(configured or own, "store", *parts)
 
 
 def _join(base: str, *parts: str) -> str:
