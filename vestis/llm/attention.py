@@ -31,14 +31,17 @@ _AWAY = np.maximum(_AWAY, 0)
 _ALL = np.ones(max(CLASSES, 2 * BLOCK), np.float32)  # a product with it sums faster than sum()
 
 
-def group_ids(ids: np.ndarray, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
-    """The class and the context of every id, learned from a run of ids."""
-    count = np.bincount(ids, minlength=n_ids)
-    order = np.argsort(-count, kind="stable")
-    classes = np.full(n_ids, SINGLE)
-    classes[order[:SINGLE]] = np.arange(SINGLE)
-    follows = np.zeros((n_ids, SINGLE + 1), np.float32)
-    np.add.at(follows, (ids[:-1], classes[ids[1:]]), 1)
+def single_ids(count: np.ndarray) -> np.ndarray:
+    """The class of every id that has one of its own, ``SINGLE`` for the others."""
+    classes = np.full(len(count), SINGLE)
+    classes[np.argsort(-count, kind="stable")[:SINGLE]] = np.arange(SINGLE)
+    return classes
+
+
+def group_ids(count: np.ndarray, follows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The class and the context of every id, from its ``count`` and from how often
+    each of the ``single_ids`` classes ``follows`` it."""
+    order, classes = np.argsort(-count, kind="stable"), single_ids(count)
     rest = order[SINGLE:]
     profile = np.sqrt(follows[rest] / np.maximum(count[rest], 1)[:, None])
     weight = np.sqrt(count[rest])[:, None]
@@ -69,13 +72,12 @@ class Model:
     after: np.ndarray  # probability of the next class given the last context
 
     @classmethod
-    def new(cls, classes: np.ndarray, contexts: np.ndarray) -> "Model":
+    def new(cls, pairs: np.ndarray) -> "Model":
+        """An untrained model; ``pairs``: tokens by last context and class."""
         rng = np.random.default_rng(5)
         weights = {k: (rng.standard_normal(s) * 0.2).astype(np.float32) for k, s in _SHAPES.items()}
         weights["out"] *= 0.05
-        pairs = np.zeros((CONTEXTS + 1, CLASSES))
-        np.add.at(pairs, (contexts[:-1], classes[1:]), 1)
-        pairs += 5 * (pairs.sum(0) + 0.1) / (pairs.sum() + 0.1 * CLASSES)
+        pairs = pairs + 5 * (pairs.sum(0) + 0.1) / (pairs.sum() + 0.1 * CLASSES)
         return cls(weights, (pairs / pairs.sum(1, keepdims=True)).astype(np.float32))
 
     def flat(self) -> np.ndarray:

@@ -39,6 +39,11 @@ class WordTokenizer:
             cls._loaded[file] = self
         return cls._loaded[file]
 
+    @classmethod
+    def release(cls) -> None:
+        """Free this worker's tokenizers and the words they remember; later use loads them again."""
+        cls._loaded.clear()
+
     def _forget(self) -> None:
         self.number: dict[bytes | int, int] = {}  # an end id stands for itself
         self.ids = np.zeros(1 << 20, np.uint32)
