@@ -48,15 +48,22 @@ def shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndar
     return np.insert(windows, np.cumsum(n)[short], whole[short]), n + short, whole
 
 
-def signatures(hashes: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Upper halves of ``VALUES`` MinHash values for each text; zeros without a shingle."""
+def signatures(hashes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Upper halves of ``VALUES`` MinHash values for each text (zeros without a shingle), and its buckets.
+
+    Halves are enough to compare two texts.  Buckets come from whole values: the upper
+    halves of long texts are nearly all small, so unrelated ones would meet."""
     out = np.zeros((len(n), VALUES), np.uint16)
+    buckets = np.tile(np.arange(BANDS, dtype=np.uint64) << np.uint64(32), (len(n), 1))
     some = np.flatnonzero(n)
     if len(some):
         begin, low = (np.cumsum(n) - n)[some], hashes.astype(np.uint32)
         for i in range(VALUES):
-            out[some, i] = np.minimum.reduceat(low * _FACTOR[i] + _SHIFT[i], begin) >> np.uint32(16)
-    return out
+            least = np.minimum.reduceat(low * _FACTOR[i] + _SHIFT[i], begin)
+            out[some, i] = least >> np.uint32(16)
+            if i < BANDS * ROWS:
+                buckets[some, i // ROWS] = tx.mix(buckets[some, i // ROWS] + least)
+    return out, buckets.view(np.int64)
 
 
 def least_matches(threshold: float, tolerance: float = TOLERANCE) -> list[int]:
@@ -94,11 +101,12 @@ def _sketch(width: int):
         for batch in batches:
             for at, to, data, offsets in tx.blocks(batch.column(1)):
                 hashes, n, node = shingles(data, offsets, width)
-                own, has = signatures(hashes, n), n > 0
+                (own, buckets), has = signatures(hashes, n), n > 0
                 rows = batch.slice(at, to - at).filter(pa.array(has))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(node[has].astype(np.int64)), pa.array([x.tobytes() for x in own[has]], pa.binary())],
-                    names=["text_key", "node", "signature"])
+                    [rows.column(0), pa.array(node[has].astype(np.int64)), pa.array([x.tobytes() for x in own[has]], pa.binary()),
+                     pa.ListArray.from_arrays(np.arange(has.sum() + 1, dtype=np.int32) * BANDS, buckets[has].ravel())],
+                    names=["text_key", "node", "signature", "buckets"])
     return sketch
 
 
@@ -227,13 +235,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text, row_id = F.col(f"`{text_col}`"), F.col(f"`{id_col}`")
     keyed = docs.select(row_id.alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     sketches = materialise(keyed.select("text_key", "text").mapInArrow(
-        _sketch(width), "text_key long, node long, signature binary"))
+        _sketch(width), "text_key long, node long, signature binary, buckets array<long>"))
     nodes = materialise(sketches.groupBy("node").agg(
-        F.count("*").alias("copies"), F.max("signature").alias("signature"), F.min("text_key").alias("text_key")))
+        F.count("*").alias("copies"), F.max("signature").alias("signature"), F.max("buckets").alias("buckets"),
+        F.min("text_key").alias("text_key")))
 
-    band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(
-        i, F.substring(F.col("signature"), i * (2 * ROWS) + 1, F.lit(2 * ROWS)))))
-    buckets = nodes.select("node", band.alias("bucket"))
+    buckets = nodes.select("node", F.explode("buckets").alias("bucket"))
     hubs = (buckets.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node", "bucket").alias("draw"), "node")).alias("hub"),
                                           F.count("*").alias("n"))
             .where("n > 1").select("bucket", F.col("hub.node").alias("hub")))
@@ -244,7 +251,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                   .select("node", "hub", "signature", "other")
                   # A hub links what is less alike to it than two members may be to each other.
                   .mapInArrow(_alike_pairs(1 - 2.5 * (1 - threshold)), "a long, b long"))
-    clusters = materialise(connected(candidates).join(nodes, "node"))
+    clusters = materialise(connected(candidates).join(nodes.drop("buckets"), "node"))
 
     texts = (keyed.join(clusters.select("text_key"), "text_key", "left_semi").groupBy("text_key")
              .agg(F.first("text").alias("text")))
