@@ -85,16 +85,21 @@ def _fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def sample_rows(docs: DataFrame, most: int, *columns: str) -> DataFrame:
-    """About ``most`` rows, chosen by a hash of their values, in one partition."""
+    """``columns`` of about ``most`` rows, in one partition and in a fixed order.
+
+    Rows are drawn by a hash of all their values, so copies of a text, or nulls, are
+    drawn one by one if anything else tells the rows apart.  Only drawn rows move."""
     n = docs.count()
     share = min(1.0, most / max(n, 1))
-    return docs.where(F.pmod(F.xxhash64(*columns), F.lit(1 << 20)) < int(share * (1 << 20))).coalesce(1)
+    values = [F.col(f"`{f.name}`") for f in docs.schema if "map<" not in f.dataType.simpleString()]
+    return (docs.select(*columns, F.xxhash64(*values).alias("_vestis_draw"))
+            .where(F.pmod("_vestis_draw", F.lit(1 << 40)) < int(share * (1 << 40)))
+            .repartition(1).sortWithinPartitions("_vestis_draw").drop("_vestis_draw"))
 
 
 def fit_quality_model(docs: DataFrame, text_col: str = "text", most_texts: int = 8_000) -> np.ndarray | None:
     """Weights of the scorer, learned from at most about ``most_texts`` texts (null without any)."""
-    texts = sample_rows(docs.select(F.col(f"`{text_col}`").alias("text")), most_texts, "text")
-    found = texts.mapInArrow(_fit, "model binary").collect()
+    found = sample_rows(docs, most_texts, f"`{text_col}`").mapInArrow(_fit, "model binary").collect()
     return np.frombuffer(bytes(found[0]["model"]), np.float64) if found else None
 
 

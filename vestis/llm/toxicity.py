@@ -143,8 +143,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text_col: str = "text",
     model learns from at most about ``most_texts`` of them.  The column replaces
     one of its name.  A null or empty text gets the score of a text without any
     toxic term.  If the labels are all alike, every text gets their share."""
-    known = labelled.where(F.col("toxic").isNotNull()).select(F.col(f"`{text_col}`").alias("text"), F.col("toxic").cast("int"))
-    found = sample_rows(known, most_texts, "text").mapInArrow(_fit, "terms binary, weights binary, bias double").collect()
+    known = labelled.where(F.col("toxic").isNotNull()).withColumn("toxic", F.col("toxic").cast("int"))
+    found = sample_rows(known, most_texts, f"`{text_col}`", "toxic").mapInArrow(_fit, "terms binary, weights binary, bias double").collect()
     kept = docs.drop("toxicity")
     if not found:
         share = known.agg(F.avg("toxic")).first()[0] or 0.0
