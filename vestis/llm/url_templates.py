@@ -47,10 +47,19 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return rule, verdict
 
 
-def _shape(path: Column, depth: int) -> Column:
-    """The path's first ``depth`` segments with every number written as ``0``."""
+def _shape(path: Column) -> Column:
+    """The path's segments with every number written as ``0``."""
     segments = F.filter(F.split(path, "/"), lambda s: s != "")
-    return F.concat_ws("/", F.slice(F.transform(segments, lambda s: F.regexp_replace(s, "[0-9]+", "0")), 1, depth))
+    return F.concat_ws("/", F.transform(segments, lambda s: F.regexp_replace(s, "[0-9]+", "0")))
+
+
+def _can_part(leaves: DataFrame, level: int, least_labels: int) -> DataFrame:
+    """Templates whose urls still differ from ``level`` on and whose labels could tell them apart."""
+    rest = F.xxhash64(F.slice(F.split("shape", "/"), level + 1, 1 << 30))
+    return (leaves.groupBy("host", "template")
+            .agg(F.sum("n_labelled").alias("n"), F.sum("n_good").alias("good"), F.min(rest).alias("low"), F.max(rest).alias("high"))
+            .where((F.col("n") > least_labels) & (F.col("good") > 0) & (F.col("good") < F.col("n")) & (F.col("low") < F.col("high")))
+            .select("host", "template", F.lit(True).alias("grows")))
 
 
 def learn_templates(urls: DataFrame, labelled: DataFrame, depth: int = 4, least_share: float = 0.02,
@@ -60,10 +69,11 @@ def learn_templates(urls: DataFrame, labelled: DataFrame, depth: int = 4, least_
 
     A segment is kept apart from its siblings if it has ``least_share`` of their
     urls and ``least_labels`` labels, and the good share of its labels is ``z``
-    standard errors off theirs.  Segments past ``depth`` count as one wildcard.
+    standard errors off theirs.  Past ``depth`` segments, a branch goes on as long
+    as its labels could split it; what follows then counts as one wildcard.
     Purity is the good share smoothed with ``prior_weight`` labels of average
     purity.  Returns host, shape, template, purity and verdict."""
-    shape = _shape(F.col("path"), depth).alias("shape")
+    shape = _shape(F.col("path")).alias("shape")
     one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
     leaves = (urls.select("host", shape, one.alias("n"), none.alias("n_labelled"), none.alias("n_good"))
               .unionAll(labelled.where(F.col("good").isNotNull())
@@ -75,6 +85,12 @@ def learn_templates(urls: DataFrame, labelled: DataFrame, depth: int = 4, least_
                        F.sum("n_good").alias("good")).first()
     for level in range(total["depth"] or 0):
         split = leaves.withColumn("segment", F.coalesce(F.get(F.split("shape", "/"), F.lit(level)), F.lit("")))
+        grows = F.lit(True)
+        if level >= depth:
+            growing = _can_part(leaves, level, least_labels)
+            if growing.isEmpty():
+                break
+            split, grows = split.join(growing, ["host", "template"], "left"), F.col("grows")
         branches = split.groupBy("host", "template", "segment").agg(*[F.sum(c).alias(c) for c in _COUNTS])
         parents = branches.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in _COUNTS])
         own, others = F.col("n_labelled"), F.col("all_n_labelled") - F.col("n_labelled")
@@ -84,9 +100,9 @@ def learn_templates(urls: DataFrame, labelled: DataFrame, depth: int = 4, least_
         apart = (branches.where(own >= least_labels).join(parents, ["host", "template"])
                  .where((F.col("n") >= least_share * F.col("all_n")) & (others > 0)).where(gap > z * error)
                  .select("host", "template", "segment", F.lit(True).alias("apart")))
-        step = F.when(F.col("segment") == "", "").when(F.col("apart"), F.concat(F.lit("/"), "segment")).otherwise("/*")
+        step = F.when((F.col("segment") == "") | grows.isNull(), "").when(F.col("apart"), F.concat(F.lit("/"), "segment")).otherwise("/*")
         leaves = materialise(split.join(apart, ["host", "template", "segment"], "left")
-                             .withColumn("template", F.concat("template", step)).drop("segment", "apart"))
+                             .withColumn("template", F.concat("template", step)).drop("segment", "apart", "grows"))
     average = (total["good"] or 0) / total["labels"] if total["labels"] else 1.0
     purity = (F.sum("n_good") + prior_weight * average) / (F.sum("n_labelled") + prior_weight)
     judged = leaves.groupBy("host", "template").agg(purity.alias("purity"))
@@ -110,6 +126,6 @@ def judge_urls(pages: DataFrame, labelled: DataFrame, rules: Sequence[tuple[str,
     urls = parsed(pages, F.col(f"`{id_col}`"))
     learned = learn_templates(urls, parsed(labelled, F.col("good")), depth, **how)
     rule, decision = matching_rule(F.col("host"), F.col("path"), rules)
-    return (urls.withColumn("shape", _shape(F.col("path"), depth)).join(learned, ["host", "shape"], "left")
+    return (urls.withColumn("shape", _shape(F.col("path"))).join(learned, ["host", "shape"], "left")
             .select(id_col, "host", "path", rule.alias("rule"),
                     F.coalesce(decision, "verdict", F.lit("allow")).alias("verdict"), "template", "purity"))
