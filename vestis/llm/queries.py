@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vestis.llm import language_model, mixing, near_duplicates, nearest, packing, quality, quality_rules, substrings, toxicity, url_templates
+from vestis.llm import (hard_negatives, language_model, mixing, near_duplicates, nearest, packing, periodic_runs, quality,
+                        quality_rules, substrings, toxicity, url_templates, warc)
+from vestis.session import new_run_dir
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
@@ -105,3 +107,32 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return language_model.score_texts(docs, ~held_out, tokenizer_file()).select(
         "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest run, and digests of all
+    runs and of the text without their repetitions."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (found.withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.before")).alias("start"),
+                    F.col("longest.length").alias("length"), (-F.col("longest.shorter")).alias("period"),
+                    F.expr("1000 * longest.length div -longest.shorter").alias("exponent_milli"),
+                    F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
+                    F.sha2("collapsed_text", 256).alias("collapsed_sha256")))
+
+
+def hard_negatives_of_every_fiftieth(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for the first five positives of every fiftieth vector."""
+    return hard_negatives.mine_negatives(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as written to web archives and read back: its payload's size and
+    digest, and which response stands for it if it repeats one."""
+    archives = new_run_dir(spark, "web-archives")
+    index = warc.write_archives(_table(spark, folder, "pages"), archives)
+    return warc.read_records(index, archives, keep_payload=False).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
