@@ -169,16 +169,17 @@ def _fetch(folder: str, most_gap: int, most_bytes: int, schema: pa.Schema):
 
 
 def read_records(index: DataFrame, folder: str, keep_payload: bool = True, most_gap: int = 1 << 16,
-                 most_bytes: int = 1 << 22) -> DataFrame:
+                 most_bytes: int = 1 << 22, task_bytes: int = 1 << 27) -> DataFrame:
     """The records that the rows of ``index`` name, from the archives in ``folder``.
 
     Each row gives id, url, record_type, refers_to (the id of the response that a
     revisit stands for), payload_digest, payload_bytes and, unless left out,
     payload (null for revisits).  Reads skip gaps of more than ``most_gap`` bytes
-    and take at most ``most_bytes`` at once, or one record.  A record that does
-    not match its digest is an error.  Index rows that repeat give repeated
+    and take at most ``most_bytes`` at once, or one record; a task fetches about
+    ``task_bytes``.  A record that does not match its digest is an error.  Index rows that repeat give repeated
     records; no rows give none."""
     record = StructType([f for f in StructType.fromDDL(RECORD) if keep_payload or f.name != "payload"])
+    n_tasks = max(index.sparkSession.sparkContext.defaultParallelism, (index.agg(F.sum("length")).first()[0] or 0) // task_bytes)
     return (index.select("url", "archive", "offset", "length")
-            .repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
+            .repartitionByRange(n_tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
             .mapInArrow(_fetch(f"{folder}/archives", most_gap, most_bytes, to_arrow_schema(record)), record))
