@@ -25,13 +25,13 @@ _powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """``base ** i`` modulo 2**64 for i in 0..n-1 (kept for the next call)."""
+    """``base ** i`` modulo 2**64 for i in 0..n-1 (kept for the next call, unless there are many)."""
     known = _powers.get(base)
     if known is None or len(known) < n:
-        steps = np.full(max(n, 1 << 16), base, np.uint64)
+        steps = np.full(max(n, 1 << 18), base, np.uint64)
         steps[0] = 1
         known = np.multiply.accumulate(steps)
-        if len(known) <= 1 << 23:
+        if len(known) <= 1 << 20:
             _powers[base] = known
     return known[:n]
 

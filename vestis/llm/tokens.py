@@ -2,7 +2,7 @@
 
 A tokenizer that never joins characters across white space gives a text the ids
 of its words, one after another.  Words repeat, so their ids are remembered
-from text to text within a Python worker.
+from text to text within a task.
 """
 
 from __future__ import annotations
@@ -15,34 +15,26 @@ import pyarrow as pa
 
 from vestis.llm.text import spread
 
-MOST_WORDS = 1_500_000
+MOST_WORDS = 400_000
 RUN = 1_000
 END_OF_PIECE = "</w>"
 
 
 class WordTokenizer:
-    """Encodes texts with a tokenizer file; loaded once per Python worker and file."""
+    """Encodes texts with a tokenizer file.
 
-    _loaded: dict[str, "WordTokenizer"] = {}
+    Each task makes its own and drops it at its end: a Python worker that goes on
+    to other tasks keeps neither the vocabulary nor the words it has met."""
 
-    def __new__(cls, file: str) -> "WordTokenizer":
-        if file not in cls._loaded:
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            from tokenizers import Tokenizer
+    def __init__(self, file: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
 
-            self = super().__new__(cls)
-            self.tokenizer = Tokenizer.from_file(file)
-            vocabulary = self.tokenizer.get_vocab()
-            self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
-            self.closes[[i for piece, i in vocabulary.items() if piece.endswith(END_OF_PIECE)]] = True
-            self._forget()
-            cls._loaded[file] = self
-        return cls._loaded[file]
-
-    @classmethod
-    def release(cls) -> None:
-        """Free this worker's tokenizers and the words they remember; later use loads them again."""
-        cls._loaded.clear()
+        self.tokenizer = Tokenizer.from_file(file)
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for piece, i in vocabulary.items() if piece.endswith(END_OF_PIECE)]] = True
+        self._forget()
 
     def _forget(self) -> None:
         self.number: dict[bytes | int, int] = {}  # an end id stands for itself
