@@ -57,7 +57,7 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     rules = quality_rules.order_rules(measured, quality_rules.standard_rules())
     return (quality_rules.apply_rules(measured.withColumn("base_failed", base_rules_fail()), rules, ~F.col("base_failed"))
             .select("doc_id", *quality_rules.MEASURES, "base_failed",
-                    (~F.col("base_failed") & F.col("rejected_by").isNull()).alias("kept"), "rejected_by"))
+                    (~F.col("base_failed") & F.col("rejected_by").isNull()).alias("kept")))
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,8 +78,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, learned from four fifths of the labelled documents."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    scored = toxicity.score_toxicity(docs, docs.where(~held_out).join(labels, "doc_id"))
+    labels = _table(spark, folder, "labels").where(~held_out).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    # Drawn by id, so that only the texts to learn from move.
+    drawn = quality.sample_rows(labels.where("toxic IS NOT NULL"), toxicity.MOST_TEXTS, "doc_id", "toxic")
+    scored = toxicity.score_toxicity(docs, docs.join(F.broadcast(drawn), "doc_id"))
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 

@@ -21,6 +21,7 @@ from vestis.llm.quality import sample_rows
 from vestis.llm.weak_labels import LabelModel, fit_linear, sigmoid
 
 SLOTS = 1 << 22
+MOST_TEXTS = 16_000
 PREFIXES = (4, 5, 6, 7)
 LEXICONS = 12
 
@@ -56,7 +57,7 @@ def distinct_terms(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray | N
         texts.append(text_of[use])
         terms.append(term[use])
     text_of, term = np.concatenate(texts), np.concatenate(terms)
-    _, first = np.unique(text_of * SLOTS + _slot(term), return_index=True)
+    _, first = np.unique(tx.mix(term + tx.mix(text_of.astype(np.uint64))), return_index=True)
     return text_of[first], term[first]
 
 
@@ -136,11 +137,12 @@ def _fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                       "bias": [bias]})
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, text_col: str = "text", most_texts: int = 16_000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labelled: DataFrame, text_col: str = "text", most_texts: int = MOST_TEXTS) -> DataFrame:
     """Add ``toxicity``, the probability (0 to 1) that a text is toxic.
 
     ``labelled`` has texts (``text_col``) and ``toxic`` (0, 1; null: unused); the
-    model learns from at most about ``most_texts`` of them.  The column replaces
+    model learns from at most about ``most_texts`` of them, of which near copies
+    (with the same smallest hash of three words) count once.  The column replaces
     one of its name.  A null or empty text gets the score of a text without any
     toxic term.  If the labels are all alike, every text gets their share."""
     known = labelled.where(F.col("toxic").isNotNull()).withColumn("toxic", F.col("toxic").cast("int"))
