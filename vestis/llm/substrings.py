@@ -1,9 +1,13 @@
 """Removal of word passages that occur more than once in a corpus.
 
 Every window of ``width`` consecutive words gets a Rabin-Karp hash.  The hashes
-are dealt to buckets by their value, each bucket finds the values that occur
-twice, and the answers return to their texts as one bit per window.  Windows
-that repeat merge into maximal intervals of words to remove.
+are dealt to buckets, each bucket finds the values that occur twice, and the
+answers return to their texts as one bit per window.  Windows that repeat merge
+into maximal intervals of words to remove.
+
+A window's bucket is that of the smallest hash of a few words inside it.
+Neighbours mostly share that hash, so a text's windows meet few buckets, however
+many there are.
 
 Two steps keep hot passages from gathering in one place.  A window that repeats
 among the texts a task reads is settled there, and only one copy of its hash
@@ -24,7 +28,8 @@ from pyspark.sql import types as T
 
 from vestis.llm import text as tx
 
-TEXT_BYTES_PER_BUCKET = 20_000_000
+TEXT_BYTES_PER_BUCKET = 2_000_000
+ANCHOR_WORDS = 5
 _SHIPPED = "bucket int, hashes binary, known binary, texts binary, sizes binary, counts binary, open binary"
 _KEY = ["_vestis_text", "_vestis_size"]
 
@@ -33,6 +38,20 @@ def _bucket_of(hashes: np.ndarray, n: int) -> np.ndarray:
     return ((hashes >> np.uint64(40)) % np.uint64(n)).astype(np.int32)
 
 
+def window_anchors(hashes: np.ndarray, first: np.ndarray, width: int) -> np.ndarray:
+    """The smallest hash of ``ANCHOR_WORDS`` consecutive words in every window of ``width``."""
+    inner = min(ANCHOR_WORDS, width)
+    least, n_least = tx.window_hashes(hashes, first, inner)
+    reach, covered = width - inner + 1, 1
+    while covered < reach:
+        step = min(covered, reach - covered)
+        least = np.minimum(least[:len(least) - step], least[step:])
+        covered += step
+    # What reached into the next text belongs to no window.
+    begins = np.cumsum(n_least) - n_least
+    return least[tx.spread(begins, np.maximum(np.diff(first) - width + 1, 0))]
+
+
 def _bits(flags: np.ndarray) -> bytes:
     return np.packbits(flags).tobytes()
 
@@ -48,10 +67,11 @@ class _Shipment:
         self.seen: dict[tuple[int, int], int] = {}
         self.copied: set[int] = set()
         self.hashes: list[np.ndarray] = []
+        self.anchors: list[np.ndarray] = []
         self.windows: list[np.ndarray] = []
         self.n = 0
 
-    def add(self, keys: list[tuple[int, int]], hashes: np.ndarray, n_windows: np.ndarray) -> None:
+    def add(self, keys: list[tuple[int, int]], hashes: np.ndarray, n_windows: np.ndarray, anchors: np.ndarray) -> None:
         new = np.zeros(len(keys), bool)
         for i, key in enumerate(keys):
             if not n_windows[i]:
@@ -62,6 +82,7 @@ class _Shipment:
                 self.seen[key] = len(self.seen)
                 new[i] = True
         self.hashes.append(hashes[np.repeat(new, n_windows)])
+        self.anchors.append(anchors[np.repeat(new, n_windows)])
         self.windows.append(n_windows[new])
         self.n += len(self.hashes[-1])
 
@@ -80,9 +101,11 @@ class _Shipment:
         copied = np.zeros(len(keys), bool)
         copied[list(self.copied)] = True
         twice |= copied[text_of]
-        bucket = _bucket_of(hashes, self.n_buckets)
-        known = np.unique(hashes[twice])
-        known_bucket = _bucket_of(known, self.n_buckets)
+        bucket = _bucket_of(np.concatenate(self.anchors), self.n_buckets)
+        known, once = np.unique(hashes[twice], return_index=True)
+        known_bucket = bucket[twice][once]
+        known_order = np.argsort(known_bucket, kind="stable")
+        known_limits = np.searchsorted(known_bucket[known_order], np.arange(self.n_buckets + 1))
         order = np.argsort(bucket, kind="stable")
         limits = np.searchsorted(bucket[order], np.arange(self.n_buckets + 1))
         for b in range(self.n_buckets):
@@ -91,7 +114,7 @@ class _Shipment:
                 owners, counts = _runs(text_of[at])
                 unsettled = ~twice[at]
                 yield {"bucket": b, "hashes": hashes[at[unsettled]].tobytes(),
-                       "known": known[known_bucket == b].tobytes(), "texts": keys[owners, 0].tobytes(),
+                       "known": known[known_order[known_limits[b]:known_limits[b + 1]]].tobytes(), "texts": keys[owners, 0].tobytes(),
                        "sizes": keys[owners, 1].astype(np.uint32).tobytes(),
                        "counts": counts.astype(np.uint32).tobytes(), "open": _bits(unsettled)}
         # What repeats among these texts is settled: it goes straight to where a text's answers meet.
@@ -121,7 +144,8 @@ def _ship(width: int, n_buckets: int, windows_at_once: int = 6_000_000):
             keys = list(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
             for at, to, data, offsets in tx.blocks(batch.column(2)):
                 words = tx.find_words(data, offsets)
-                held.add(keys[at:to], *tx.window_hashes(tx.word_hashes(words), words.first, width))
+                hashes = tx.word_hashes(words)
+                held.add(keys[at:to], *tx.window_hashes(hashes, words.first, width), window_anchors(hashes, words.first, width))
                 if held.n >= windows_at_once:
                     yield from (pa.RecordBatch.from_pylist([row], schema) for row in held.rows())
                     held.clear()
@@ -167,15 +191,17 @@ def _settle(n_buckets: int):
 def _cut(width: int, n_buckets: int, schema: pa.Schema):
     """Cover the words of repeated windows and join the others."""
 
-    def covered(flags: list[bytes], hashes: np.ndarray, n_words: int) -> np.ndarray:
-        bucket, repeated = _bucket_of(hashes, n_buckets), np.zeros(len(hashes), bool)
+    def covered(flags: list[bytes], anchors: np.ndarray, n_words: int) -> np.ndarray:
+        bucket, repeated = _bucket_of(anchors, n_buckets), np.zeros(len(anchors), bool)
+        order = np.argsort(bucket, kind="stable")
+        ordered = bucket[order]
         for x in flags:
             b = int.from_bytes(x[:4], "little")
-            at = np.flatnonzero(bucket == b) if b < n_buckets else np.arange(len(hashes))
+            at = order[slice(*np.searchsorted(ordered, [b, b + 1]))] if b < n_buckets else np.arange(len(anchors))
             repeated[at] |= np.unpackbits(np.frombuffer(x, np.uint8, offset=4), count=len(at)).astype(bool)
         change = np.zeros(n_words + 1, np.int32)
-        change[:len(hashes)] += repeated
-        change[width:width + len(hashes)] -= repeated
+        change[:len(anchors)] += repeated
+        change[width:width + len(anchors)] -= repeated
         return np.cumsum(change[:n_words]) > 0
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +215,7 @@ def _cut(width: int, n_buckets: int, schema: pa.Schema):
                 removed = np.zeros(0, np.int64)
                 if own:
                     found = tx.find_words(np.frombuffer(body, np.uint8), np.array([0, len(body)]))
-                    gone = covered(own, tx.window_hashes(tx.word_hashes(found), found.first, width)[0], len(words))
+                    gone = covered(own, window_anchors(tx.word_hashes(found), found.first, width), len(words))
                     removed = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
                     words = [w for w, g in zip(words, gone) if not g]
                 kept.append(b" ".join(words).decode())
