@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from vestis.llm.best import NO_ID, Best
 from vestis.llm.files import OpenFiles, new_file
 from vestis.session import new_run_dir
 
 _ZONE = ("file string, row_group int, least_id long, least_label long, greatest_label long, "
          "least binary, greatest binary")
 _FOUND = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
-_NO_ID = np.iinfo(np.int64).max
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -108,27 +108,6 @@ def _store(folder: str, block_rows: int, schema: pa.Schema):
     return store
 
 
-class Best:
-    """The ``k`` highest scores of each row so far; equal scores go to the smaller id."""
-
-    def __init__(self, n: int, k: int):
-        self.score, self.id = np.full((n, k), -np.inf), np.full((n, k), _NO_ID)
-
-    def beaten_by(self, rows: np.ndarray, score: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        worst = self.score[rows, -1]
-        return (score > worst) | (score == worst) & (ids < self.id[rows, -1])
-
-    def add(self, rows: np.ndarray, score: np.ndarray, ids: np.ndarray) -> None:
-        k, touched = self.score.shape[1], np.unique(rows)
-        rows = np.concatenate([rows, np.repeat(touched, k)])
-        score = np.concatenate([score, self.score[touched].ravel()])
-        ids = np.concatenate([ids, self.id[touched].ravel()])
-        order = np.lexsort((ids, -score, rows))
-        begin = np.searchsorted(rows[order], touched)
-        best = order[begin[:, None] + np.arange(k)]
-        self.score[touched], self.id[touched] = score[best], ids[best]
-
-
 class _Search:
     """One group of anchors against the stored candidates."""
 
@@ -211,12 +190,12 @@ def _mine(folder: str, anchor_rows: int, n_positives: int, n_negatives: int, low
                 anchors = own.column("id").to_numpy()
                 search = _Search(folder, anchors, own.column("label").to_numpy(), _matrix(own.column("values")))
                 positive = search.positives(n_positives)
-                known = positive.id != _NO_ID
+                known = positive.id != NO_ID
                 score = np.where(known, positive.score, 0).astype(np.int64)
                 low = np.where(known, -(-lowest * score // 100), np.inf)
                 high = np.where(known, highest * score // 100, -np.inf)
                 negative = search.negatives(low, high, n_negatives)
-                window, rank = np.nonzero(negative.id != _NO_ID)
+                window, rank = np.nonzero(negative.id != NO_ID)
                 anchor, place = np.divmod(window, n_positives)
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip([
                     anchors[anchor], positive.id[anchor, place], (rank + 1).astype(np.int32), negative.id[window, rank],

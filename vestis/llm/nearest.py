@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from vestis.llm.best import Best
+
 _LEAF = 256
 
 
@@ -46,30 +48,15 @@ def build_tree(points: np.ndarray, leaf: int = _LEAF) -> tuple[np.ndarray, np.nd
     return order, np.array(nodes, np.float64)
 
 
-class _Best:
-    """The ``k`` largest inner products of each query so far."""
-
-    def __init__(self, n: int, k: int):
-        self.score, self.point, self.k = np.full((n, k), -np.inf), np.full((n, k), -1), k
-
-    def add(self, rows: np.ndarray, scores: np.ndarray, points: np.ndarray) -> None:
-        better = (scores > self.score[rows, -1][:, None]).any(1)
-        rows, scores = rows[better], scores[better]
-        if len(rows):
-            both = np.hstack([self.score[rows], scores])
-            ids = np.hstack([self.point[rows], np.broadcast_to(points, scores.shape)])
-            top = np.argpartition(-both, self.k - 1, axis=1)[:, :self.k]
-            top = np.take_along_axis(top, np.argsort(-np.take_along_axis(both, top, 1), axis=1), 1)
-            self.score[rows], self.point[rows] = np.take_along_axis(both, top, 1), np.take_along_axis(ids, top, 1)
-
-
 def search_tree(vectors: np.ndarray, order: np.ndarray, nodes: np.ndarray, queries: np.ndarray, k: int,
-                factor: float) -> _Best:
-    """Best ``k`` vectors of every query; ``factor`` 1 is exact, less is faster."""
+                factor: float) -> Best:
+    """Best ``k`` vectors of every query, equal ones by position; ``factor`` 1 is exact, less is faster."""
     squares = np.einsum("ij,ij->i", vectors, vectors)
     top = squares.max()
     lift, own = np.sqrt(np.maximum(top - squares, 0)), np.einsum("ij,ij->i", queries, queries)
-    best = _Best(len(queries), k)
+    best = Best(len(queries), k)
+    # Rounding must not hide a vector that equals the worst answer so far.
+    slack = 1e-6 * (1 + np.sqrt(top))
 
     def visit(at: int, rows: np.ndarray) -> None:
         if not len(rows):
@@ -77,13 +64,17 @@ def search_tree(vectors: np.ndarray, order: np.ndarray, nodes: np.ndarray, queri
         begin, end, vantage, radius, near, far = nodes[at]
         if near < 0:
             points = order[int(begin):int(end)]
-            best.add(rows, queries[rows] @ vectors[points].T, points)
+            scores = queries[rows] @ vectors[points].T
+            own_row, point = np.nonzero(scores >= best.score[rows, -1:])
+            score, point, found = scores[own_row, point], points[point], rows[own_row]
+            better = best.beaten_by(found, score, point)
+            best.add(found[better], score[better], point[better])
             return
         away = np.sqrt(np.maximum(own[rows] + top - 2 * queries[rows] @ vectors[int(vantage)], 0))
         inside = away < radius
         visit(int(near), rows[inside])
         visit(int(far), rows[~inside])
-        reach = np.sqrt(np.maximum(own[rows] + top - 2 * best.score[rows, -1], 0)) * factor + 1e-9
+        reach = np.sqrt(np.maximum(own[rows] + top - 2 * best.score[rows, -1], 0)) * factor + slack
         cross = np.abs(away - radius) <= reach
         visit(int(far), rows[inside & cross])
         visit(int(near), rows[~inside & cross])
@@ -102,6 +93,8 @@ def _plant(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values("id")
     every = np.stack(rows["vector"].to_numpy()).astype(np.float32)
     _, first, copy = np.unique(every.view(f"V{every.shape[1] * 4}").ravel(), return_index=True, return_inverse=True)
+    by_id = np.argsort(first)  # points in the order of their smallest ids, which settles ties
+    first, copy = first[by_id], np.argsort(by_id)[copy]
     vectors = every[first]
     order, nodes = build_tree(lifted(vectors.astype(np.float64)))
     by_point = np.argsort(copy, kind="stable")
@@ -126,8 +119,8 @@ def _look_up(k: int, factor: float):
         # One more than k, since a query's own vector is no answer.
         best = search_tree(vectors, np.frombuffer(row["tree_order"], np.int64),
                            np.frombuffer(row["nodes"], np.float64).reshape(-1, 6), queries, k + 1, factor)
-        query, place = np.nonzero(best.point >= 0)
-        point = best.point[query, place]
+        query, place = np.nonzero(np.isfinite(best.score))
+        point = best.id[query, place]
         taken = np.minimum(copies[point], k + 1)
         begin = np.cumsum(copies) - copies
         answer = np.repeat(begin[point] - np.cumsum(taken) + taken, taken) + np.arange(int(taken.sum()))
