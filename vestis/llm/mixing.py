@@ -3,16 +3,17 @@
 A classifier learned from labelled texts gives each document a soft membership
 in every domain.  Projected-gradient least squares then finds a nonnegative rate
 for each document so that the expected tokens of each domain match their target.
-A gradient step needs only the domains' totals, one aggregation each; the steps
-so far, a short list of numbers, are all that is needed to state any document's
-rate.
+All gradients lie along the memberships, so one weight per domain states every
+document's rate, and a step needs one aggregation of a few sums.
 """
 
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,40 +73,59 @@ def add_memberships(docs: DataFrame, chances: Mapping[str, list[float]], text_co
             .drop("_vestis_odds", "_vestis_raised"))
 
 
-def rate(steps: list[list[float]], least: float, most: float) -> Column:
-    """A document's rate after the given gradient steps, from one at the start."""
-    value = F.lit(1.0)
-    for step in steps:
-        slope = sum((F.get("membership", F.lit(k)) * s for k, s in enumerate(step)), F.lit(0.0))
-        value = F.greatest(F.lit(least), F.least(F.lit(most), value - slope))
-    return value
+def rate(weights: list[float], least: float, most: float) -> Column:
+    """A document's rate when a token of each domain weighs that much."""
+    return F.greatest(F.lit(least), F.least(F.lit(most), _free_rate(weights)))
+
+
+def _free_rate(weights: list[float]) -> Column:
+    return 1 - sum((F.get("membership", F.lit(k)) * w for k, w in enumerate(weights)), F.lit(0.0))
 
 
 def find_rates(facts: DataFrame, shares: list[float], least: float = 0.0, most: float = 8.0,
-               rounds: int = 30, close: float = 1e-3) -> list[list[float]]:
-    """Gradient steps that bring the domains' expected tokens to ``shares`` of the total.
+               close: float = 1e-3) -> tuple[list[float], float]:
+    """Weights for ``rate`` that bring the domains' expected tokens to ``shares`` of the
+    total, and the largest share still missed.
 
     ``facts`` has ``n_words`` and ``membership``.  The total is that of all
-    documents; with a ``least`` rate of one or more it grows until no domain has
-    too much already.  Stops when every share is within ``close``."""
+    documents; with a ``least`` rate of one or more it grows as needed.  Rates stay as near to one as the shares allow.  Each round
+    sums, over the documents whose rate can still move, how tokens answer to the
+    weights, takes the least-squares step and projects the rates onto their
+    limits.  It stops when every share is within ``close`` or no step brings
+    them nearer."""
     facts = materialise(facts.select("n_words", "membership"))
-
-    def totals(steps: list[list[float]]) -> list[float]:
-        tokens = F.col("n_words") * rate(steps, least, most)
-        row = facts.agg(*[F.sum(tokens * F.get("membership", F.lit(k))) for k in range(len(shares))]).first()
-        return [x or 0.0 for x in row]
-
-    start = totals([])
-    whole = sum(start)
-    if least >= 1:
-        whole = max([whole * least, *(have * least / share for have, share in zip(start, shares) if share > 0)])
-    steps: list[list[float]] = []
-    for _ in range(rounds if whole > 0 else 0):
-        miss = [have - share * whole for have, share in zip(totals(steps), shares)]
-        if max(map(abs, miss)) <= close * whole:
-            break
-        steps.append([m / max(have, 1e-9 * whole) for m, have in zip(miss, start)])
-    return steps
+    size = len(shares)
+
+    def totals(weights: list[float]) -> tuple[np.ndarray, np.ndarray]:
+        own = [F.get("membership", F.lit(k)) for k in range(size)]
+        now = rate(weights, least, most)
+        free = F.when(_free_rate(weights).between(least, most), F.col("n_words")).otherwise(0)
+        sums = [F.sum(F.col("n_words") * now * m) for m in own] + [F.sum(free * a * b) for i, a in enumerate(own) for b in own[i:]]
+        row = [x or 0.0 for x in facts.agg(*sums).first()]
+        answers = np.zeros((size, size))
+        answers[np.triu_indices(size)] = row[size:]
+        return np.array(row[:size]), answers + np.triu(answers, 1).T
+
+    weights, target = np.zeros(size), np.array(shares)
+    have, answers = totals([0.0] * size)
+    whole = have.sum()
+    if not whole > 0:
+        return [0.0] * size, 0.0
+    grows = least >= 1
+
+    def missed(have: np.ndarray) -> np.ndarray:
+        return have / have.sum() - target if grows else have / whole - target
+
+    miss, length = missed(have), 1.0
+    while np.abs(miss).max() > close and length > 1e-3:
+        slopes = (answers - np.outer(have / have.sum(), answers.sum(0))) / have.sum() if grows else answers / whole
+        tried = weights + length * np.linalg.lstsq(slopes, miss, rcond=1e-9)[0]
+        after, its_answers = totals([float(w) for w in tried])
+        if np.linalg.norm(missed(after)) < 0.999 * np.linalg.norm(miss):
+            weights, have, answers, miss, length = tried, after, its_answers, missed(after), min(1.0, 2 * length)
+        else:
+            length /= 4
+    return [float(w) for w in weights], float(np.abs(miss).max())
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], text_col: str = "text",
@@ -115,14 +135,17 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, fl
 
     ``labelled`` has text and domain; ``targets`` are the domains' token shares
     (scaled to sum to one).  Every row keeps its place, also repeated ones.  Where
-    the limits on rates forbid the targets, the nearest shares are reached.
+    the limits on rates forbid the targets, a warning says how far off they stay.
     Without ``keep_text`` texts are read only once and left out of the result."""
     chances = learn_domains(labelled, list(targets))
     known = add_memberships(docs, chances, text_col)
     if not keep_text:
         known = materialise(known.drop(text_col))
     shares = [x / sum(targets.values()) for x in targets.values()]
-    return known.withColumn("rate", rate(find_rates(known, shares, least, most), least, most))
+    weights, gap = find_rates(known, shares, least, most)
+    if gap > 1e-3:
+        warnings.warn(f"a domain's share of tokens stays {gap:.4f} from its target", stacklevel=2)
+    return known.withColumn("rate", rate(weights, least, most))
 
 
 def repeat_by_rate(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:

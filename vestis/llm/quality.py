@@ -33,7 +33,9 @@ def _each(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def votes_and_features(data: np.ndarray, offsets: np.ndarray, hashed: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """The labellers' votes and the hashed features of each text.
 
-    Most labellers know one fault and vote -1 on it, else 0; the last knows prose and votes 1."""
+    Most labellers know one fault and vote -1 on it, else 0.  The last three know a
+    mark of prose and vote 1 on it: lower-case letters and spaces, punctuation at the
+    ends of words, and varied words.  None looks at another's vote, so they disagree."""
     words = tx.find_words(data, offsets)
     n_texts, n_words = len(offsets) - 1, words.counts
     count = {}
@@ -53,7 +55,11 @@ def votes_and_features(data: np.ndarray, offsets: np.ndarray, hashed: bool = Tru
     faults = [count["symbol"] * per_word > 0.3, count["capital"] / letters > 0.4, count["shout"] * per_word > 0.4,
               repeats * per_word > 0.2, count["digit"] * per_word > 4, (length < 2) | (length > 20), n_words == 0]
     prose = _each((data >= 97) & (data <= 122) | (data >= 128) | (data == 32), offsets)
-    votes = np.stack([-1 * f for f in faults] + [(prose > 0.85 * np.diff(offsets)) & ~np.any(faults, 0)], 1).astype(np.int8)
+    closed = _each(np.isin(data[words.end - 1], np.frombuffer(b".,;:!?", np.uint8)), words.first) * per_word
+    _, first = np.unique(tx.mix(hashes + tx.mix(words.text_of.astype(np.uint64))), return_index=True)
+    varied = np.bincount(words.text_of[first], minlength=n_texts) * per_word
+    marks = [prose > 0.9 * np.diff(offsets), (closed > 0.05) & (closed < 0.45), varied > 0.5]
+    votes = np.stack([-1 * f for f in faults] + marks, 1).astype(np.int8)
     features = np.zeros((n_texts, FEATURES + 1 if hashed else 0), np.float32)
     if hashed and len(data) > 1:
         pair = (data[:-1].astype(np.int64) * 257 + data[1:]) * 2654435761 % (1 << 32) >> 21
