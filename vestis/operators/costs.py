@@ -115,7 +115,9 @@ def unamortised(cac: Column, first_order: Column, snapshot: dt.datetime,
 def line_costs(lines: DataFrame, snapshot: dt.datetime, use_logged_returns: bool = True,
                threshold: float = P.OUTLET_DISCOUNT_THRESHOLD,
                cac_by_channel: Mapping[str, float] = P.CAC_BY_CHANNEL,
-               default_cac: float = P.DEFAULT_CAC, **kw) -> DataFrame:
+               default_cac: float = P.DEFAULT_CAC, cost_per_line: float = P.FULFILMENT_PER_LINE,
+               outlet_saving: float = P.OUTLET_FULFILMENT_SAVING, cost_per_return: float = P.RETURN_COST_PER_ITEM,
+               cost_per_contact: float = P.SERVICE_COST_PER_CONTACT) -> DataFrame:
     """Every line-based cost component per customer, in one aggregate.
 
     Columns: customer_id, cost_fulfilment, cost_returns, cost_service_estimated,
@@ -123,9 +125,9 @@ def line_costs(lines: DataFrame, snapshot: dt.datetime, use_logged_returns: bool
     ``lines`` must exclude null customers.
     """
     agg = lines.groupBy("customer_id").agg(
-        fulfilment_expr(lines, threshold=threshold).alias("cost_fulfilment"),
-        returns_expr(lines, use_logged_returns).alias("cost_returns"),
-        estimated_service_expr(lines).alias("cost_service_estimated"),
+        fulfilment_expr(lines, cost_per_line, outlet_saving, threshold).alias("cost_fulfilment"),
+        returns_expr(lines, use_logged_returns, cost_per_return).alias("cost_returns"),
+        estimated_service_expr(lines, cost_per_contact).alias("cost_service_estimated"),
         first_channel_expr(lines).alias("channel"),
         F.min("order_date").alias("_first_order"),
         discounts_expr(lines).alias("cost_discounts"),

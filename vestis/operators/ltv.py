@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, Window
@@ -197,9 +198,11 @@ def model_frame(assembled: DataFrame, train: DataFrame) -> DataFrame:
 
 
 def fit_model(data: DataFrame, params: Mapping | None = None) -> GBTRegressionModel:
-    """Fit on ``data`` (features, target), with partitions sized to the rows."""
+    """Fit on ``data`` (features, target): every core gets a share of the rows unless
+    they are few, and no partition holds many more than 100,000."""
     rows = data.count()
-    parts = max(1, min(int(data.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // 100_000 + 1))
+    cores = data.sparkSession.sparkContext.defaultParallelism
+    parts = max(min(cores, rows // 2_000), rows // 100_000) or 1
     frame = data.repartition(parts).cache()
     try:
         return gbt_regressor(params).fit(frame)
@@ -207,6 +210,20 @@ def fit_model(data: DataFrame, params: Mapping | None = None) -> GBTRegressionMo
         frame.unpersist()
 
 
+def assemble_by_name(compact: DataFrame, names: Sequence[str]) -> DataFrame:
+    """customer_id and a ``features`` vector for a model that knows ``names``.
+
+    A feature that the table lacks is 0; what the model does not know is left out."""
+    from pyspark.ml.functions import array_to_vector
+
+    def value(name: str):
+        if name.startswith(CATEGORY_PREFIX):
+            return _share(name.removeprefix(CATEGORY_PREFIX))
+        return F.col(name).cast("double") if name in compact.columns else F.lit(0.0)
+
+    return compact.select("customer_id", array_to_vector(F.array(*map(value, names))).alias("features"))
+
+
 def predict_log(model: GBTRegressionModel, assembled: DataFrame) -> DataFrame:
     return model.transform(assembled).select("customer_id", F.col("prediction_log").cast("double"))
 
@@ -219,30 +236,56 @@ def fold_column(train: DataFrame, folds: int = P.CV_FOLDS) -> DataFrame:
     return ranked.withColumn("fold", F.pmod(F.col("_fr") - 1, F.lit(folds)).cast("int")).drop("_h", "_fr")
 
 
-def cross_validate(data: DataFrame, params: Mapping | None = None,
-                   folds: int = P.CV_FOLDS, parallelism: int = P.CV_FOLDS) -> dict:
-    """Mean held-out MAE in log space over ``folds`` folds, and the same error
-    of predicting the training folds' mean target.  Folds train concurrently."""
+def held_out_predictions(data: DataFrame, params: Mapping | None = None,
+                         folds: int = P.CV_FOLDS, parallelism: int = P.CV_FOLDS) -> DataFrame:
+    """Each customer's ``prediction_log`` from the model that was fitted without the
+    customer's fold, with ``fold``, ``target`` and ``mean_target``, the mean that
+    model learned from.  Folds train concurrently."""
     with_folds = fold_column(data, folds).cache()
     with_folds.count()
 
-    def one(k: int) -> tuple[float, float]:
+    def one(k: int) -> DataFrame:
         train = with_folds.where(F.col("fold") != k)
-        test = with_folds.where(F.col("fold") == k)
-        model = fit_model(train, params)
-        mean_target = train.agg(F.avg("target")).collect()[0][0]
-        scored = model.transform(test)
-        row = scored.agg(F.avg(F.abs(F.col("target") - F.col("prediction_log"))).alias("mae"),
-                         F.avg(F.abs(F.col("target") - F.lit(mean_target))).alias("base")).collect()[0]
-        return float(row["mae"]), float(row["base"])
+        mean_target = train.agg(F.avg("target")).first()[0]
+        return fit_model(train, params).transform(with_folds.where(F.col("fold") == k)).select(
+            "customer_id", "fold", "target", F.lit(mean_target).cast("double").alias("mean_target"),
+            F.col("prediction_log").cast("double").alias("prediction_log"))
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(one, range(folds)))
+            return materialise(reduce(DataFrame.unionByName, pool.map(one, range(folds))))
     finally:
         with_folds.unpersist()
-    return {"cv_mae_log": sum(r[0] for r in results) / folds,
-            "cv_baseline_mae_log": sum(r[1] for r in results) / folds}
+
+
+def fold_errors(held_out: DataFrame) -> dict:
+    """Mean absolute error in log space over the folds, and the same error of
+    predicting the mean target."""
+    error = lambda column: F.avg(F.abs(F.col("target") - F.col(column)))
+    row = (held_out.groupBy("fold").agg(error("prediction_log").alias("mae"), error("mean_target").alias("base"))
+           .agg(F.avg("mae"), F.avg("base")).first())
+    return {"cv_mae_log": row[0], "cv_baseline_mae_log": row[1]}
+
+
+def cross_validate(data: DataFrame, params: Mapping | None = None,
+                   folds: int = P.CV_FOLDS, parallelism: int = P.CV_FOLDS) -> dict:
+    """:func:`fold_errors` of a model fitted once for each fold."""
+    return fold_errors(held_out_predictions(data, params, folds, parallelism))
+
+
+def calibration(held_out: DataFrame, realised: DataFrame, buckets: int = 10) -> DataFrame:
+    """Mean predicted and realised value per tenth of the customers by prediction.
+
+    ``held_out`` has customer_id and prediction_log, ``realised`` has customer_id
+    and forward_revenue_12m.  The highest predictions are in the last bucket;
+    equal ones are told apart by customer_id."""
+    values = to_money(held_out)
+    ranked = exact_rank(values, [F.col("predicted_ltv_12m").asc(), F.col("customer_id").asc()], "rank")
+    n = ranked.count()
+    return (ranked.join(realised, "customer_id")
+            .withColumn("decile", (F.floor((F.col("rank") - 1) * buckets / F.lit(max(n, 1))) + 1).cast("int"))
+            .groupBy("decile").agg(F.count(F.lit(1)).alias("customers"), F.avg("predicted_ltv_12m").alias("avg_predicted"),
+                                   F.avg("forward_revenue_12m").alias("avg_realised")).orderBy("decile"))
 
 
 def fit_metrics(target_pred: DataFrame, target: str = "target", pred: str = "prediction_log") -> DataFrame:

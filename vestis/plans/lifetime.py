@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.regression import GBTRegressionModel
@@ -11,11 +12,14 @@ from pyspark.sql import functions as F
 
 from vestis.functions import params as P
 from vestis.functions.expr import ts_lit
-from vestis.operators import ltv, rfm
+from vestis.functions.ranking import materialise
+from vestis.operators import costs, ltv, rfm
+from vestis.plans.registry import ModelRegistry
 from vestis.plans.segmentation import LINES_CTE, RFM_SCORES_SQL, sql_rounded_avg, sql_rounded_sum
+from vestis.plans.settings import RunSettings
 from vestis.plans.store import StageStore
-from vestis.session import case_sensitive
-from vestis.sources import Tables
+from vestis.session import case_sensitive, new_run_dir
+from vestis.sources import Tables, write_table
 
 BACKTEST_CUTOFF = dt.datetime(2025, 6, 10)
 BACKTEST_HORIZON_END = dt.datetime(2026, 6, 10)
@@ -156,16 +160,17 @@ class LtvRun:
     folder, with the expensive pieces kept in the stage store."""
 
     def __init__(self, spark: SparkSession, folder: str, params: dict | None = None,
-                 use_labels: bool = True):
-        self.spark, self.params = spark, {**P.GBT_PARAMS, **(params or {})}
-        self.tables = Tables(spark, folder)
-        self.store = StageStore(spark, self.tables)
+                 use_labels: bool = True, settings: RunSettings = RunSettings(), tables: Tables | None = None):
+        self.spark, self.settings = spark, settings
+        self.params = {**P.GBT_PARAMS, **settings.model, **(params or {})}
+        self.tables = tables or Tables(spark, folder)
+        self.store = StageStore(spark, self.tables, extra=settings.stage_key())
         self.use_labels = use_labels
-        self._snapshot = None
+        self._snapshot = settings.snapshot
 
     @property
     def lines(self) -> DataFrame:
-        return self.tables.lines
+        return self.settings.known_lines(self.tables.lines)
 
     @property
     def snapshot(self) -> dt.datetime:
@@ -174,7 +179,8 @@ class LtvRun:
         return self._snapshot
 
     def scores(self) -> DataFrame:
-        return self.store.table("rfm_scores", lambda: rfm.rfm_scores(self.lines, snapshot=self.snapshot))
+        return self.store.table("rfm_scores", lambda: rfm.rfm_scores(
+            self.lines, snapshot=self.snapshot, **self.settings.scoring))
 
     def features(self) -> DataFrame:
         return self.store.table("ltv_features", lambda: build_features(self.lines, self.snapshot, self.scores()))
@@ -192,11 +198,29 @@ class LtvRun:
     def assembled(self) -> DataFrame:
         return ltv.assemble(self.features(), self.categories())
 
-    def labels(self) -> DataFrame | None:
-        labels = self.tables.labels if self.use_labels else None
-        if label_source(labels) == "proxy":
-            return ltv.proxy_labels(self.lines)
-        return labels
+    def given_labels(self) -> DataFrame | None:
+        """Forward revenue if the run is given any."""
+        labels = self.tables.find("revenue_labels") if self.use_labels else None
+        return labels if label_source(labels) == "labels" else None
+
+    def labels(self) -> DataFrame:
+        """The given labels, or else what each customer has spent so far."""
+        given = self.given_labels()
+        return ltv.proxy_labels(self.lines) if given is None else given
+
+    def customer_costs(self) -> DataFrame:
+        """Each customer's P&L; service is estimated from the lines without a contact log or with an empty one."""
+        contacts = self.tables.find("contact_log")
+        if contacts is not None and contacts.isEmpty():
+            contacts = None
+        rate = {k: v for k, v in self.settings.costing.items() if k == "cost_per_contact"}
+        return self.store.table("customer_costs", lambda: costs.customer_pnl(
+            costs.line_costs(self.lines, self.snapshot, **self.settings.costing), self.scores(), contacts, **rate))
+
+    def saved_predictions(self) -> DataFrame:
+        """The predictions as the lifetime-value job wrote them, running it when it has not."""
+        saved = self.store.read("ltv_predictions")
+        return write_outputs(self) if saved is None else saved
 
     def training(self) -> DataFrame:
         return ltv.training_set(self.features(), self.labels())
@@ -341,34 +365,84 @@ def ltv_backtest(spark: SparkSession, folder: str, cutoff: dt.datetime = BACKTES
                  horizon_end: dt.datetime = BACKTEST_HORIZON_END) -> DataFrame:
     """Train on history before ``cutoff`` against the following twelve months'
     net revenue; report cross-validated and baseline errors."""
-    t = Tables(spark, folder)
-    history = t.lines.where(F.col("order_date") < ts_lit(cutoff))
-    features = build_features(history, cutoff)
-    assembled = ltv.assemble(features, ltv.category_names(history))
-    labels = ltv.forward_labels(t.lines, cutoff, horizon_end)
-    data = ltv.model_frame(assembled, ltv.training_set(features, labels)).cache()
-    res = ltv.cross_validate(data)
-    stats = data.agg(F.count(F.lit(1)).alias("customers"), F.avg("target").alias("m")).collect()[0]
-    base = data.agg(F.avg(F.abs(F.col("target") - F.lit(stats["m"])))).collect()[0][0]
-    data.unpersist()
-    return spark.createDataFrame([(int(stats["customers"]), float(res["cv_mae_log"]), float(base))],
+    held_out = backtest_predictions(spark, folder, cutoff, horizon_end)
+    errors = ltv.fold_errors(held_out)
+    stats = held_out.agg(F.count(F.lit(1)).alias("customers"), F.avg("target").alias("m")).first()
+    base = held_out.agg(F.avg(F.abs(F.col("target") - F.lit(stats["m"])))).first()[0]
+    return spark.createDataFrame([(int(stats["customers"]), float(errors["cv_mae_log"]), float(base))],
                                  "customers bigint, cv_mae_log double, baseline_mae_log double")
 
 
+def backtest_data(spark: SparkSession, folder: str, cutoff: dt.datetime,
+                  horizon_end: dt.datetime) -> tuple[DataFrame, list[str]]:
+    """Features of the history before ``cutoff`` with the following net revenue as
+    target, and the features' names."""
+    lines = Tables(spark, folder).lines
+    history = lines.where(F.col("order_date") < ts_lit(cutoff))
+    features, categories = materialise(build_features(history, cutoff)), ltv.category_names(history)
+    training = ltv.training_set(features, ltv.forward_labels(lines, cutoff, horizon_end))
+    return ltv.model_frame(ltv.assemble(features, categories), training), ltv.feature_names(categories)
+
+
+def backtest_predictions(spark: SparkSession, folder: str, cutoff: dt.datetime = BACKTEST_CUTOFF,
+                         horizon_end: dt.datetime = BACKTEST_HORIZON_END, params: dict | None = None) -> DataFrame:
+    """Held-out predictions of every backtest customer, kept in the stage store."""
+    store = StageStore(spark, Tables(spark, folder), extra=("backtest", cutoff, horizon_end, sorted((params or {}).items())))
+    return store.table("held_out", lambda: ltv.held_out_predictions(
+        backtest_data(spark, folder, cutoff, horizon_end)[0], params))
+
+
+def ltv_calibration(spark: SparkSession, folder: str, params: dict | None = None) -> DataFrame:
+    """Predicted against realised value per tenth of the backtest's customers."""
+    realised = ltv.forward_labels(Tables(spark, folder).lines, BACKTEST_CUTOFF, BACKTEST_HORIZON_END)
+    return ltv.calibration(backtest_predictions(spark, folder, params=params), realised)
+
+
+def fit_value_model(spark: SparkSession, folder: str, name: str, cutoff: dt.datetime = BACKTEST_CUTOFF,
+                    horizon_end: dt.datetime = BACKTEST_HORIZON_END, params: dict | None = None) -> str:
+    """Fit a model on the history before ``cutoff`` against the revenue that followed
+    and keep it under ``name``; returns its version."""
+    data, names = backtest_data(spark, folder, cutoff, horizon_end)
+    return ModelRegistry(spark).keep(name, ltv.fit_model(data, params), names)
+
+
+def score_with_kept_model(spark: SparkSession, folder: str, name: str, out_dir: str) -> DataFrame:
+    """Value, tier and segment of every customer by the model kept under ``name``.
+
+    Fits nothing and fails if no such model is kept.  Writes ``ltv_predictions``
+    under ``out_dir``."""
+    model, names = ModelRegistry(spark).load(name)
+    lines = Tables(spark, folder).lines
+    snapshot = rfm.snapshot_value(lines)
+    scores = materialise(rfm.rfm_scores(lines, snapshot=snapshot))
+    values = ltv.to_money(ltv.predict_log(model, ltv.assemble_by_name(build_features(lines, snapshot, scores), names)))
+    rows = ltv.assign_tiers(values).join(scores.select("customer_id", "segment"), "customer_id", "left")
+    write_table(rows.select("customer_id", "predicted_ltv_12m", "ltv_tier", "segment"), f"{out_dir}/ltv_predictions")
+    return spark.read.parquet(f"{out_dir}/ltv_predictions")
+
+
+def ltv_scoring_job(spark: SparkSession, folder: str, params: dict | None = None) -> DataFrame:
+    """Score today's customers with the model an earlier run kept for this folder.
+
+    The first run for a folder fits and keeps that model; later ones, in this
+    application or another, only score, whatever lines have come since."""
+    name = f"value-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+    if not ModelRegistry(spark).has(name):
+        fit_value_model(spark, folder, name, params=params)
+    return score_with_kept_model(spark, folder, name, new_run_dir(spark, "ltv_scoring"))
+
+
 def ltv_job(spark: SparkSession, folder: str) -> DataFrame:
     """The lifetime-value job: features, model, predictions, tiers and metrics.
     Writes ``ltv_predictions``, ``ltv_metrics`` and ``ltv_feature_importance``
     to the stage store (replacing earlier output) and keeps the fitted model."""
-    run = LtvRun(spark, folder)
+    return write_outputs(LtvRun(spark, folder))
+
+
+def write_outputs(run: LtvRun) -> DataFrame:
+    """Fit and write everything the lifetime-value job gives; returns the predictions."""
     run.fit_and_validate()
     preds = run.store.write("ltv_predictions", run.predictions())
     run.store.write("ltv_metrics", run.metrics())
     run.store.write("ltv_feature_importance", run.importance())
     return preds
-
-
-def saved_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """The predictions written by the lifetime-value job, running it when absent."""
-    run = LtvRun(spark, folder)
-    saved = run.store.read("ltv_predictions")
-    return saved if saved is not None else ltv_job(spark, folder)

@@ -261,28 +261,18 @@ def run_metadata_standin(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- jobs ------------------------------------------------------------------------
 
-def saved_stages(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def saved_stages(run: LtvRun) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(rfm scores, ltv predictions, customer costs) as saved by their jobs,
     running whichever job has not written its table yet."""
-    run = LtvRun(spark, folder)
-    store = run.store
-    scores = run.scores()
-    preds = store.read("ltv_predictions")
-    if preds is None:
-        preds = lifetime.ltv_job(spark, folder)
-
-    def build_costs():
-        lines = run.lines
-        return costs.customer_pnl(costs.line_costs(lines, run.snapshot), scores, run.tables.contacts)
-    pnl = store.table("customer_costs", build_costs)
-    return scores, preds, pnl
+    return run.scores(), run.saved_predictions(), run.customer_costs()
 
 
 def run_profit_map_job(spark: SparkSession, folder: str) -> DataFrame:
     """Join the saved stage tables into the customer master and write it with
     the quadrant summary and the segment-quadrant cross-tab."""
-    scores, preds, pnl = saved_stages(spark, folder)
-    store = StageStore(spark, Tables(spark, folder))
+    run = LtvRun(spark, folder)
+    scores, preds, pnl = saved_stages(run)
+    store = run.store
     master = store.write("customer_master", profit.profit_map(profit.profit_base(scores, preds, pnl)))
     store.write("quadrant_summary", profit.quadrant_summary(master))
     store.write("segment_quadrant_crosstab", profit.segment_quadrant_crosstab(master))

@@ -8,18 +8,25 @@ fitted ALS model kept in the stage store.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vestis.functions import params as P
+from vestis.functions.expr import ts_lit
+from vestis.functions.ranking import materialise
 from vestis.operators.recommend import collaborative, content, hybrid, interactions, rerank
 from vestis.operators import profit
 from vestis.plans.profitmap import STANDIN_MASTER_CTE, StandinRun, saved_master
 from vestis.plans.segmentation import LINES_CTE
+from vestis.plans.settings import RunSettings
 from vestis.plans.store import StageStore
 from vestis.sources import Tables, audience_customers
 
+BACKTEST_CUTOFF = dt.datetime(2026, 3, 10)
+
 # --- reference SQL -------------------------------------------------------------
 
 WEIGHTS_TAIL = """
@@ -218,14 +225,15 @@ FROM rr
 class RecommendRun:
     """Inputs and shared intermediate tables of a recommendation run."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.tables = Tables(spark, folder)
-        self.store = StageStore(spark, self.tables)
+    def __init__(self, spark: SparkSession, folder: str, settings: RunSettings = RunSettings(),
+                 tables: Tables | None = None):
+        self.spark, self.settings = spark, settings
+        self.tables = tables or Tables(spark, folder)
+        self.store = StageStore(spark, self.tables, extra=settings.stage_key())
 
     @property
     def lines(self) -> DataFrame:
-        return self.tables.lines
+        return self.settings.known_lines(self.tables.lines)
 
     @property
     def catalog(self) -> DataFrame:
@@ -241,15 +249,17 @@ class RecommendRun:
     def popularity_candidates(self, customers: DataFrame, k: int) -> DataFrame:
         return collaborative.popularity_candidates(customers, self.lines, self.weights(), k)
 
-    def als_factors(self) -> DataFrame:
+    def als_factors(self, params: dict | None = None) -> DataFrame:
+        tag = "-".join(f"{k}{v}" for k, v in sorted({**P.ALS_PARAMS, **(params or {})}.items()))
+
         def build():
             ratings, cust, prod = collaborative.als_inputs(self.weights())
-            model = self.store.model("als-" + "-".join(f"{k}{v}" for k, v in sorted(P.ALS_PARAMS.items())), lambda: collaborative.fit_als(ratings), ALSModel)
+            model = self.store.model(f"als-{tag}", lambda: collaborative.fit_als(ratings, params), ALSModel)
             return collaborative.als_factor_table(model, cust, prod)
-        return self.store.table("als_factors", build)
+        return self.store.table(f"als_factors-{tag}", build)
 
-    def als_candidates(self, customers: DataFrame, k: int) -> DataFrame:
-        return collaborative.als_candidates(customers, self.lines, self.als_factors(), k)
+    def als_candidates(self, customers: DataFrame, k: int, params: dict | None = None) -> DataFrame:
+        return collaborative.als_candidates(customers, self.lines, self.als_factors(params), k)
 
     def svd_factors(self) -> DataFrame:
         return self.store.table("svd_factors", lambda: collaborative.svd_item_factors(self.weights()))
@@ -257,6 +267,43 @@ class RecommendRun:
 
 # --- queries --------------------------------------------------------------------
 
+def later_buyers(lines: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """Products that customers with a product before ``cutoff`` first bought later, one
+    row each, and those customers."""
+    bought = (lines.where(F.col("product_id").isNotNull()).groupBy("customer_id", "product_id")
+              .agg(F.min("order_date").alias("first_bought")))
+    before = F.col("first_bought") < ts_lit(cutoff)
+    known = bought.where(before).select("customer_id").distinct()
+    new = materialise(bought.where(~before).select("customer_id", "product_id").join(known, "customer_id", "left_semi"))
+    return new, new.select("customer_id").distinct()
+
+
+def hit_rates(routes: DataFrame, bought: DataFrame, lists: DataFrame, popular: DataFrame) -> DataFrame:
+    """Per route, the share of customers who ``bought`` a product on their list, and the
+    same share with ``popular`` lists.  A customer without a list is a miss."""
+    hit = lambda x, name: (x.join(bought, ["customer_id", "product_id"], "left_semi").select("customer_id").distinct()
+                           .withColumn(name, F.lit(1.0)))
+    share = lambda name: F.avg(F.coalesce(name, F.lit(0.0))).alias(name)
+    return (routes.join(hit(lists, "hit_rate"), "customer_id", "left").join(hit(popular, "popularity_hit_rate"), "customer_id", "left")
+            .groupBy("route").agg(F.count(F.lit(1)).alias("customers"), share("hit_rate"), share("popularity_hit_rate")))
+
+
+def recommender_backtest(spark: SparkSession, folder: str, cutoff: dt.datetime = BACKTEST_CUTOFF,
+                         als_params: dict | None = None) -> DataFrame:
+    """How often customers later bought what the recommenders, knowing only purchases
+    before ``cutoff``, would have shown them, next to plain popularity."""
+    run = RecommendRun(spark, folder, RunSettings(snapshot=cutoff))
+    bought, evaluated = later_buyers(run.tables.lines, cutoff)
+    routes = materialise(interactions.route_audience(evaluated, run.lines).select("customer_id", "route"))
+    on_route = lambda name: routes.where(F.col("route") == name).select("customer_id")
+    fetch = P.N_RECOMMENDATIONS * P.CANDIDATE_OVERFETCH
+    collected = collaborative.finish(run.als_candidates(on_route("collaborative"), fetch, als_params), run.catalog, P.N_RECOMMENDATIONS)
+    similar = content.content_recommendations(on_route("content_based"), run.lines, run.catalog, P.N_RECOMMENDATIONS)
+    popular = collaborative.finish(run.popularity_candidates(evaluated, fetch), run.catalog, P.N_RECOMMENDATIONS)
+    columns = ["customer_id", "product_id"]
+    return hit_rates(routes, bought, collected.select(columns).unionByName(similar.select(columns)), popular)
+
+
 def interaction_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Customer-by-product implicit-feedback strengths."""
     return interactions.interaction_weights(Tables(spark, folder).lines)

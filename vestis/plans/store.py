@@ -30,7 +30,8 @@ def _code_hash() -> str:
     if _CODE_HASH is None:
         root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
         digest = hashlib.sha1()
-        for folder, _, files in sorted(os.walk(root)):
+        for folder, inner, files in os.walk(root):
+            inner[:] = sorted(set(inner) - {"llm"})  # corpus operators take no part in customer stages
             for name in sorted(files):
                 if name.endswith(".py"):
                     with open(os.path.join(folder, name), "rb") as fh:
@@ -52,18 +53,23 @@ def _file_identity(spark: SparkSession, path: str) -> str:
 
 def input_key(tables: Tables, extra: object = None) -> str:
     names = ("purchase_lines", "product_catalog", "revenue_labels", "contact_log", "campaign_audience")
-    ident = [_file_identity(tables.spark, tables.path(n)) for n in names]
+    ident = [_file_identity(tables.spark, tables.path(n)) for n in names if tables.only is None or n in tables.only]
     blob = json.dumps({"inputs": ident, "extra": repr(extra), "code": _code_hash()}, sort_keys=True)
     return hashlib.sha1(blob.encode()).hexdigest()[:20]
 
 
 class StageStore:
-    """Saved stages of one run, keyed by its inputs."""
+    """Saved stages of one run, keyed by its inputs and its settings (``extra``)."""
 
-    def __init__(self, spark: SparkSession, tables: Tables, root: str | None = None):
-        self.spark = spark
-        self.tables = tables
-        self.root = root or store_dir(spark, input_key(tables))
+    def __init__(self, spark: SparkSession, tables: Tables, root: str | None = None, extra: object = None):
+        self.spark, self.tables, self.extra, self._root = spark, tables, extra, root
+
+    @property
+    def root(self) -> str:
+        """The store's folder; the inputs are looked at when it is first needed."""
+        if self._root is None:
+            self._root = store_dir(self.spark, input_key(self.tables, self.extra))
+        return self._root
 
     def path(self, stage: str) -> str:
         return f"{self.root}/{stage}"

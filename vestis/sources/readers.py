@@ -9,6 +9,9 @@ CSV, ORC and JSON are read the same way, cast by column name.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,10 +81,13 @@ def audience_customers(audience: DataFrame) -> DataFrame:
 
 
 class Tables:
-    """The input tables of one run, read lazily from a folder of Parquet files."""
+    """The input tables of one run, read lazily from a folder of Parquet files.
+
+    ``only`` names the tables the run is given, where it shall not see all."""
 
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet", only: Sequence[str] | None = None):
         self.spark, self.folder, self.fmt = spark, folder, fmt
+        self.only = None if only is None else tuple(sorted(only))
         self._cache: dict[str, DataFrame] = {}
 
     def _get(self, name: str) -> DataFrame:
@@ -89,6 +95,19 @@ class Tables:
             self._cache[name] = read_table(self.spark, table_path(self.folder, name, self.fmt), name, self.fmt)
         return self._cache[name]
 
+    def find(self, name: str) -> DataFrame | None:
+        """An optional table, or None if the run is not given one.
+
+        Only a missing path counts as absent; any other failure is an error."""
+        if self.only is not None and name not in self.only:
+            return None
+        try:
+            return self._get(name)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+
     @property
     def raw_lines(self) -> DataFrame:
         """All purchase lines, null customers included."""
