@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vestis.functions.expr import round_half_even, score_bucket, whole_days
-from vestis.functions.ranking import exact_quantiles, exact_rank
+from vestis.functions.ranking import exact_quantiles, exact_rank, quantile_values
 
 
 def test_bucket_matches_equal_frequency_bins(spark):
@@ -118,3 +118,14 @@ def test_feature_table_is_writable_with_categories_that_differ_by_case(spark, sf
     texts = {r[0] for r in spark.read.parquet(f"{sf001}/purchase_lines.parquet").select("category").distinct().collect()}
     assert {n for n in names if n.startswith("cat_share_")} == {f"cat_share_{t}" for t in texts if t is not None}
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+@pytest.mark.parametrize("kind", ["spread", "ties", "heavy tail"])
+def test_selected_quantiles_are_exact_without_sorting(spark, kind):
+    rng = np.random.default_rng(3)
+    values = {"spread": rng.normal(size=30_000), "ties": rng.integers(0, 4, 30_000).astype(float),
+              "heavy tail": np.exp(rng.normal(size=30_000) * 6)}[kind]
+    table = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "x double").repartition(5)
+    probs = [0.0, 0.001, 0.3, 0.4, 0.7, 0.9, 1.0]
+    assert quantile_values(table, "x", probs, most=50) == pytest.approx(np.quantile(values, probs), rel=1e-12)
+    assert quantile_values(table, "x", probs) == pytest.approx(np.quantile(values, probs), rel=1e-12)

@@ -27,9 +27,9 @@ def _brute(queries, items, k, excl, cosine=False):
     return out
 
 
-@pytest.mark.parametrize("max_bytes", [topk.MAX_BROADCAST_BYTES, 8 * 2 * 7])
+@pytest.mark.parametrize("block_rows", [topk.BLOCK_ROWS, 7])
 @pytest.mark.parametrize("cosine", [False, True])
-def test_top_k_matches_brute_force_with_ties(spark, max_bytes, cosine):
+def test_top_k_matches_brute_force_with_ties(spark, block_rows, cosine):
     rng = np.random.default_rng(5)
     # Few distinct item vectors, so many scores tie exactly.
     protos = rng.integers(0, 3, size=(4, 2)).astype(float)
@@ -40,7 +40,7 @@ def test_top_k_matches_brute_force_with_ties(spark, max_bytes, cosine):
     qdf = spark.createDataFrame([(c, [0, 1], q, sorted(excl[c])) for c, q in queries.items()],
                                 "customer_id string, q_keys array<int>, q_vals array<double>, exclude array<string>")
     idf = spark.createDataFrame(list(items.items()), "product_id string, vector array<double>")
-    got = topk.top_k(qdf, idf, 7, cosine=cosine, max_broadcast_bytes=max_bytes).toPandas()
+    got = topk.top_k(qdf, idf, 7, cosine=cosine, block_rows=block_rows).toPandas()
     want = _brute(queries, items, 7, excl, cosine)
     for c in queries:
         rows = got[got.customer_id == c].sort_values("rank")
@@ -48,6 +48,21 @@ def test_top_k_matches_brute_force_with_ties(spark, max_bytes, cosine):
         assert list(rows["rank"]) == list(range(1, len(rows) + 1))
 
 
+def test_short_items_are_not_read_once_lists_are_full(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(600, 3)) * np.repeat([10.0, 1.0, 0.1], 200)[:, None]
+    items = spark.createDataFrame([(f"p{i:03d}", v.tolist()) for i, v in enumerate(vectors)], "product_id string, vector array<double>")
+    monkeypatch.setattr(topk, "new_run_dir", lambda *_: str(tmp_path))
+    queries = topk.dense_query(spark.createDataFrame([("c", [1.0, 2.0, 3.0])], "customer_id string, v array<double>"), "v")
+    queries = queries.withColumn("exclude", F.array(F.lit("p001")))
+    got = topk.top_k(queries, items, 5, block_rows=50).collect()
+    assert [r.product_id for r in got] == _brute({"c": [1, 2, 3]}, {f"p{i:03d}": v for i, v in enumerate(vectors)}, 5, {"c": {"p001"}})["c"]
+    read, blocks = [], topk._blocks
+    monkeypatch.setattr(topk, "_blocks", lambda *a: (read.append(b.longest) or b for b in blocks(*a)))
+    list(topk._search(str(tmp_path), 5, 3, False, 50)([queries.toPandas()]))
+    assert len(read) < len(list(blocks(str(tmp_path), 50))) / 2 and read == sorted(read, reverse=True)
+
+
 def _lines(spark):
     rng = np.random.default_rng(11)
     rows, line = [], 0

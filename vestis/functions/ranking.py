@@ -11,8 +11,10 @@ reads the same rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -122,11 +124,49 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     return out
 
 
-def quantile_values(df: DataFrame, value: str, probs: Sequence[float]) -> list[float | None]:
+def values_at(values: DataFrame, ranks: Sequence[int], n: int, most: int = 100_000, accuracy: int = 10_000) -> dict[int, float]:
+    """The values at some 0-based ``ranks`` of the ``n`` sorted values of column ``_v``.
+
+    Approximate percentiles give a narrow range around each rank.  Counts of what
+    lies below it and at its ends either settle the rank or leave the same question
+    about the few values strictly inside, until at most ``most`` are left to look
+    at.  Nothing is sorted or moved."""
+    if not ranks:
+        return {}
+    if n <= most:
+        counts = values.groupBy("_v").count().toArrow().sort_by("_v")
+        ends = np.cumsum(counts.column("count").to_numpy())
+        return {r: float(counts.column("_v")[int(np.searchsorted(ends, r, "right"))].as_py()) for r in ranks}
+    slack = 3 * n // accuracy + 1
+    shares = [x / n for r in ranks for x in (max(r - slack, 0), min(r + slack, n))]
+    bounds = values.agg(F.percentile_approx("_v", shares, accuracy)).first()[0]
+    ranges = [(float("-inf") if r < slack else low, float("inf") if r + slack >= n else high)
+              for r, low, high in zip(ranks, bounds[::2], bounds[1::2])]
+    distinct = sorted(set(ranges))
+    v = F.col("_v")
+    counts = values.agg(*[F.count_if(c) for a, b in distinct for c in (v <= a, v < b)]).first()
+    found: dict[int, float] = {}
+    for i, (a, b) in enumerate(distinct):
+        upto_a, before_b = counts[2 * i], counts[2 * i + 1]
+        own = [r for r, x in zip(ranks, ranges) if x == (a, b)]
+        found.update((r, a) for r in own if r < upto_a)
+        found.update((r, b) for r in own if r >= max(upto_a, before_b))
+        between = [r - upto_a for r in own if upto_a <= r < before_b]
+        inner = values_at(values.where((v > a) & (v < b)), between, before_b - upto_a, most, accuracy)
+        found.update((r + upto_a, x) for r, x in inner.items())
+    return found
+
+
+def quantile_values(df: DataFrame, value: str, probs: Sequence[float], most: int = 100_000) -> list[float | None]:
     """Exact ungrouped quantiles as Python floats, in the order of ``probs``
-    (all None without a value)."""
-    by_prob = {round(r["prob"], 12): r["quantile"] for r in exact_quantiles(df, value, probs).collect()}
-    return [by_prob.get(round(float(p), 12)) for p in probs]
+    (all None without a value), interpolated as in :func:`exact_quantiles`."""
+    values = df.select(F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    n = values.count()
+    if not n:
+        return [None] * len(probs)
+    places = [float(p) * (n - 1) for p in probs]
+    found = values_at(values, sorted({r for x in places for r in (math.floor(x), math.ceil(x))}), n, most)
+    return [found[math.floor(x)] + (x - math.floor(x)) * (found[math.ceil(x)] - found[math.floor(x)]) for x in places]
 
 
 def approx_quantile_values(df: DataFrame, value: str, probs: Sequence[float],

@@ -61,8 +61,7 @@ def als_inputs(weights: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 def fit_als(ratings: DataFrame, params: Mapping | None = None) -> ALSModel:
     """Implicit-feedback ALS (confidence 1 + alpha x weight)."""
     p = {**P.ALS_PARAMS, **(params or {})}
-    # One factor block per core, within MLlib's usual range.
-    blocks = int(p.get("blocks") or max(2, min(200, ratings.sparkSession.sparkContext.defaultParallelism)))
+    blocks = int(p.get("blocks") or max(2, ratings.sparkSession.sparkContext.defaultParallelism))  # one per core
     als = ALS(rank=int(p["rank"]), maxIter=int(p["max_iter"]), regParam=float(p["reg_param"]),
               alpha=float(p["alpha"]), implicitPrefs=True, seed=int(p["seed"]), userCol="user",
               itemCol="item", ratingCol="weight", coldStartStrategy="drop", checkpointInterval=10,
@@ -148,11 +147,11 @@ def svd_candidates(audience: DataFrame, lines: DataFrame, weights: DataFrame, it
                    k: int) -> DataFrame:
     """Top ``k`` unbought products per audience customer in the matrix, scored
     by (a V V^T)_p for the customer's interaction row a."""
-    rows = (weights.join(audience.select("customer_id"), "customer_id", "left_semi")
-            .groupBy("customer_id").agg(F.collect_list(F.struct("product_id", "weight")).alias("_q"))
-            .select("customer_id", F.col("_q.product_id").alias("q_keys"), F.col("_q.weight").alias("q_vals")))
-    queries = topk.with_exclusions(rows, lines)
-    return topk.top_k(queries, item_factors, k, project=True)
+    first = item_factors.select(F.size("vector")).first()
+    sums = [F.sum(F.col("weight") * F.get("vector", F.lit(i))) for i in range(first[0] if first else 0)]
+    rows = (weights.join(audience.select("customer_id"), "customer_id", "left_semi").join(item_factors, "product_id")
+            .groupBy("customer_id").agg(F.array(*sums).cast("array<double>").alias("factors")))
+    return topk.top_k(topk.with_exclusions(topk.dense_query(rows, "factors"), lines), item_factors, k)
 
 
 # --- finishing ---------------------------------------------------------------------

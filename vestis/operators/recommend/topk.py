@@ -1,13 +1,13 @@
 """Top-k items per customer by a dot product, with bought items excluded.
 
 Scoring every customer against every product in SQL would materialise all
-customer-product pairs.  Instead the item vectors (one row per product, a
-catalog-sized table) are broadcast in chunks of checked size and each task
-multiplies an Arrow batch of customer vectors against them, masks the items a
-customer already bought and keeps only the best ``k`` per customer.  When the
-item table is larger than one chunk, the per-chunk winners are merged with a
-per-customer ranking over at most ``k`` rows per chunk, which is exact.
+customer-product pairs.  Instead the item vectors are written once, longest
+first, and tasks read them a block at a time for a batch of customers, keeping
+only the best ``k`` of each.  No score exceeds the product of both lengths, so a
+task stops reading once no remaining item can enter any of its lists.  Neither
+the driver nor a task ever holds the whole item table.
 
+Equal vectors lie next to each other, and a block scores each distinct one once.
 Ranking ties are the normal case (many products share a content vector), so
 scores are compared after rounding to ``ROUND_DIGITS`` decimals and ties go to
 the smaller product id.
@@ -15,133 +15,123 @@ the smaller product id.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vestis.functions.ranking import exact_rank
+from vestis.session import new_run_dir
+from vestis.sources.files import OpenFiles, parquet_parts
 
 ROUND_DIGITS = 9
-MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+BLOCK_ROWS = 8192
 BLOCK_CELLS = 4_000_000
 OUTPUT_SCHEMA = "customer_id string, product_id string, score double, rank int"
 
 
-def _kernel(bc, k: int, cosine: bool, project: bool, digits: int = ROUND_DIGITS, block_cells: int = BLOCK_CELLS):
-    """The per-partition scorer.  Everything it needs is defined inside, so the
-    closure travels to the Python workers by value."""
-
-    def select_top(scores, kk_max):
-        import numpy as np
-        finite = np.isfinite(scores)
-        n_ok = int(finite.sum())
-        if n_ok == 0 or kk_max <= 0:
-            return np.empty(0, dtype=np.int64)
-        kk = min(kk_max, n_ok)
-        keyed = np.where(finite, np.round(scores, digits), -np.inf)
-        threshold = np.partition(keyed, len(keyed) - kk)[len(keyed) - kk]
-        cand = np.nonzero(keyed >= threshold)[0]
-        order = np.lexsort((cand, -keyed[cand]))
-        return cand[order][:kk]
-
-    def run(batches):
-        import numpy as np
-        import pandas as pd
-        ids, matrix = bc.value
-        index = {pid: i for i, pid in enumerate(ids)}
-        n_items, dims = matrix.shape
-        norms = np.linalg.norm(matrix, axis=1) if cosine else None
-        block = max(1, block_cells // max(1, n_items))
-        for pdf in batches:
-            for start in range(0, len(pdf), block):
-                part = pdf.iloc[start:start + block]
-                rows = len(part)
-                queries = np.zeros((rows, dims))
-                for r, (keys, vals) in enumerate(zip(part["q_keys"], part["q_vals"])):
-                    if keys is None or len(keys) == 0:
-                        continue
-                    vals = np.asarray(vals, dtype=float)
-                    if project:
-                        pos = [index.get(key, -1) for key in keys]
-                        sel = [j for j, p in enumerate(pos) if p >= 0]
-                        if sel:
-                            queries[r] = vals[sel] @ matrix[[pos[j] for j in sel]]
-                    else:
-                        queries[r, np.asarray(keys, dtype=int)] = vals
-                scores = queries @ matrix.T
-                if cosine:
-                    qn = np.linalg.norm(queries, axis=1)
-                    denom = np.outer(qn, norms)
-                    scores = np.divide(scores, denom, out=np.zeros_like(scores), where=denom > 0)
-                out_c, out_p, out_s, out_r = [], [], [], []
-                for r, (cust, excl) in enumerate(zip(part["customer_id"], part["exclude"])):
-                    row = scores[r].copy()
-                    if excl is not None and len(excl):
-                        pos = [index[e] for e in excl if e in index]
-                        if pos:
-                            row[pos] = -np.inf
-                    best = select_top(row, k)
-                    out_c.extend([cust] * len(best))
-                    out_p.extend(ids[best].tolist())
-                    out_s.extend(row[best].tolist())
-                    out_r.extend(range(1, len(best) + 1))
-                yield pd.DataFrame({"customer_id": pd.Series(out_c, dtype=object),
-                                    "product_id": pd.Series(out_p, dtype=object),
-                                    "score": np.asarray(out_s, dtype=float),
-                                    "rank": np.asarray(out_r, dtype=np.int32)})
-    return run
-
-
-def _collect_items(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    rows = items.orderBy("product_id").collect()
-    ids = np.array([r["product_id"] for r in rows], dtype=object)
-    if not rows:
-        return ids, np.zeros((0, 1))
-    matrix = np.array([list(r["vector"]) for r in rows], dtype=float)
-    return ids, matrix
-
-
-def top_k(queries: DataFrame, items: DataFrame, k: int, cosine: bool = False, project: bool = False,
-          max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+class _Block:
+    """Some items: their distinct vectors and the product ids of each, ascending."""
+
+    def __init__(self, rows: pa.RecordBatch):
+        vectors = rows.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(rows.num_rows, -1)
+        self.ids = np.array(rows.column("product_id").to_pylist(), dtype=object)
+        self.longest = rows.column("length")[0].as_py()
+        new = np.ones(len(vectors), bool)
+        new[1:] = (vectors[1:] != vectors[:-1]).any(1)
+        self.first = np.flatnonzero(new)
+        self.count = np.diff(np.append(self.first, len(vectors)))
+        self.vectors = vectors[self.first]
+
+    def best(self, scores: np.ndarray, floor: float, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of at least the ``most`` best products that reach ``floor``."""
+        if len(scores) > most:
+            floor = max(floor, np.partition(scores, len(scores) - most)[len(scores) - most])
+        chosen = np.flatnonzero(scores >= floor)
+        taken = np.minimum(self.count[chosen], most)
+        place = np.repeat(self.first[chosen] - np.cumsum(taken) + taken, taken) + np.arange(int(taken.sum()))
+        return self.ids[place], np.repeat(scores[chosen], taken)
+
+
+def _blocks(folder: str, block_rows: int) -> Iterator[_Block]:
+    files = OpenFiles(folder, pq.ParquetFile)
+    for name in parquet_parts(folder):
+        for rows in files.get(name).iter_batches(block_rows):
+            if rows.num_rows:
+                yield _Block(rows)
+
+
+def _query_matrix(part: pd.DataFrame, dims: int) -> np.ndarray:
+    queries = np.zeros((len(part), dims))
+    for row, (keys, values) in enumerate(zip(part["q_keys"], part["q_vals"])):
+        if keys is not None and len(keys):
+            queries[row, np.asarray(keys, dtype=int)] = values
+    return queries
+
+
+def _search(folder: str, k: int, dims: int, cosine: bool, block_rows: int):
+    def search(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in batches:
+            queries = _query_matrix(part, dims)
+            length = np.linalg.norm(queries, axis=1)
+            if cosine:
+                queries /= np.where(length > 0, length, 1)[:, None]
+                length = (length > 0).astype(float)
+            bought = [frozenset() if x is None else frozenset(x) for x in part["exclude"]]
+            found: list[list[tuple[float, str]]] = [[] for _ in bought]
+            worst = np.full(len(part), -np.inf)
+            for block in _blocks(folder, block_rows):
+                open_rows = np.flatnonzero(length * block.longest + 10.0 ** -ROUND_DIGITS >= worst)
+                if not len(open_rows):
+                    break  # later items are no longer than these
+                at_once = max(1, BLOCK_CELLS // len(block.vectors))
+                for begin in range(0, len(open_rows), at_once):
+                    rows = open_rows[begin:begin + at_once]
+                    scores = np.round(queries[rows] @ block.vectors.T, ROUND_DIGITS) + 0.0
+                    for row, own in zip(rows[scores.max(1) >= worst[rows]], scores[scores.max(1) >= worst[rows]]):
+                        ids, values = block.best(own, worst[row], k + len(bought[row]))
+                        new = [(-s, p) for p, s in zip(ids.tolist(), values.tolist()) if p not in bought[row]]
+                        found[row] = sorted(found[row] + new)[:k]
+                        if len(found[row]) == k:
+                            worst[row] = -found[row][-1][0]
+            sizes = [len(own) for own in found]
+            yield pd.DataFrame({
+                "customer_id": np.repeat(part["customer_id"].to_numpy(object), sizes),
+                "product_id": pd.Series([p for own in found for _, p in own], dtype=object),
+                "score": np.array([-s for own in found for s, _ in own], dtype=float),
+                "rank": np.array([i for n in sizes for i in range(1, n + 1)], dtype=np.int32)})
+
+    return search
+
+
+def top_k(queries: DataFrame, items: DataFrame, k: int, cosine: bool = False, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Best ``k`` items per query row.
 
-    ``queries``: customer_id, q_keys, q_vals, exclude.  Without ``project``
-    the query vector is dense over the item dimensions with ``q_keys`` the
-    positions (array<int>); with ``project`` ``q_keys`` are product ids and the
-    query vector is sum(q_vals[i] * item_vector[q_keys[i]]).  ``exclude`` lists
-    product ids the customer must not get.
+    ``queries``: customer_id, q_keys, q_vals, exclude.  The query vector has the
+    values ``q_vals`` at the positions ``q_keys`` (array<int>) and 0 elsewhere;
+    ``exclude`` lists product ids the customer must not get.
     ``items``: product_id, vector (array<double>), one row per product.
-    Returns customer_id, product_id, score, rank (1..k, best first).
+    Returns customer_id, product_id, score (rounded to ``ROUND_DIGITS``
+    decimals) and rank (1..k, best first).
     """
     spark = queries.sparkSession
-    n_items = items.count()
-    if n_items == 0:
+    first = items.select(F.size("vector")).first()
+    if first is None:
         return spark.createDataFrame([], OUTPUT_SCHEMA)
-    dims = len(items.select("vector").first()["vector"])
-    chunk_rows = max(1, max_broadcast_bytes // (8 * max(1, dims)))
-    if project and n_items > chunk_rows:
-        raise ValueError("projected scoring needs the whole item matrix in one broadcast")
-    prepared = queries.select("customer_id", "q_keys", "q_vals", "exclude")
-    if n_items <= chunk_rows:
-        chunks = [items]
-    else:
-        ranked = exact_rank(items, [F.col("product_id").asc()], "_item_rank")
-        n_chunks = -(-n_items // chunk_rows)
-        chunks = [ranked.where(((F.col("_item_rank") - 1) / chunk_rows).cast("long") == c).drop("_item_rank")
-                  for c in range(n_chunks)]
-    results = []
-    for chunk in chunks:
-        bc = spark.sparkContext.broadcast(_collect_items(chunk))
-        results.append(prepared.mapInPandas(_kernel(bc, k, cosine, project), OUTPUT_SCHEMA))
-    if len(results) == 1:
-        return results[0]
-    merged = results[0]
-    for r in results[1:]:
-        merged = merged.unionByName(r)
-    order = Window.partitionBy("customer_id").orderBy(
-        F.round("score", ROUND_DIGITS).desc(), F.col("product_id").asc())
-    return (merged.withColumn("rank", F.row_number().over(order).cast("int"))
-            .where(F.col("rank") <= k))
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    rows = items.select("product_id", F.col("vector").cast("array<double>").alias("vector")).withColumn("length", length)
+    if cosine:
+        rows = (rows.withColumn("vector", F.when(F.col("length") > 0, F.transform("vector", lambda x: x / F.col("length")))
+                                .otherwise(F.col("vector")))
+                .withColumn("length", (F.col("length") > 0).cast("double")))
+    order = [F.desc("length"), F.asc("vector"), F.asc("product_id")]
+    folder = new_run_dir(spark, "items")
+    rows.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("append").parquet(folder)
+    return (queries.select("customer_id", "q_keys", "q_vals", "exclude")
+            .mapInPandas(_search(folder, k, first[0], cosine, block_rows), OUTPUT_SCHEMA))
 
 
 def dense_query(df: DataFrame, vector_col: str) -> DataFrame:
@@ -164,7 +154,6 @@ def bought_lists(lines: DataFrame) -> DataFrame:
 
 
 def with_exclusions(queries: DataFrame, lines: DataFrame) -> DataFrame:
-    lists = bought_lists(lines)
+    lists = bought_lists(lines.join(queries.select("customer_id"), "customer_id", "left_semi"))
     return (queries.join(lists, "customer_id", "left")
             .withColumn("exclude", F.coalesce("exclude", F.array().cast("array<string>"))))
-

@@ -182,7 +182,7 @@ class StandinRun:
         return self._base
 
     def master(self, approximate_bands: bool = False) -> DataFrame:
-        return profit.profit_map(self.base(), approximate_bands=approximate_bands)
+        return profit.profit_map(profit.profit_base(self.scores, self.values, self.pnl), approximate_bands=approximate_bands)
 
 
 def profit_base_standin(spark: SparkSession, folder: str) -> DataFrame:
