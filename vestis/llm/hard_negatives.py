@@ -25,8 +25,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vestis.llm.best import NO_ID, Best
-from vestis.llm.files import OpenFiles, new_file
 from vestis.session import new_run_dir
+from vestis.sources.files import OpenFiles, new_file
 
 _ZONE = ("file string, row_group int, least_id long, least_label long, greatest_label long, "
          "least binary, greatest binary")

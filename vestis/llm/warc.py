@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from vestis.sources.files import OpenFiles, new_file
 
-from vestis.llm.files import OpenFiles, new_file
 
 INDEX = ("id long, url string, record_type string, payload_digest string, payload_bytes long, "
          "archive string, offset long, length long")
