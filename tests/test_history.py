@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from vestis.operators import rfm
-from vestis.plans import reports
+from vestis.plans import ingestion, reports
+from vestis.plans.store import lasting_output
 from vestis.sources import Tables
 
 
@@ -35,3 +37,22 @@ def test_redoing_a_month_leaves_the_others(spark, sf001, tmp_path):
     assert (rows("2026-05-01"), rows("2026-06-01")) == ([], before[1])
     reports.score_month(lines, dt.date(2026, 5, 1), str(tmp_path))
     assert (rows("2026-05-01"), rows("2026-06-01")) == before
+
+
+def test_a_later_run_keeps_the_months_before(spark, sf001):
+    first = reports.rfm_history_job(spark, sf001, dt.date(2026, 4, 1), 1).count()
+    reports.rfm_history_job(spark, sf001, dt.date(2026, 5, 1), 1)
+    kept = spark.read.parquet(lasting_output(spark, sf001, "rfm_history"))
+    assert kept.where("snapshot_date = DATE'2026-04-01'").count() == first > 0
+
+
+def test_a_failed_ingest_leaves_the_table_before_it(spark, sf001, monkeypatch):
+    before = ingestion.ingest_contact_log(spark, sf001).count()
+
+    def fail(*_):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(ingestion.ingest, "ingest_contact_log", fail)
+    with pytest.raises(OSError):
+        ingestion.ingest_contact_log(spark, sf001)
+    assert ingestion.ingested_table(spark, sf001, "contact_log").count() == before > 0

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vestis.plans.store import lasting_output
 from vestis.session import new_run_dir
 from vestis.sources import Tables
 from vestis.sources import ingest
+from vestis.sources.versions import Versions
 from vestis.streaming import lines as streams
 
 # --- reference SQL -------------------------------------------------------------
@@ -55,22 +59,33 @@ FROM l GROUP BY 1, 2
 
 # --- batch ingest -----------------------------------------------------------------
 
+def _ingest(spark: SparkSession, folder: str, name: str, job: Callable[..., DataFrame]) -> DataFrame:
+    """Run an ingest job into a folder of its own, which then replaces the output before it."""
+    out = new_run_dir(spark, "ingest")
+    job(spark, Tables(spark, folder).path(name), out)
+    versions = Versions(spark, lasting_output(spark, folder, name))
+    versions.add(f"{out}/{name}")
+    return versions.read()
+
+
+def ingested_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """The table that the latest complete ingest of ``folder`` wrote."""
+    return Versions(spark, lasting_output(spark, folder, name)).read()
+
+
 def ingest_purchase_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean purchase-line table written to a fresh output folder."""
-    t = Tables(spark, folder)
-    return ingest.ingest_purchase_lines(spark, t.path("purchase_lines"), new_run_dir(spark, "ingest"))
+    """Write the clean purchase-line table, replacing the previous one."""
+    return _ingest(spark, folder, "purchase_lines", ingest.ingest_purchase_lines)
 
 
 def ingest_product_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Catalog table written to a fresh output folder."""
-    t = Tables(spark, folder)
-    return ingest.ingest_product_catalog(spark, t.path("product_catalog"), new_run_dir(spark, "ingest"))
+    """Write the catalog table, replacing the previous one."""
+    return _ingest(spark, folder, "product_catalog", ingest.ingest_product_catalog)
 
 
 def ingest_contact_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-record contact table written to a fresh output folder."""
-    t = Tables(spark, folder)
-    return ingest.ingest_contact_log(spark, t.path("contact_log"), new_run_dir(spark, "ingest"))
+    """Write the per-record contact table, replacing the previous one."""
+    return _ingest(spark, folder, "contact_log", ingest.ingest_contact_log)
 
 
 # --- streaming --------------------------------------------------------------------

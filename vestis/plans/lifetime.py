@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.regression import GBTRegressionModel
@@ -17,7 +16,7 @@ from vestis.operators import costs, ltv, rfm
 from vestis.plans.registry import ModelRegistry
 from vestis.plans.segmentation import LINES_CTE, RFM_SCORES_SQL, sql_rounded_avg, sql_rounded_sum
 from vestis.plans.settings import RunSettings
-from vestis.plans.store import StageStore
+from vestis.plans.store import StageStore, folder_key
 from vestis.session import case_sensitive, new_run_dir
 from vestis.sources import Tables, write_table
 
@@ -399,11 +398,11 @@ def ltv_calibration(spark: SparkSession, folder: str, params: dict | None = None
 
 
 def fit_value_model(spark: SparkSession, folder: str, name: str, cutoff: dt.datetime = BACKTEST_CUTOFF,
-                    horizon_end: dt.datetime = BACKTEST_HORIZON_END, params: dict | None = None) -> str:
+                    horizon_end: dt.datetime = BACKTEST_HORIZON_END, params: dict | None = None) -> None:
     """Fit a model on the history before ``cutoff`` against the revenue that followed
-    and keep it under ``name``; returns its version."""
+    and keep it under ``name``."""
     data, names = backtest_data(spark, folder, cutoff, horizon_end)
-    return ModelRegistry(spark).keep(name, ltv.fit_model(data, params), names)
+    ModelRegistry(spark).keep(name, ltv.fit_model(data, params), names)
 
 
 def score_with_kept_model(spark: SparkSession, folder: str, name: str, out_dir: str) -> DataFrame:
@@ -426,7 +425,7 @@ def ltv_scoring_job(spark: SparkSession, folder: str, params: dict | None = None
 
     The first run for a folder fits and keeps that model; later ones, in this
     application or another, only score, whatever lines have come since."""
-    name = f"value-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+    name = f"value-{folder_key(folder)}"
     if not ModelRegistry(spark).has(name):
         fit_value_model(spark, folder, name, params=params)
     return score_with_kept_model(spark, folder, name, new_run_dir(spark, "ltv_scoring"))

@@ -1,53 +1,41 @@
 """Fitted lifetime-value models, kept by name for later applications.
 
 A name is the caller's and says nothing of the input files, so a model goes on
-scoring as new lines arrive.  Each fit is a version of its own.  The versions
-table gets a version's row once its model is whole, so readers never meet half
-a model, and a fit that fails leaves the one before it in use.
+scoring as new lines arrive.  Each fit is a version of its own, in use once it is
+whole, so readers never meet half a model and a fit that fails changes nothing.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from vestis.session import store_dir
+from vestis.sources.versions import Versions
 
 
 class ModelRegistry:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark, self.root = spark, root or store_dir(spark, "models")
 
-    def _versions(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{name}/versions")
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                return None
-            raise
+    def _versions(self, name: str) -> Versions:
+        return Versions(self.spark, f"{self.root}/{name}")
 
     def has(self, name: str) -> bool:
-        return self._versions(name) is not None
+        return self._versions(name).latest() is not None
 
-    def keep(self, name: str, model: GBTRegressionModel, features: Sequence[str]) -> str:
-        """Keep ``model`` with the names of its features, in order; returns its version."""
-        version = uuid.uuid4().hex
-        model.write().save(f"{self.root}/{name}/{version}")
-        row = (version, list(features), dt.datetime.now(dt.timezone.utc).isoformat())
-        (self.spark.createDataFrame([row], "version string, features array<string>, kept_at string")
-         .coalesce(1).write.mode("append").parquet(f"{self.root}/{name}/versions"))
-        return version
+    def keep(self, name: str, model: GBTRegressionModel, features: Sequence[str]) -> None:
+        """Keep ``model`` with the names of its features, in order."""
+        folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        model.write().save(folder)
+        self._versions(name).add(folder, features)
 
     def load(self, name: str) -> tuple[GBTRegressionModel, list[str]]:
         """The latest model kept under ``name`` and its features."""
-        versions = self._versions(name)
-        if versions is None:
+        latest = self._versions(name).latest()
+        if latest is None:
             raise LookupError(f"no model is kept under the name {name!r}: run the fitting job first")
-        row = versions.orderBy(F.desc("kept_at")).first()
-        return GBTRegressionModel.load(f"{self.root}/{name}/{row['version']}"), list(row["features"])
+        return GBTRegressionModel.load(latest["folder"]), list(latest["details"])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vestis.functions.expr import ts_lit
 from vestis.operators import gaps, marketing, rfm
 from vestis.plans.segmentation import LINES_CTE
-from vestis.session import new_run_dir
+from vestis.plans.store import lasting_output
 from vestis.sources import Tables, write_table
 
 LAST_MONTH = dt.date(2026, 6, 1)
@@ -107,9 +107,13 @@ def score_month(lines: DataFrame, month: dt.date, out_dir: str) -> None:
 
 
 def rfm_history_job(spark: SparkSession, folder: str, last: dt.date = LAST_MONTH, months: int = 12) -> DataFrame:
-    """Every customer's scores and segment at each of the last month starts,
-    written by month into a fresh output folder."""
-    out, lines = new_run_dir(spark, "rfm_history"), Tables(spark, folder).lines
-    for month in month_starts(last, months):
+    """Every customer's scores and segment at each of the last month starts.
+
+    The folder's history is kept by month from run to run; a run replaces the
+    months it scores and leaves earlier ones as they are."""
+    out, lines = lasting_output(spark, folder, "rfm_history"), Tables(spark, folder).lines
+    scored = month_starts(last, months)
+    for month in scored:
         score_month(lines, month, out)
-    return spark.read.parquet(out).select(F.col("snapshot_date").cast("date").alias("snapshot_date"), *HISTORY_COLUMNS)
+    history = spark.read.parquet(out).withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
+    return history.where(F.col("snapshot_date").isin(scored)).select("snapshot_date", *HISTORY_COLUMNS)

@@ -58,6 +58,16 @@ def input_key(tables: Tables, extra: object = None) -> str:
     return hashlib.sha1(blob.encode()).hexdigest()[:20]
 
 
+def folder_key(folder: str) -> str:
+    """A short name for an input folder, whatever its files hold today."""
+    return hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+
+
+def lasting_output(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the jobs on an input folder keep the output ``name`` from run to run."""
+    return store_dir(spark, "outputs", folder_key(folder), name)
+
+
 class StageStore:
     """Saved stages of one run, keyed by its inputs and its settings (``extra``)."""
 

@@ -5,10 +5,10 @@ from vestis.sources.readers import (
     read_audience, read_catalog, read_contacts, read_labels, read_purchase_lines,
     read_table, table_path,
 )
-from vestis.sources.writers import read_back, write_bundle, write_table
+from vestis.sources.writers import read_back, write_table
 
 __all__ = [
     "MissingColumnError", "Tables", "audience_customers", "conform", "customer_lines",
     "read_audience", "read_catalog", "read_contacts", "read_labels", "read_purchase_lines",
-    "read_table", "table_path", "read_back", "write_bundle", "write_table",
+    "read_table", "table_path", "read_back", "write_table",
 ]

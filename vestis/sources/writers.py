@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,15 +21,3 @@ def read_back(spark: SparkSession, path: str, schema=None, fmt: str = "parquet")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)
-
-
-def write_bundle(tables: Mapping[str, DataFrame], folder: str, fmt: str = "parquet",
-                 skip_empty: tuple[str, ...] = ()) -> dict[str, str]:
-    """Write several named tables under ``folder``; names in ``skip_empty`` are
-    written only when they have rows.  Returns name -> path of what was written."""
-    written: dict[str, str] = {}
-    for name, df in tables.items():
-        if name in skip_empty and df.isEmpty():
-            continue
-        written[name] = write_table(df, f"{folder.rstrip('/')}/{name}", fmt)
-    return written
