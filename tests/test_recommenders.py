@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vestis.operators.recommend import collaborative, topk
 from vestis.operators.recommend.interactions import interaction_weights
+from vestis.operators.recommend.singular import right_singular_vectors
 
 
 def _brute(queries, items, k, excl, cosine=False):
@@ -99,6 +100,30 @@ def test_svd_scores_match_numpy(spark):
         assert r.score == pytest.approx(scores[i, j], abs=1e-6)
 
 
+def test_singular_vectors_match_numpy_after_several_blocks(spark):
+    rng = np.random.default_rng(8)
+    a = np.where(rng.random((400, 150)) < 0.1, rng.random((400, 150)), 0.0)
+    a[0] = 5.0  # one customer with every product
+    rows = [(f"c{i}", f"p{j:03d}", float(a[i, j])) for i, j in zip(*np.nonzero(a))]
+    weights = spark.createDataFrame(rows, "customer_id string, product_id string, weight double")
+    got = right_singular_vectors(weights, 5).orderBy("product_id").toPandas()
+    v = np.stack(got["vector"])
+    _, _, vt = np.linalg.svd(a, full_matrices=False)
+    assert v.shape == (150, 5)
+    assert np.abs(v @ v.T - vt[:5].T @ vt[:5]).max() < 1e-8
+
+
+def test_singular_vectors_of_a_matrix_of_lower_rank(spark):
+    """Every customer buys the same basket, once or twice: only one singular value is above 0."""
+    rows = [(f"c{i}", f"p{j}", float((1 + i % 2) * (j + 1))) for i in range(6) for j in range(5)]
+    weights = spark.createDataFrame(rows, "customer_id string, product_id string, weight double")
+    got = collaborative.svd_item_factors(weights, 3).orderBy("product_id").toPandas()
+    v, basket = np.stack(got["vector"]), np.arange(1, 6)
+    assert v.shape == (5, 3)
+    assert np.allclose(v @ (v.T @ basket), basket)
+    assert collaborative.svd_item_factors(weights.where("product_id = 'p0'"), 3).isEmpty()
+
+
 def _clustered_lines(spark):
     """Three groups of customers; each buys three of its group's four products."""
     rng = np.random.default_rng(2)

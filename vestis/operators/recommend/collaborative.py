@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-import numpy as np
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from vestis.functions import params as P
 from vestis.functions.ranking import exact_rank
 from vestis.operators.recommend import topk
+from vestis.operators.recommend.singular import right_singular_vectors
 
 CATALOG_ATTRIBUTES = ["name", "category", "price", "season", "margin_pct"]
 
@@ -94,53 +94,15 @@ def als_candidates(audience: DataFrame, lines: DataFrame, factors: DataFrame, k:
 
 # --- SVD -------------------------------------------------------------------------
 
-GRAMIAN_MAX_PRODUCTS = 5000
-
-
-def svd_item_factors(weights: DataFrame, n_factors: int = P.SVD_FACTORS,
-                     gramian_max_products: int = GRAMIAN_MAX_PRODUCTS) -> DataFrame:
+def svd_item_factors(weights: DataFrame, n_factors: int = P.SVD_FACTORS) -> DataFrame:
     """product_id, vector: rows of V, the right singular vectors of the k
-    largest singular values of the (uncentred) customer x product matrix A,
-    k = min(n_factors, min(customers, products) - 1).
-
-    V holds one row per product, so it is sized by the catalog.  When the
-    products number at most ``gramian_max_products``, the Gramian A^T A is
-    summed over the customer rows by the executors and its top-k
-    eigenvectors (which are V) are taken on the driver; larger catalogs use
-    MLlib's distributed ``computeSVD``.  Either way A itself is never
-    collected.
-    """
-    from pyspark.mllib.linalg import Vectors
-    from pyspark.mllib.linalg.distributed import RowMatrix
-
-    spark = weights.sparkSession
-    cust = id_index(weights, "customer_id", "user")
-    prod = id_index(weights, "product_id", "item").cache()
-    n_customers, n_products = cust.count(), prod.count()
-    k = min(n_factors, min(n_customers, n_products) - 1)
+    largest singular values of the (uncentred) customer x product matrix,
+    k = min(n_factors, min(customers, products) - 1)."""
+    sizes = weights.agg(F.count_distinct("customer_id"), F.count_distinct("product_id")).first()
+    k = min(n_factors, min(sizes) - 1)
     if k < 1:
-        prod.unpersist()
-        return spark.createDataFrame([], "product_id string, vector array<double>")
-    rows = (weights.join(cust, "customer_id").join(prod, "product_id")
-            .groupBy("user").agg(F.array_sort(F.collect_list(F.struct("item", "weight"))).alias("row")))
-    width = int(n_products)
-    vectors = rows.select("row").rdd.map(
-        lambda r: Vectors.sparse(width, [e["item"] for e in r["row"]], [float(e["weight"]) for e in r["row"]]))
-    vectors = vectors.persist()
-    try:
-        matrix = RowMatrix(vectors, numRows=int(n_customers), numCols=width)
-        if n_products <= gramian_max_products:
-            gram = np.asarray(matrix.computeGramianMatrix().toArray())
-            _, eigvecs = np.linalg.eigh(gram)
-            v = eigvecs[:, ::-1][:, :k]
-        else:
-            v = np.asarray(matrix.computeSVD(int(k), computeU=False).V.toArray())
-    finally:
-        vectors.unpersist()
-    ids = [r["product_id"] for r in prod.orderBy("item").collect()]
-    prod.unpersist()
-    data = [(pid, v[i].tolist()) for i, pid in enumerate(ids)]
-    return spark.createDataFrame(data, "product_id string, vector array<double>")
+        return weights.sparkSession.createDataFrame([], "product_id string, vector array<double>")
+    return right_singular_vectors(weights, k)
 
 
 def svd_candidates(audience: DataFrame, lines: DataFrame, weights: DataFrame, item_factors: DataFrame,
