@@ -27,15 +27,25 @@ def test_history_scores_each_month_from_earlier_lines(spark, sf001):
     assert sorted(actual.collect()) == sorted(expected.collect())
 
 
+@pytest.mark.parametrize("start", [dt.date(2025, 9, 1), dt.date(2026, 6, 1)])
+def test_monthly_activity_adds_up_to_the_measures_of_all_lines(spark, odd, start):
+    lines = Tables(spark, odd).lines
+    earlier = lines.where(F.col("order_date") < F.lit(start))
+    expected = rfm.rfm_measures(earlier, dt.datetime.combine(start, dt.time()), keep_group=True)
+    actual = rfm.measures_from_months(rfm.monthly_activity(lines), start, keep_group=True)
+    assert sorted(actual.collect()) == sorted(expected.collect())
+    assert not expected.isEmpty()
+
+
 def test_redoing_a_month_leaves_the_others(spark, sf001, tmp_path):
-    lines = Tables(spark, sf001).lines
+    activity = rfm.monthly_activity(Tables(spark, sf001).lines)
     for month in reports.month_starts(months=2):
-        reports.score_month(lines, month, str(tmp_path))
+        reports.score_month(activity, month, str(tmp_path))
     rows = lambda month: sorted(spark.read.parquet(f"{tmp_path}/snapshot_date={month}").collect())
     before = rows("2026-05-01"), rows("2026-06-01")
-    reports.score_month(lines.limit(0), dt.date(2026, 5, 1), str(tmp_path))
+    reports.score_month(activity.limit(0), dt.date(2026, 5, 1), str(tmp_path))
     assert (rows("2026-05-01"), rows("2026-06-01")) == ([], before[1])
-    reports.score_month(lines, dt.date(2026, 5, 1), str(tmp_path))
+    reports.score_month(activity, dt.date(2026, 5, 1), str(tmp_path))
     assert (rows("2026-05-01"), rows("2026-06-01")) == before
 
 

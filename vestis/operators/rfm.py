@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from vestis.functions import params as P
 from vestis.functions.expr import (
-    flag, money_sum, round_half_even, rounded_avg, rounded_sum, safe_ratio, score_bucket, season_of, ts_lit,
+    MONEY_SCALE, fixed_point, flag, money_sum, rounded_avg, rounded_sum, safe_ratio, score_bucket, season_of, ts_lit,
     whole_days,
 )
 from vestis.functions.ranking import exact_rank
@@ -91,19 +91,25 @@ def rfm_measures(lines: DataFrame, snapshot: dt.datetime,
     ``recency_group``: 1 with a core line in the window, 2 other core buyers,
     3 no core line.
     """
-    discount_present = "discount_rate" in lines.columns
-    outlet = is_outlet(outlet_threshold) if discount_present else F.lit(False)
-    core = ~outlet
-    net = net_revenue() if discount_present else F.col("revenue")
-    window_start = ts_lit(snapshot - dt.timedelta(days=window_days))
-    recent_core = core & (F.col("order_date") >= window_start)
+    outlet, net = _outlet_and_net(lines, outlet_threshold)
+    recent_core = ~outlet & (F.col("order_date") >= ts_lit(snapshot - dt.timedelta(days=window_days)))
     agg = lines.groupBy("customer_id").agg(
         F.max(F.when(recent_core, F.col("order_date"))).alias("_last_recent"),
-        F.count_distinct(F.when(core, F.col("order_date"))).alias("frequency"),
-        F.coalesce(money_sum(F.when(core, net)), F.lit(0.0)).alias("monetary"),
+        F.count_distinct(F.when(~outlet, F.col("order_date"))).alias("frequency"),
+        F.coalesce(money_sum(F.when(~outlet, net)), F.lit(0.0)).alias("monetary"),
         F.count(F.lit(1)).alias("total_orders"),
         F.count_if(outlet).alias("outlet_orders"),
     )
+    return _as_measures(agg, snapshot, keep_group)
+
+
+def _outlet_and_net(lines: DataFrame, outlet_threshold: float) -> tuple[Column, Column]:
+    if "discount_rate" in lines.columns:
+        return is_outlet(outlet_threshold), net_revenue()
+    return F.lit(False), F.col("revenue")
+
+
+def _as_measures(agg: DataFrame, snapshot: dt.datetime, keep_group: bool) -> DataFrame:
     out = agg.select(
         "customer_id",
         F.coalesce(whole_days("_last_recent", ts_lit(snapshot)), F.lit(0)).cast("long").alias("recency_days"),
@@ -118,6 +124,37 @@ def rfm_measures(lines: DataFrame, snapshot: dt.datetime,
     return out if keep_group else out.drop("recency_group")
 
 
+def monthly_activity(lines: DataFrame, outlet_threshold: float = P.OUTLET_DISCOUNT_THRESHOLD) -> DataFrame:
+    """Per customer and calendar month (``month``, its first day) what
+    :func:`measures_from_months` adds up to the measures of any later month start.
+
+    A purchase time lies in one month, so distinct ones may be added; revenue is
+    kept in exact millionths."""
+    outlet, net = _outlet_and_net(lines, outlet_threshold)
+    return lines.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(
+        F.max(F.when(~outlet, F.col("order_date"))).alias("last_core"),
+        F.count_distinct(F.when(~outlet, F.col("order_date"))).alias("core_dates"),
+        F.sum(fixed_point(F.when(~outlet, net))).alias("core_millionths"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(outlet).alias("outlet_lines"),
+    )
+
+
+def measures_from_months(months: DataFrame, start: dt.date, window_days: int = P.RECENCY_WINDOW_DAYS,
+                         keep_group: bool = False) -> DataFrame:
+    """:func:`rfm_measures` as of the month start ``start``, from the :func:`monthly_activity` before it."""
+    snapshot = dt.datetime.combine(start, dt.time())
+    last = F.max("last_core")
+    agg = months.where(F.col("month") < F.lit(start)).groupBy("customer_id").agg(
+        F.when(last >= ts_lit(snapshot - dt.timedelta(days=window_days)), last).alias("_last_recent"),
+        F.sum("core_dates").alias("frequency"),
+        F.coalesce(F.sum("core_millionths").cast("double") / F.lit(float(MONEY_SCALE)), F.lit(0.0)).alias("monetary"),
+        F.sum("lines").alias("total_orders"),
+        F.sum("outlet_lines").alias("outlet_orders"),
+    )
+    return _as_measures(agg, snapshot, keep_group)
+
+
 # --- scores ---------------------------------------------------------------------
 
 def segment_expr(rules: Sequence = P.SEGMENT_RULES, n_buckets: int = P.N_BUCKETS,

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vestis.functions.expr import ts_lit
+from vestis.functions.ranking import materialise
 from vestis.operators import gaps, marketing, rfm
 from vestis.plans.segmentation import LINES_CTE
 from vestis.plans.store import lasting_output
@@ -98,22 +98,22 @@ def month_starts(last: dt.date = LAST_MONTH, months: int = 12) -> list[dt.date]:
     return [dt.date(m // 12, m % 12 + 1, 1) for m in range(number - months + 1, number + 1)]
 
 
-def score_month(lines: DataFrame, month: dt.date, out_dir: str) -> None:
-    """Score customers as of the start of ``month`` from earlier lines and write
-    them as that month's part of the history, replacing that part alone."""
-    snapshot = dt.datetime.combine(month, dt.time())
-    scores = rfm.rfm_scores(lines.where(F.col("order_date") < ts_lit(snapshot)), snapshot=snapshot)
+def score_month(activity: DataFrame, month: dt.date, out_dir: str) -> None:
+    """Score customers as of the start of ``month`` from their ``rfm.monthly_activity``
+    before it and write them as that month's part of the history, replacing that part alone."""
+    scores = rfm.score_measures(rfm.measures_from_months(activity, month, keep_group=True))
     write_table(scores.select(*HISTORY_COLUMNS), f"{out_dir}/snapshot_date={month.isoformat()}")
 
 
 def rfm_history_job(spark: SparkSession, folder: str, last: dt.date = LAST_MONTH, months: int = 12) -> DataFrame:
     """Every customer's scores and segment at each of the last month starts.
 
-    The folder's history is kept by month from run to run; a run replaces the
-    months it scores and leaves earlier ones as they are."""
-    out, lines = lasting_output(spark, folder, "rfm_history"), Tables(spark, folder).lines
-    scored = month_starts(last, months)
+    The lines are read once, for a table of activity by customer and month that
+    gives every month's scores.  The folder's history is kept by month from run to
+    run; a run replaces the months it scores and leaves earlier ones as they are."""
+    out, scored = lasting_output(spark, folder, "rfm_history"), month_starts(last, months)
+    activity = materialise(rfm.monthly_activity(Tables(spark, folder).lines.where(F.col("order_date") < F.lit(last))))
     for month in scored:
-        score_month(lines, month, out)
+        score_month(activity, month, out)
     history = spark.read.parquet(out).withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
     return history.where(F.col("snapshot_date").isin(scored)).select("snapshot_date", *HISTORY_COLUMNS)
