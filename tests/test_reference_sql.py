@@ -11,7 +11,9 @@ import pytest
 
 from compare import assert_same
 from conftest import duck
-from vestis.plans import costing, ingestion, lifetime, profitmap, recommending, reports, segmentation
+from vestis.plans import (
+    costing, effects, ingestion, lifetime, merchandising, profitmap, recommending, reports, segmentation,
+)
 
 CASES = {
     "snapshot_date": (segmentation.snapshot_date, segmentation.SNAPSHOT_DATE_SQL),
@@ -60,6 +62,10 @@ CASES = {
     "run_metadata_standin": (profitmap.run_metadata_standin, profitmap.RUN_METADATA_STANDIN_SQL),
     "category_affinity_lift": (reports.category_affinity_lift, reports.CATEGORY_AFFINITY_SQL),
     "campaign_attribution": (reports.campaign_attribution, reports.CAMPAIGN_ATTRIBUTION_SQL),
+    "campaign_kpi_job": (effects.campaign_kpi_job, effects.CAMPAIGN_KPIS_SQL),
+    "campaign_uplift": (effects.campaign_uplift, effects.CAMPAIGN_UPLIFT_SQL),
+    "bought_together": (merchandising.bought_together, merchandising.BOUGHT_TOGETHER_SQL),
+    "product_pnl_job": (merchandising.product_pnl_job, merchandising.PRODUCT_PNL_SQL),
     "input_gap_report": (reports.input_gap_report, reports.INPUT_GAPS_SQL),
     "interaction_weights": (recommending.interaction_weights, recommending.INTERACTION_WEIGHTS_SQL),
     "price_tier": (recommending.price_tier, recommending.PRICE_TIER_SQL),
@@ -96,8 +102,9 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     assert_same(actual, expected, None, rel=1e-6, abs_tol=1e-6, ordered=_ordered(sql))
 
 
-@pytest.mark.parametrize("name", ["rfm_scores", "customer_pnl", "category_affinity_lift", "campaign_attribution", "profit_map_standin", "content_recommendations",
-                                  "rerank_standin", "segment_report_standin"])
+@pytest.mark.parametrize("name", ["rfm_scores", "customer_pnl", "category_affinity_lift", "campaign_attribution", "profit_map_standin",
+                                  "content_recommendations", "rerank_standin", "segment_report_standin", "campaign_kpi_job",
+                                  "campaign_uplift", "bought_together", "product_pnl_job"])
 def test_matches_reference_sql_at_smallest_scale(spark, sf001, name):
     query, sql = CASES[name]
     actual = query(spark, sf001).toPandas()

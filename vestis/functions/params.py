@@ -6,6 +6,9 @@ defaults a run uses when the caller passes nothing.
 
 from __future__ import annotations
 
+# Guest checkouts are booked on this account, which is no customer to be written to.
+HOUSE_ACCOUNT = "CU-000000000"
+
 # --- RFM -------------------------------------------------------------------
 RECENCY_WINDOW_DAYS = 90
 OUTLET_DISCOUNT_THRESHOLD = 0.40

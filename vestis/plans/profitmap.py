@@ -7,10 +7,13 @@ and has reference SQL; the job queries use the fitted model.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vestis.functions import params as P
+from vestis.functions.expr import ts_lit
 from vestis.functions.ranking import materialise
 from vestis.operators import costs, ltv, profit, rfm, targeting
 from vestis.plans import lifetime
@@ -163,16 +166,19 @@ FROM m
 # --- building blocks --------------------------------------------------------------
 
 class StandinRun:
-    """Scores, costs and the stand-in value for one input folder."""
+    """Scores, costs and the stand-in value for one input folder, as of ``snapshot`` if given."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, snapshot: dt.datetime | None = None):
         self.spark = spark
         self.tables = Tables(spark, folder)
-        lines = self.tables.lines
-        self.snapshot = rfm.snapshot_value(lines)
+        lines, contacts = self.tables.lines, self.tables.contacts
+        if snapshot is not None:
+            lines = lines.where(F.col("order_date") < ts_lit(snapshot))
+            contacts = contacts.where(F.col("contacted_at") < ts_lit(snapshot))
+        self.snapshot = snapshot or rfm.snapshot_value(lines)
         self.scores = rfm.rfm_scores(lines, snapshot=self.snapshot)
         self.line_costs = costs.line_costs(lines, self.snapshot)
-        self.pnl = costs.customer_pnl(self.line_costs, self.scores, self.tables.contacts)
+        self.pnl = costs.customer_pnl(self.line_costs, self.scores, contacts)
         self.values = ltv.assign_tiers(lifetime.standin_values(lines))
         self._base: DataFrame | None = None
 
@@ -181,6 +187,9 @@ class StandinRun:
             self._base = materialise(profit.profit_base(self.scores, self.values, self.pnl))
         return self._base
 
+    def quadrants(self) -> DataFrame:
+        return profit.add_quadrants(profit.profitability_band(self.base()))
+
     def master(self, approximate_bands: bool = False) -> DataFrame:
         return profit.profit_map(profit.profit_base(self.scores, self.values, self.pnl), approximate_bands=approximate_bands)
 
@@ -204,7 +213,7 @@ def profitability_band_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def profit_quadrants_standin(spark: SparkSession, folder: str) -> DataFrame:
     """Quadrant and standing action per customer, with the stand-in value."""
-    return profit.add_quadrants(profit.profitability_band(StandinRun(spark, folder).base())).select(
+    return StandinRun(spark, folder).quadrants().select(
         "customer_id", "ltv_tier", "profitability_band", "quadrant", "quadrant_action")
 
 

@@ -94,16 +94,21 @@ RFM_MEASURES_SQL = ("WITH" + RFM_MEASURES_CTE +
                     "outlet_ratio FROM measures")
 
 
-def _rfm_scores_sql(recency_order: str, before: str | None = None) -> str:
-    """RFM scores SQL; with ``before`` (a timestamp literal) only lines before it
+def sql_as_of(sql: str, moment: str) -> str:
+    """``sql`` as it stood at a timestamp literal: only lines and contacts before it
     count and it is the snapshot."""
-    cte = RFM_MEASURES_CTE
-    if before is not None:
-        cte = cte.replace("FROM purchase_lines WHERE customer_id IS NOT NULL",
-                          f"FROM purchase_lines WHERE customer_id IS NOT NULL AND order_date < {before}")
-        cte = cte.replace("snap AS (SELECT max(order_date) + INTERVAL 1 DAY AS s FROM lines)",
-                          f"snap AS (SELECT {before} AS s)")
-    return "WITH" + cte + f""",
+    for old, new in (
+            ("FROM purchase_lines WHERE customer_id IS NOT NULL",
+             f"FROM purchase_lines WHERE customer_id IS NOT NULL AND order_date < {moment}"),
+            ("FROM contact_log WHERE customer_id IS NOT NULL",
+             f"FROM contact_log WHERE customer_id IS NOT NULL AND contacted_at < {moment}"),
+            ("snap AS (SELECT max(order_date) + INTERVAL 1 DAY AS s FROM lines)", f"snap AS (SELECT {moment} AS s)")):
+        sql = sql.replace(old, new)
+    return sql
+
+
+def _rfm_scores_sql(recency_order: str) -> str:
+    return "WITH" + RFM_MEASURES_CTE + f""",
 ranked AS (
   SELECT *, count(*) OVER () AS n,
          row_number() OVER (ORDER BY {recency_order}) AS rr,
@@ -147,7 +152,7 @@ FROM scores GROUP BY segment ORDER BY avg_rfm_score DESC, segment
 
 
 SEGMENT_MIGRATION_SQL = f"""
-WITH before AS ({_rfm_scores_sql("recency_days, g, customer_id", "TIMESTAMP '2025-06-10 00:00:00'")}),
+WITH before AS ({sql_as_of(RFM_SCORES_SQL, "TIMESTAMP '2025-06-10 00:00:00'")}),
 after AS ({RFM_SCORES_SQL})
 SELECT coalesce(b.segment, 'new') AS segment_before, a.segment AS segment_after, count(*)::BIGINT AS customers
 FROM after a LEFT JOIN before b ON b.customer_id = a.customer_id
