@@ -65,6 +65,7 @@ CASES = {
     "campaign_kpi_job": (effects.campaign_kpi_job, effects.CAMPAIGN_KPIS_SQL),
     "campaign_uplift": (effects.campaign_uplift, effects.CAMPAIGN_UPLIFT_SQL),
     "bought_together": (merchandising.bought_together, merchandising.BOUGHT_TOGETHER_SQL),
+    "drop_invitation_job": (merchandising.drop_invitation_job, merchandising.DROP_INVITATIONS_SQL),
     "product_pnl_job": (merchandising.product_pnl_job, merchandising.PRODUCT_PNL_SQL),
     "input_gap_report": (reports.input_gap_report, reports.INPUT_GAPS_SQL),
     "interaction_weights": (recommending.interaction_weights, recommending.INTERACTION_WEIGHTS_SQL),
@@ -104,7 +105,7 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, name):
 
 @pytest.mark.parametrize("name", ["rfm_scores", "customer_pnl", "category_affinity_lift", "campaign_attribution", "profit_map_standin",
                                   "content_recommendations", "rerank_standin", "segment_report_standin", "campaign_kpi_job",
-                                  "campaign_uplift", "bought_together", "product_pnl_job"])
+                                  "campaign_uplift", "bought_together", "product_pnl_job", "drop_invitation_job"])
 def test_matches_reference_sql_at_smallest_scale(spark, sf001, name):
     query, sql = CASES[name]
     actual = query(spark, sf001).toPandas()

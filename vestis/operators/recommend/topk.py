@@ -64,7 +64,7 @@ def _blocks(folder: str, block_rows: int) -> Iterator[_Block]:
                 yield _Block(rows)
 
 
-def _query_matrix(part: pd.DataFrame, dims: int) -> np.ndarray:
+def query_matrix(part: pd.DataFrame, dims: int) -> np.ndarray:
     queries = np.zeros((len(part), dims))
     for row, (keys, values) in enumerate(zip(part["q_keys"], part["q_vals"])):
         if keys is not None and len(keys):
@@ -75,7 +75,7 @@ def _query_matrix(part: pd.DataFrame, dims: int) -> np.ndarray:
 def _search(folder: str, k: int, dims: int, cosine: bool, block_rows: int):
     def search(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in batches:
-            queries = _query_matrix(part, dims)
+            queries = query_matrix(part, dims)
             length = np.linalg.norm(queries, axis=1)
             if cosine:
                 queries /= np.where(length > 0, length, 1)[:, None]

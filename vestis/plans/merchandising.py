@@ -1,11 +1,17 @@
-"""Queries about products: what is bought together and what each product earns."""
+"""Queries about products: what is bought together, what each product earns and whom to
+invite to a drop."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vestis.functions import params as P
 from vestis.operators import baskets, product_costs
+from vestis.operators.recommend import invitations
 from vestis.plans.costing import MULTIPLIER_SQL, OUTLET_SQL
+from vestis.plans.profitmap import PROFIT_QUADRANTS_STANDIN_SQL, StandinRun
+from vestis.plans.recommending import PROFILES_CTE
 from vestis.plans.segmentation import LINES_CTE
 from vestis.session import new_run_dir
 from vestis.sources import Tables, write_table
@@ -63,6 +69,27 @@ SELECT *, cost_fulfilment + cost_returns + cost_service + cost_discounts AS tota
 FROM sums
 """
 
+DROP_INVITATIONS_SQL = f"""
+WITH eligible AS (
+  SELECT customer_id FROM ({PROFIT_QUADRANTS_STANDIN_SQL})
+  WHERE quadrant IN ('PROTECT', 'INVEST') AND customer_id <> '{P.HOUSE_ACCOUNT}'
+),
+{PROFILES_CTE},
+tastes AS (SELECT p.* FROM profiles p JOIN eligible e ON e.customer_id = p.customer_id),
+tlen AS (SELECT customer_id, sqrt(sum(value * value)) AS len FROM tastes GROUP BY 1),
+looks AS (SELECT f.* FROM features f JOIN cat c ON c.product_id = f.product_id WHERE c.is_drop),
+llen AS (SELECT product_id, sqrt(sum(value * value)) AS len FROM looks GROUP BY 1),
+dots AS (SELECT l.product_id, t.customer_id, sum(l.value * t.value) AS dot FROM looks l JOIN tastes t USING (feature) GROUP BY 1, 2),
+scored AS (
+  SELECT l.product_id, t.customer_id, round(coalesce(d.dot / nullif(l.len * t.len, 0), 0.0), 9) AS score
+  FROM llen l CROSS JOIN tlen t LEFT JOIN dots d ON d.product_id = l.product_id AND d.customer_id = t.customer_id
+  WHERE NOT EXISTS (SELECT 1 FROM bought b WHERE b.customer_id = t.customer_id AND b.product_id = l.product_id)
+)
+SELECT product_id, customer_id, score,
+       row_number() OVER (PARTITION BY product_id ORDER BY score DESC, customer_id)::INTEGER AS rank
+FROM scored QUALIFY rank <= 500
+"""
+
 
 # --- queries --------------------------------------------------------------------
 
@@ -77,3 +104,13 @@ def product_pnl_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     rows = product_costs.product_pnl(t.lines, t.contacts)
     return spark.read.parquet(write_table(rows, f"{new_run_dir(spark, 'product_pnl')}/product_pnl"))
+
+
+def drop_invitation_job(spark: SparkSession, folder: str, n: int = invitations.N_INVITED) -> DataFrame:
+    """The valuable customers whose taste fits each limited drop best, for early access.
+
+    Writes ``drop_invitations``.  The account of guest checkouts is not invited."""
+    run = StandinRun(spark, folder)
+    valuable = run.quadrants().where(F.col("quadrant").isin("PROTECT", "INVEST") & (F.col("customer_id") != P.HOUSE_ACCOUNT))
+    rows = invitations.drop_invitations(valuable, run.tables.lines, run.tables.catalog, n)
+    return spark.read.parquet(write_table(rows, f"{new_run_dir(spark, 'drop_invitations')}/drop_invitations"))

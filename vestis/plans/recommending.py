@@ -402,7 +402,7 @@ def hybrid_fit(spark: SparkSession, folder: str) -> DataFrame:
     factors = run.als_factors().select("entity", "id", F.col("factors").alias("vector"))
     feats = run.store.table("product_features", lambda: content.product_features(run.catalog))
     names = content.feature_index(feats)
-    vectors = content._items(feats, names).select(
+    vectors = content.item_vectors(feats, names).select(
         F.lit("content").alias("entity"), F.col("product_id").alias("id"), "vector")
     return factors.unionByName(vectors)
 

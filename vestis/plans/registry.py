@@ -1,4 +1,4 @@
-"""Fitted lifetime-value models, kept by name for later applications.
+"""Fitted models, kept by name for later applications.
 
 A name is the caller's and says nothing of the input files, so a model goes on
 scoring as new lines arrive.  Each fit is a version of its own, in use once it is
@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.ml.regression import GBTRegressionModel
+from pyspark.ml.util import JavaMLWritable
 from pyspark.sql import SparkSession
 
 from vestis.session import store_dir
@@ -27,15 +29,15 @@ class ModelRegistry:
     def has(self, name: str) -> bool:
         return self._versions(name).latest() is not None
 
-    def keep(self, name: str, model: GBTRegressionModel, features: Sequence[str]) -> None:
+    def keep(self, name: str, model: JavaMLWritable, features: Sequence[str]) -> None:
         """Keep ``model`` with the names of its features, in order."""
         folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
         model.write().save(folder)
         self._versions(name).add(folder, features)
 
-    def load(self, name: str) -> tuple[GBTRegressionModel, list[str]]:
-        """The latest model kept under ``name`` and its features."""
+    def load(self, name: str, kind: type = GBTRegressionModel) -> tuple[Any, list[str]]:
+        """The latest model kept under ``name``, which is of class ``kind``, and its features."""
         latest = self._versions(name).latest()
         if latest is None:
             raise LookupError(f"no model is kept under the name {name!r}: run the fitting job first")
-        return GBTRegressionModel.load(latest["folder"]), list(latest["details"])
+        return kind.load(latest["folder"]), list(latest["details"])
