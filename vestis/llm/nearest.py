@@ -1,10 +1,13 @@
 """Nearest neighbours by inner product with vantage-point trees.
 
-Vectors are dealt to shards; each shard builds one tree over its distinct
-vectors.  Queries travel in blocks, every block meets every shard, and the best
-answers of all shards are merged.  A search skips a half of a node when the
-triangle inequality, relaxed by ``factor``, rules it out.  Factor one skips only
-what cannot hold a nearer vector; smaller factors skip more and may miss some.
+Vectors are dealt to shards; each shard builds one tree over its distinct vectors
+and writes it to the shared folder.  A task takes a block of queries through the
+trees one after the other, so vectors are shuffled once however many queries there
+are, and the best answers so far shorten the search of the next tree.
+
+A search skips a half of a node when the triangle inequality, relaxed by ``factor``,
+rules it out.  Factor one skips only what cannot hold a nearer vector; smaller
+factors skip more and may miss some.
 
 Inner products become distances by one more coordinate that gives all vectors
 of a shard the same length.
@@ -14,11 +17,13 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
-from vestis.llm.best import Best
+from vestis.llm.best import NO_ID, Best
+from vestis.session import new_run_dir
+from vestis.sources.files import OpenFiles, parquet_parts
 
 _LEAF = 256
 
@@ -49,12 +54,15 @@ def build_tree(points: np.ndarray, leaf: int = _LEAF) -> tuple[np.ndarray, np.nd
 
 
 def search_tree(vectors: np.ndarray, order: np.ndarray, nodes: np.ndarray, queries: np.ndarray, k: int,
-                factor: float) -> Best:
-    """Best ``k`` vectors of every query, equal ones by position; ``factor`` 1 is exact, less is faster."""
+                factor: float, floor: float | np.ndarray = -np.inf) -> Best:
+    """Best ``k`` vectors of every query, equal ones by position; ``factor`` 1 is exact, less is faster.
+
+    Vectors that score below the query's ``floor`` are not looked for."""
     squares = np.einsum("ij,ij->i", vectors, vectors)
     top = squares.max()
     lift, own = np.sqrt(np.maximum(top - squares, 0)), np.einsum("ij,ij->i", queries, queries)
     best = Best(len(queries), k)
+    best.score[:] = np.reshape(floor, (-1, 1))
     # Rounding must not hide a vector that equals the worst answer so far.
     slack = 1e-6 * (1 + np.sqrt(top))
 
@@ -104,32 +112,38 @@ def _plant(rows: pd.DataFrame) -> pd.DataFrame:
         "copies": np.bincount(copy).astype(np.int64).tobytes()}])
 
 
-def _gather(rows: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame([{"block": int(rows["block"].iloc[0]), "query_ids": rows["id"].to_numpy(np.int64).tobytes(),
-                          "queries": np.stack(rows["vector"].to_numpy()).astype(np.float32).tobytes()}])
-
-
-def _look_up(k: int, factor: float):
-    def look_up(rows: pd.DataFrame) -> pd.DataFrame:
-        row = rows.iloc[0]
-        ids, copies = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["copies"], np.int64)
-        query_ids = np.frombuffer(row["query_ids"], np.int64)
-        shape = lambda x, n: np.frombuffer(x, np.float32).reshape(n, -1).astype(np.float64)
-        vectors, queries = shape(row["vectors"], len(copies)), shape(row["queries"], len(query_ids))
-        # One more than k, since a query's own vector is no answer.
-        best = search_tree(vectors, np.frombuffer(row["tree_order"], np.int64),
-                           np.frombuffer(row["nodes"], np.float64).reshape(-1, 6), queries, k + 1, factor)
-        query, place = np.nonzero(np.isfinite(best.score))
-        point = best.id[query, place]
-        taken = np.minimum(copies[point], k + 1)
-        begin = np.cumsum(copies) - copies
-        answer = np.repeat(begin[point] - np.cumsum(taken) + taken, taken) + np.arange(int(taken.sum()))
-        query, point = np.repeat(query, taken), np.repeat(point, taken)
-        found = pd.DataFrame({"query_id": query_ids[query], "vec_id": ids[answer],
-                              "score": (queries[query] * vectors[point]).sum(1)})
-        found = found[found["query_id"] != found["vec_id"]].sort_values(
-            ["query_id", "score", "vec_id"], ascending=[True, False, True])
-        return found.groupby("query_id").head(k)
+def _answers(tree: dict, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float, floor: np.ndarray) -> pd.DataFrame:
+    """What one shard has for each query from its ``floor`` up: ``k`` ids at least, if there are as many."""
+    ids, copies = np.frombuffer(tree["ids"], np.int64), np.frombuffer(tree["copies"], np.int64)
+    vectors = np.frombuffer(tree["vectors"], np.float32).reshape(len(copies), -1).astype(np.float64)
+    # One more than k, since a query's own vector is no answer.
+    best = search_tree(vectors, np.frombuffer(tree["tree_order"], np.int64),
+                       np.frombuffer(tree["nodes"], np.float64).reshape(-1, 6), queries, k + 1, factor, floor)
+    query, place = np.nonzero(best.id != NO_ID)
+    point = best.id[query, place]
+    taken = np.minimum(copies[point], k + 1)
+    begin = np.cumsum(copies) - copies
+    answer = np.repeat(begin[point] - np.cumsum(taken) + taken, taken) + np.arange(int(taken.sum()))
+    query, point = np.repeat(query, taken), np.repeat(point, taken)
+    found = pd.DataFrame({"query": query, "vec_id": ids[answer], "score": (queries[query] * vectors[point]).sum(1)})
+    return found[query_ids[query] != found["vec_id"]]
+
+
+def _look_up(folder: str, k: int, factor: float):
+    def look_up(block: pd.DataFrame) -> pd.DataFrame:
+        query_ids, queries = block["id"].to_numpy(np.int64), np.stack(block["vector"].to_numpy()).astype(np.float64)
+        floor, files = np.full(len(block), -np.inf), OpenFiles(folder, pq.ParquetFile)
+        best = pd.DataFrame({"query": np.zeros(0, int), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})
+        for name in parquet_parts(folder):
+            for shard in files.get(name).iter_batches(1):
+                new = _answers(shard.to_pylist()[0], query_ids, queries, k, factor, floor)
+                best = pd.concat([best, new]).sort_values(["query", "score", "vec_id"], ascending=[True, False, True])
+                place = best.groupby("query").cumcount()
+                best, last = best[place < k], best[place == k - 1]
+                # Sums in another order may differ in their last digits.
+                floor[last["query"]] = last["score"] - 1e-9 * (1 + last["score"].abs())
+        rank = best.groupby("query").cumcount() + 1
+        return pd.DataFrame({"query_id": query_ids[best["query"]], "rank": rank, "vec_id": best["vec_id"], "score": best["score"]})
 
     return look_up
 
@@ -153,15 +167,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_i
     facts = usable(vectors, None).agg(F.mode(F.size("vector"), True), F.count("id")).first()
     size, n = facts[0] or 0, facts[1]
     n_shards = max(1, -(-n // shard_rows))
-    n_blocks = max(1, -(-usable(queries, None).count() // block_rows))
+    n_queries, cores = usable(queries, None).count(), vectors.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(1, -(-n_queries // block_rows), min(2 * cores, n_queries // 256))
     deal = lambda many: F.pmod(F.xxhash64("id"), F.lit(many)).cast("int")
-    trees = (usable(vectors, size).withColumn("shard", deal(n_shards)).groupBy("shard").applyInPandas(
-        _plant, "shard int, vectors binary, tree_order binary, nodes binary, ids binary, copies binary"))
-    blocks = (usable(queries, size).withColumn("block", deal(n_blocks)).groupBy("block")
-              .applyInPandas(_gather, "block int, query_ids binary, queries binary")
-              .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1)))))
-    found = (blocks.join(trees, "shard").groupBy("shard", "block")
-             .applyInPandas(_look_up(k, factor), "query_id long, vec_id long, score double"))
-    nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+    folder = new_run_dir(vectors.sparkSession, "trees")
+    (usable(vectors, size).withColumn("shard", deal(n_shards)).groupBy("shard").applyInPandas(
+        _plant, "shard int, vectors binary, tree_order binary, nodes binary, ids binary, copies binary")
+     .write.mode("append").parquet(folder))
+    return (usable(queries, size).withColumn("block", deal(n_blocks)).groupBy("block")
+            .applyInPandas(_look_up(folder, k, factor), "query_id long, rank int, vec_id long, score double"))
