@@ -15,6 +15,8 @@ of a shard the same length.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
@@ -130,20 +132,24 @@ def _answers(tree: dict, query_ids: np.ndarray, queries: np.ndarray, k: int, fac
 
 
 def _look_up(folder: str, k: int, factor: float):
-    def look_up(block: pd.DataFrame) -> pd.DataFrame:
-        query_ids, queries = block["id"].to_numpy(np.int64), np.stack(block["vector"].to_numpy()).astype(np.float64)
-        floor, files = np.full(len(block), -np.inf), OpenFiles(folder, pq.ParquetFile)
-        best = pd.DataFrame({"query": np.zeros(0, int), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})
-        for name in parquet_parts(folder):
-            for shard in files.get(name).iter_batches(1):
-                new = _answers(shard.to_pylist()[0], query_ids, queries, k, factor, floor)
-                best = pd.concat([best, new]).sort_values(["query", "score", "vec_id"], ascending=[True, False, True])
-                place = best.groupby("query").cumcount()
-                best, last = best[place < k], best[place == k - 1]
-                # Sums in another order may differ in their last digits.
-                floor[last["query"]] = last["score"] - 1e-9 * (1 + last["score"].abs())
-        rank = best.groupby("query").cumcount() + 1
-        return pd.DataFrame({"query_id": query_ids[best["query"]], "rank": rank, "vec_id": best["vec_id"], "score": best["score"]})
+    def look_up(blocks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        files = OpenFiles(folder, pq.ParquetFile)
+        for block in blocks:
+            if block.empty:
+                continue
+            query_ids, queries = block["id"].to_numpy(np.int64), np.stack(block["vector"].to_numpy()).astype(np.float64)
+            floor = np.full(len(block), -np.inf)
+            best = pd.DataFrame({"query": np.zeros(0, int), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})
+            for name in parquet_parts(folder):
+                for shard in files.get(name).iter_batches(1):
+                    new = _answers(shard.to_pylist()[0], query_ids, queries, k, factor, floor)
+                    best = pd.concat([best, new]).sort_values(["query", "score", "vec_id"], ascending=[True, False, True])
+                    place = best.groupby("query").cumcount()
+                    best, last = best[place < k], best[place == k - 1]
+                    # Sums in another order may differ in their last digits.
+                    floor[last["query"]] = last["score"] - 1e-9 * (1 + last["score"].abs())
+            yield pd.DataFrame({"query_id": query_ids[best["query"]], "rank": best.groupby("query").cumcount() + 1,
+                                "vec_id": best["vec_id"], "score": best["score"]})
 
     return look_up
 
@@ -174,5 +180,5 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, id_col: str = "vec_i
     (usable(vectors, size).withColumn("shard", deal(n_shards)).groupBy("shard").applyInPandas(
         _plant, "shard int, vectors binary, tree_order binary, nodes binary, ids binary, copies binary")
      .write.mode("append").parquet(folder))
-    return (usable(queries, size).withColumn("block", deal(n_blocks)).groupBy("block")
-            .applyInPandas(_look_up(folder, k, factor), "query_id long, rank int, vec_id long, score double"))
+    return usable(queries, size).repartition(n_blocks, "id").mapInPandas(
+        _look_up(folder, k, factor), "query_id long, rank int, vec_id long, score double")
