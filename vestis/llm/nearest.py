@@ -68,10 +68,25 @@ def search_tree(vectors: np.ndarray, order: np.ndarray, nodes: np.ndarray, queri
     # Rounding must not hide a vector that equals the worst answer so far.
     slack = 1e-6 * (1 + np.sqrt(top))
 
+    def distance(at: int, rows: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.maximum(own[rows] + top - 2 * queries[rows] @ vectors[int(nodes[at, 2])], 0))
+
+    def settle(at: int, rows: np.ndarray) -> None:
+        """Take a first bound for each query from the leaf it would lie in itself."""
+        begin, end, _, radius, near, far = nodes[at]
+        if len(rows) and near >= 0:
+            inside = distance(at, rows) < radius
+            settle(int(near), rows[inside])
+            settle(int(far), rows[~inside])
+        elif len(rows) and end - begin >= k:
+            scores = queries[rows] @ vectors[order[int(begin):int(end)]].T
+            worst = np.partition(scores, -k, axis=1)[:, -k]
+            best.score[rows] = np.maximum(best.score[rows], (worst - 1e-9 * (1 + np.abs(worst)))[:, None])
+
     def visit(at: int, rows: np.ndarray) -> None:
         if not len(rows):
             return
-        begin, end, vantage, radius, near, far = nodes[at]
+        begin, end, _, radius, near, far = nodes[at]
         if near < 0:
             points = order[int(begin):int(end)]
             scores = queries[rows] @ vectors[points].T
@@ -80,15 +95,12 @@ def search_tree(vectors: np.ndarray, order: np.ndarray, nodes: np.ndarray, queri
             better = best.beaten_by(found, score, point)
             best.add(found[better], score[better], point[better])
             return
-        away = np.sqrt(np.maximum(own[rows] + top - 2 * queries[rows] @ vectors[int(vantage)], 0))
-        inside = away < radius
-        visit(int(near), rows[inside])
-        visit(int(far), rows[~inside])
-        reach = np.sqrt(np.maximum(own[rows] + top - 2 * best.score[rows, -1], 0)) * factor + slack
-        cross = np.abs(away - radius) <= reach
-        visit(int(far), rows[inside & cross])
-        visit(int(near), rows[~inside & cross])
+        beyond = distance(at, rows) - radius
+        for child, outside in (near, beyond), (far, -beyond):
+            reach = np.sqrt(np.maximum(own[rows] + top - 2 * best.score[rows, -1], 0)) * factor + slack
+            visit(int(child), rows[outside <= reach])
 
+    settle(0, np.arange(len(queries)))
     visit(0, np.arange(len(queries)))
     return best
 
