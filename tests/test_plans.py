@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from vestis.operators import costs, rfm
+from vestis.operators import costs, marketing, rfm
 from vestis.sources import Tables
 
 
@@ -44,3 +44,10 @@ def test_brief_limit_is_applied_before_the_shuffle(spark, sf001):
     from vestis.plans.profitmap import StandinRun
     plan = _plan(targeting.campaign_briefs(StandinRun(spark, sf001).master()))
     assert "WindowGroupLimit" in plan
+
+
+def test_listings_by_day_are_not_broadcast(spark, sf001):
+    """The file's size says nothing of the rows that a listing's days make."""
+    tables = Tables(spark, sf001)
+    joins = [line for line in _plan(marketing.campaign_attribution(tables.lines, tables.audience)).splitlines() if "Join [customer_id" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)

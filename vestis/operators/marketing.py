@@ -44,7 +44,8 @@ def campaign_attribution(lines: DataFrame, audience: DataFrame, days: int = ATTR
     once.  Every campaign has a row.
 
     A listing holds until the customer's next one.  It is joined to lines by
-    customer and day, so the lines of one large account are dealt by day."""
+    customer and day, so the lines of one large account are dealt by day.  Days make
+    many rows of a small list, so both sides are shuffled and none is broadcast."""
     listed = audience.where(F.col("customer_id").isNotNull())
     ends = F.col("added_at") + F.expr(f"INTERVAL {days} DAYS")
     following = F.lead("added_at").over(Window.partitionBy("customer_id").orderBy("added_at"))
@@ -53,7 +54,7 @@ def campaign_attribution(lines: DataFrame, audience: DataFrame, days: int = ATTR
             .withColumn("day", F.explode(F.sequence(F.to_date("added_at"), F.to_date("until")))))
     net = F.col("revenue") * (1 - F.coalesce("discount_rate", F.lit(0.0)))
     bought = lines.select("line_id", "customer_id", "order_date", net.alias("net"), F.to_date("order_date").alias("day"))
-    credited = (bought.join(held, ["customer_id", "day"])
+    credited = (bought.join(held.hint("merge"), ["customer_id", "day"])
                 .where((F.col("order_date") >= F.col("added_at")) & (F.col("order_date") < F.col("until")))
                 .dropDuplicates(["line_id"])
                 .groupBy("campaign_id").agg(F.count_distinct("customer_id").alias("buyers"),
