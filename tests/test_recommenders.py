@@ -138,6 +138,10 @@ def _clustered_lines(spark):
                                        "order_date timestamp_ntz, revenue double, quantity int, discount_rate double")
 
 
+def test_als_frees_its_files_in_every_iteration(spark):
+    assert collaborative.als_estimator(4).getCheckpointInterval() == 1
+
+
 def test_als_recommends_only_unbought_and_favours_co_bought(spark):
     lines = _clustered_lines(spark)
     weights = interaction_weights(lines)
