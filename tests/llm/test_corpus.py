@@ -273,6 +273,12 @@ def test_classes_and_what_follows_come_from_every_text(spark):
     assert len(np.unique(model.contexts[10:400])) > attention.CONTEXTS - attention.CLASSES
 
 
+def test_attention_weights_learn_from_every_text(spark):
+    rows = [(i, np.array([i, 5_000 + i, 9], np.uint32).tobytes()) for i in range(10, 400)]
+    model = language_model.train_attention(spark.createDataFrame(rows, "doc_id long, ids binary"), 6_000, first_texts=4)
+    assert model.trained_tokens == 3 * len(rows)
+
+
 def test_samples_take_copies_and_nulls_one_by_one(spark):
     text = F.when(F.col("id") % 2 == 0, "copied")
     table = spark.range(0, 20_000, 1, 8).select("id", text.alias("text"), F.create_map("id", "id").alias("more"))

@@ -173,12 +173,14 @@ def id_shares(counts: np.ndarray, classes: np.ndarray, contexts: np.ndarray) ->
 
 @dataclass
 class IdModel:
-    """The attention model, every id's class and context, and what ``id_shares`` gives."""
+    """The attention model, every id's class and context, what ``id_shares`` gives,
+    and the number of tokens that the attention weights were trained on."""
 
     attention: at_.Model
     classes: np.ndarray
     contexts: np.ndarray
     shares: np.ndarray
+    trained_tokens: int
 
     def score(self, ids: np.ndarray, n: np.ndarray) -> np.ndarray:
         """log10 probability of each text (ids end to end, ``n`` per text)."""
@@ -229,12 +231,12 @@ def sum_places(encoded: DataFrame, size: int, places: Callable[[np.ndarray, np.n
     return out
 
 
-def train_attention(encoded: DataFrame, n_ids: int, first_texts: int = 1_500, trained_share: float = 1 / 32) -> IdModel:
+def train_attention(encoded: DataFrame, n_ids: int, first_texts: int = 1_500) -> IdModel:
     """A model of the ``ids`` of all texts.
 
     Classes, contexts and what follows each context come from counts over every
     text.  The attention weights start from about ``first_texts`` texts; then every
-    task trains them on ``trained_share`` of its own texts, and the results are averaged."""
+    task trains them on all of its own texts, and the results are averaged."""
     count = sum_places(encoded, n_ids, lambda ids, n: ids)
     single = at_.single_ids(count)
 
@@ -272,21 +274,19 @@ def train_attention(encoded: DataFrame, n_ids: int, first_texts: int = 1_500, tr
             flat = np.append(own.flat().astype(np.float64), 1) * tokens
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(flat)], names=["place", "value"])
 
-    trained = encoded.select("ids").where(F.pmod(F.xxhash64(F.lit("train"), "ids"), F.lit(1 << 20)) < int(trained_share * (1 << 20)))
-    sums = trained.mapInArrow(refine, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
-    if len(sums):
-        flat = np.zeros(len(weights) + 1)
-        flat[sums.column("place").to_numpy()] = sums.column("value").to_numpy()
+    sums = encoded.select("ids").mapInArrow(refine, "place int, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    flat = np.zeros(len(weights) + 1)
+    flat[sums.column("place").to_numpy()] = sums.column("value").to_numpy()
+    if flat[-1]:
         model = model.with_flat(flat[:-1] / flat[-1])
-    return IdModel(model, classes, contexts, id_shares(counts, classes, contexts))
+    return IdModel(model, classes, contexts, id_shares(counts, classes, contexts), int(flat[-1]))
 
 
 def score_texts(docs: DataFrame, learn: Column, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
-                end_id: int = 49_407, n_ids: int = 49_408, trained_share: float = 1 / 32) -> DataFrame:
+                end_id: int = 49_407, n_ids: int = 49_408) -> DataFrame:
     """Score every whole text by word frequencies and by the attention model.
 
-    Models learn from the rows where ``learn`` is true: all of them give the counts,
-    and ``trained_share`` of them the attention weights.  Returns the id, ``learned``,
+    Models learn from all rows where ``learn`` is true.  Returns the id, ``learned``,
     ``n_tokens`` (words and one end), ``n_known`` of them seen in training,
     ``train_tokens``, ``base_score`` and ``score`` (both log10 probabilities).
     Words are compared without A-Z case.  A null or empty text is its end alone.
@@ -298,7 +298,7 @@ def score_texts(docs: DataFrame, learn: Column, tokenizer_file: str, id_col: str
     n_learned = rows.where("learn").count()
     tokens, vocabulary = tokens + n_learned, vocabulary + (n_learned > 0)
     encoded = encode_texts(rows, tokenizer_file, end_id)
-    model = train_attention(encoded.where("learn"), n_ids, trained_share=trained_share)
+    model = train_attention(encoded.where("learn"), n_ids)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
