@@ -77,3 +77,8 @@ def test_ltv_tiers_respect_cuts(spark):
     ranked = [order.index(tiers[str(i)]) for i in range(10)]
     assert ranked == sorted(ranked)
     assert tiers["0"] == "bronze" and tiers["9"] == "platinum"
+
+
+def test_few_rows_are_not_spread_over_all_cores():
+    parts = [ltv.training_partitions(rows, 8) for rows in (0, 13_000, 60_000, 400_000, 5_000_000)]
+    assert parts == [1, 1, 3, 8, 50]

@@ -197,13 +197,17 @@ def model_frame(assembled: DataFrame, train: DataFrame) -> DataFrame:
     return assembled.join(train.select("customer_id", "target"), "customer_id")
 
 
+def training_partitions(rows: int, cores: int) -> int:
+    """Every core gets a share of the rows unless that is below 20,000, where starting
+    the tasks of each tree level takes longer than their work; no partition holds many
+    more than 100,000."""
+    return max(min(cores, rows // 20_000), rows // 100_000) or 1
+
+
 def fit_model(data: DataFrame, params: Mapping | None = None) -> GBTRegressionModel:
-    """Fit on ``data`` (features, target): every core gets a share of the rows unless
-    they are few, and no partition holds many more than 100,000."""
-    rows = data.count()
+    """Fit on ``data`` (features, target)."""
     cores = data.sparkSession.sparkContext.defaultParallelism
-    parts = max(min(cores, rows // 2_000), rows // 100_000) or 1
-    frame = data.repartition(parts).cache()
+    frame = data.repartition(training_partitions(data.count(), cores)).cache()
     try:
         return gbt_regressor(params).fit(frame)
     finally:
