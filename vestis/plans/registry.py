@@ -11,8 +11,7 @@ import uuid
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.ml.regression import GBTRegressionModel
-from pyspark.ml.util import JavaMLWritable
+from pyspark.ml.util import DefaultParamsReader, MLWritable
 from pyspark.sql import SparkSession
 
 from vestis.session import store_dir
@@ -29,15 +28,15 @@ class ModelRegistry:
     def has(self, name: str) -> bool:
         return self._versions(name).latest() is not None
 
-    def keep(self, name: str, model: JavaMLWritable, features: Sequence[str]) -> None:
+    def keep(self, name: str, model: MLWritable, features: Sequence[str]) -> None:
         """Keep ``model`` with the names of its features, in order."""
         folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
         model.write().save(folder)
         self._versions(name).add(folder, features)
 
-    def load(self, name: str, kind: type = GBTRegressionModel) -> tuple[Any, list[str]]:
-        """The latest model kept under ``name``, which is of class ``kind``, and its features."""
+    def load(self, name: str) -> tuple[Any, list[str]]:
+        """The latest model kept under ``name``, of whatever class it is, and its features."""
         latest = self._versions(name).latest()
         if latest is None:
             raise LookupError(f"no model is kept under the name {name!r}: run the fitting job first")
-        return kind.load(latest["folder"]), list(latest["details"])
+        return DefaultParamsReader.loadParamsInstance(latest["folder"], self.spark), list(latest["details"])

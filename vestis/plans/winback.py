@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +40,7 @@ def repurchase_job(spark: SparkSession, folder: str, cutoff: dt.datetime = FITTI
     out, registry, name = new_run_dir(spark, "repurchase"), ModelRegistry(spark), f"repurchase-{folder_key(folder)}"
     lines = Tables(spark, folder).lines
     write_table(fit_repurchase_model(lines, registry, name, cutoff, trees), f"{out}/repurchase_errors")
-    model, names = registry.load(name, RandomForestRegressionModel)
+    model, names = registry.load(name)
     snapshot = rfm.snapshot_value(lines)
     chances = model.transform(ltv.assemble_by_name(build_features(lines, snapshot), names))
     last = lines.groupBy("customer_id").agg(whole_days(F.max("order_date"), ts_lit(snapshot)).alias("days_since_purchase"))
