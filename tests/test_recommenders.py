@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import gc
+import time
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from vestis.operators.recommend import collaborative, topk
 from vestis.operators.recommend.interactions import interaction_weights
 from vestis.operators.recommend.singular import right_singular_vectors
+from vestis.session import garbage_collected, written
 
 
 def _brute(queries, items, k, excl, cosine=False):
@@ -142,6 +145,31 @@ def test_als_frees_its_files_in_every_iteration(spark):
     assert collaborative.als_estimator(4).getCheckpointInterval() == 1
 
 
+def _files_left(spark, most: float = float("inf")) -> int:
+    """Shuffle and block files on disk, once they are down to ``most`` or after ten seconds."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    for _ in range(50):
+        if disk.getAllFiles().size() <= most:
+            break
+        time.sleep(0.2)
+    return disk.getAllFiles().size()
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    before = _files_left(spark)
+    _, rows = written(spark.range(1000).repartition(7, "id"), "numbers")
+    assert _files_left(spark, before) <= before
+    assert rows.count() == 1000
+
+
+def test_shuffle_files_of_dropped_data_go_with_the_garbage(spark):
+    before = _files_left(spark)
+    assert spark.sparkContext.parallelize([(i, i) for i in range(100)], 8).groupByKey(8).count() == 100
+    gc.collect()
+    with garbage_collected(spark, 0.2):
+        assert _files_left(spark, before) <= before
+
+
 def test_als_recommends_only_unbought_and_favours_co_bought(spark):
     lines = _clustered_lines(spark)
     weights = interaction_weights(lines)
