@@ -145,6 +145,21 @@ def test_als_frees_its_files_in_every_iteration(spark):
     assert collaborative.als_estimator(4).getCheckpointInterval() == 1
 
 
+def test_queries_are_computed_once_for_search_and_exclusions(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    audience = spark.createDataFrame([(f"c{i:02d}",) for i in range(5)], "customer_id string")
+    queries = topk.unit_query(audience.mapInArrow(counted, audience.schema))
+    got = {r.customer_id: r.exclude for r in topk.with_exclusions(queries, _clustered_lines(spark)).collect()}
+    assert sorted(got) == [f"c{i:02d}" for i in range(5)] and all(len(x) == 3 for x in got.values())
+    assert made.value == 5
+
+
 def _files_left(spark, most: float = float("inf")) -> int:
     """Shuffle and block files on disk, once they are down to ``most`` or after ten seconds."""
     disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
