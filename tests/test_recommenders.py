@@ -160,6 +160,21 @@ def test_queries_are_computed_once_for_search_and_exclusions(spark):
     assert made.value == 5
 
 
+def test_repeated_purchases_are_combined_before_customers_are_chosen(spark):
+    """One account may hold a large share of all lines; the choice sends its rows to one task."""
+    lines = _clustered_lines(spark)
+    queries = topk.unit_query(spark.createDataFrame([("c01",), ("c02",)], "customer_id string"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lists = topk.with_exclusions(queries, lines.unionByName(lines))
+        plan = lists._jdf.queryExecution().optimizedPlan().toString()
+        assert "Aggregate [customer_id" in plan.split("Join LeftSemi")[1]
+        assert {r.customer_id: len(r.exclude) for r in lists.collect()} == {"c01": 3, "c02": 3}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def _files_left(spark, most: float = float("inf")) -> int:
     """Shuffle and block files on disk, once they are down to ``most`` or after ten seconds."""
     disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
