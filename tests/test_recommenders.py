@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vestis.operators.recommend import collaborative, topk
+from vestis.operators.recommend import collaborative, content, topk
 from vestis.operators.recommend.interactions import interaction_weights
 from vestis.operators.recommend.singular import right_singular_vectors
 from vestis.session import garbage_collected, written
@@ -175,6 +175,17 @@ def test_repeated_purchases_are_combined_before_customers_are_chosen(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_profiles_join_the_purchases_once(spark):
+    lines = spark.createDataFrame([("a", "p1", 1.0, 1), ("a", "p1", 1.0, 1), ("a", "p2", 3.0, 1), ("a", "gone", 9.0, 1), ("b", "p2", 0.0, 1)],
+                                  "customer_id string, product_id string, revenue double, quantity int")
+    features = spark.createDataFrame([("p1", "x", 1.0), ("p1", "y", 0.5), ("p2", "y", 1.0)], "product_id string, feature string, value double")
+    catalog = features.select("product_id").distinct()
+    profiles = content.customer_profiles(lines, catalog, features)
+    got = {(r.customer_id, r.feature): r.value for r in profiles.collect()}
+    assert got == {("a", "x"): pytest.approx(0.5), ("a", "y"): pytest.approx(0.75)}  # weights 2 ln 2 and ln 4
+    assert profiles._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def _files_left(spark, most: float = float("inf")) -> int:
     """Shuffle and block files on disk, once they are down to ``most`` or after ten seconds."""
     disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
