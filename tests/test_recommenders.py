@@ -186,6 +186,22 @@ def test_profiles_join_the_purchases_once(spark):
     assert profiles._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
 
 
+def test_profiles_combine_purchases_before_customers_are_chosen(spark):
+    lines = _clustered_lines(spark)
+    catalog = lines.select("product_id").distinct()
+    features = catalog.select("product_id", F.lit("x").alias("feature"), F.lit(1.0).alias("value"))
+    chosen = spark.createDataFrame([("c01",), ("c02",)], "customer_id string").repartition(2)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        profiles = content.customer_profiles(lines, catalog, features, chosen)
+        plan = profiles._jdf.queryExecution().optimizedPlan().toString()
+        assert "Aggregate [customer_id" in plan.split("Join LeftSemi")[1]
+        assert sorted(profiles.collect()) == [("c01", "x", 1.0), ("c02", "x", 1.0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def _files_left(spark, most: float = float("inf")) -> int:
     """Shuffle and block files on disk, once they are down to ``most`` or after ten seconds."""
     disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()

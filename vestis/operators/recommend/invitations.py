@@ -70,9 +70,8 @@ def drop_invitations(customers: DataFrame, lines: DataFrame, catalog: DataFrame,
     names = content.feature_index(features)
     drops = catalog.where("is_drop").select("product_id")
     vectors = materialise(content.item_vectors(features.join(drops, "product_id", "left_semi"), names))
-    own = lines.join(customers.select("customer_id"), "customer_id", "left_semi")
-    tastes = content.profile_queries(content.customer_profiles(own, catalog, features), names)
-    tastes = materialise(topk.with_exclusions(tastes, own.join(drops, "product_id", "left_semi")))
+    tastes = content.profile_queries(content.customer_profiles(lines, catalog, features, customers), names)
+    tastes = materialise(topk.with_exclusions(tastes, lines.join(drops, "product_id", "left_semi")))
     schema = "product_id string, customer_id string, score double"
     blocks = vectors.count() // block + 1
     of_block = F.pmod(F.xxhash64("product_id"), F.lit(blocks))
